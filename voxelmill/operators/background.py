@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from voxelmill.functions.levels import interpolated_percentile, quantize_level
 from voxelmill.functions.paths import folder, is_blank_file
-from voxelmill.operators.planes import clean_planes, file_summary, pixelwise, positions_to_array
+from voxelmill.operators.planes import clean_planes, file_summary, pixelwise, positions_to_array, valid_planes
 
 # Pages used for the uniform estimate and for blank calibration.
 UNIFORM_PAGES = 400
@@ -103,13 +103,20 @@ def expand_level(level, n_x, n_y) -> Column:
 # ---------------------------------------------------------------- blanks
 
 
-def blank_files(frames: DataFrame) -> DataFrame:
+def blank_files(frames: DataFrame, folders: DataFrame | None = None) -> DataFrame:
     """Blank files with their folder (``source``), extent and the folder's first file extent.
 
-    ``usable`` is false for files whose extent differs from the first file
-    (smallest path) of their folder.
+    Without ``folders`` the blank files are those in folders named
+    ``blank``; with it (a ``source`` column of folder paths) they are the
+    files directly inside those folders.  ``usable`` is false for files
+    whose extent differs from the first file (smallest path) of their folder.
     """
-    summary = file_summary(frames.filter(is_blank_file("path")))
+    if folders is None:
+        candidates = frames.filter(is_blank_file("path"))
+    else:
+        wanted = folders.select("source").distinct()
+        candidates = frames.withColumn("source", folder("path")).join(wanted, "source", "left_semi").drop("source")
+    summary = file_summary(candidates)
     files = summary.select("path", folder("path").alias("source"), "file_n_x", "file_n_y")
     first = files.groupBy("source").agg(
         F.min_by(F.struct("file_n_x", "file_n_y"), "path").alias("_f")
@@ -167,9 +174,9 @@ def combine_blanks(frames: DataFrame, methods=("fold", "mean"), pages: int = BLA
     return out.select("source", "c", "method", "n_files", "pixels")
 
 
-def calibrate_blank_sets(frames: DataFrame, pages: int = BLANK_PAGES) -> DataFrame:
+def calibrate_blank_sets(frames: DataFrame, pages: int = BLANK_PAGES, folders: DataFrame | None = None) -> DataFrame:
     """Per blank folder and channel: the folded, rounded raw-resolution plane."""
-    files = blank_files(frames)
+    files = blank_files(frames, folders)
     extent = files.select("source", F.col("first_n_x").alias("n_x"), F.col("first_n_y").alias("n_y")).distinct()
     means = blank_file_means(frames, files, pages)
     folded = fold_file_means(means, ["source", "c"], "fold")
@@ -180,10 +187,17 @@ def calibrate_blank_sets(frames: DataFrame, pages: int = BLANK_PAGES) -> DataFra
     )
 
 
-def require_usable_blanks(frames: DataFrame) -> None:
+def blank_channels(frames: DataFrame, pages: int = BLANK_PAGES, folders: DataFrame | None = None) -> DataFrame:
+    """(source, c) pairs a calibration would produce, found from plane keys without folding pixels."""
+    files = blank_files(frames, folders).filter("usable").select("path", "source")
+    planes = valid_planes(frames.filter(F.col("page") < pages)).select("path", "c")
+    return planes.join(files, "path").select("source", "c").distinct()
+
+
+def require_usable_blanks(frames: DataFrame, pages: int = BLANK_PAGES) -> None:
     """Raise if a blank folder has no usable file (an action on the small file list)."""
-    files = blank_files(frames)
-    bad = files.groupBy("source").agg(F.max(F.col("usable").cast("int")).alias("ok")).filter("ok = 0").limit(5).collect()
+    sources = blank_files(frames).select("source").distinct()
+    bad = sources.join(blank_channels(frames, pages), "source", "left_anti").limit(5).collect()
     if bad:
         raise ValueError(f"blank folders without a usable file: {[r.source for r in bad]}")
 

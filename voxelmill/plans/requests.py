@@ -18,7 +18,8 @@ from voxelmill.functions.naming import export_folder, recording_prefix, volume_f
 from voxelmill.functions.paths import recording_id, strip_space
 from voxelmill.functions.slices import slice_range
 from voxelmill.operators.background import uniform_levels
-from voxelmill.operators.planes import distinct_planes, file_summary, is_valid_plane, transform_planes
+from voxelmill.operators.planes import file_summary, is_valid_plane, transform_planes
+from voxelmill.operators.volumes import assemble
 
 REQUEST_FIELDS = [
     "request_id", "submitted_at", "input_path", "output_dir", "blank_dir", "noise_path", "bg_percentile",
@@ -107,30 +108,31 @@ def select_request_pages(frames: DataFrame, settings: DataFrame, columns: list[s
     )
 
 
-def request_levels(frames: DataFrame, settings: DataFrame) -> DataFrame:
-    """Uniform level per (request_id, c) from the file's first 400 valid pages."""
-    recs = settings.select("request_id", "path", "bg_percentile")
-    return uniform_levels(frames, recs).select("request_id", "c", "q", "level")
+def request_levels(frames: DataFrame, settings: DataFrame, key: str = "request_id") -> DataFrame:
+    """Uniform level per (``key``, c) from the file's first 400 valid pages."""
+    recs = settings.select(key, "path", "bg_percentile")
+    return uniform_levels(frames, recs).select(key, "c", "q", "level")
 
 
-def corrected_planes(frames: DataFrame, settings: DataFrame) -> DataFrame:
+def corrected_planes(frames: DataFrame, settings: DataFrame, key: str = "request_id") -> DataFrame:
     """Every kept plane of every request, cropped, binned, background-subtracted and clipped.
 
     One narrow Arrow stage over the raw planes; only the binned planes (a
-    ``binsize**2`` smaller result) leave the task.
+    ``binsize**2`` smaller result) leave the task.  ``key`` names the column
+    that identifies a job (a request id, or a routed output folder).
     """
     cols = [
-        "path", "request_id", "recording", "n_z", "zs", "ze", "n_zk", "page_lo", "page_hi", "channels",
+        "path", key, "recording", "n_z", "zs", "ze", "n_zk", "page_lo", "page_hi", "channels",
         "binsize", "bitdepth", "x_start", "x_end", "y_start", "y_end",
     ]
     planes = select_request_pages(frames.filter(is_valid_plane()), settings, cols)
-    levels = request_levels(frames, settings)
-    planes = planes.join(levels, ["request_id", "c"])
+    levels = request_levels(frames, settings, key)
+    planes = planes.join(levels, [key, "c"])
     x0, x1 = slice_range("x_start", "x_end", "n_x")
     y0, y1 = slice_range("y_start", "y_end", "n_y")
     binned = transform_planes(
         planes,
-        ["request_id", "recording", "t", "c", "z", "n_zk", "bitdepth"],
+        [key, "recording", "t", "c", "z", "n_zk", "bitdepth"],
         x0=x0,
         x1=F.greatest(x1, x0),
         y0=y0,
@@ -143,30 +145,7 @@ def corrected_planes(frames: DataFrame, settings: DataFrame) -> DataFrame:
     return binned.filter((F.col("n_x") > 0) & (F.col("n_y") > 0))
 
 
-def assemble(planes: DataFrame, keys: list[str], z: str = "z", n_zk: str = "n_zk") -> DataFrame:
-    """Stack planes into one volume per ``keys``, ordered by depth.
-
-    Repeated planes are removed first (one copy per key and depth), so a
-    volume's group never holds more than its ``n_zk`` planes.  A volume is
-    kept only when every depth is present and all planes share one extent;
-    ``pixels[z*n_x*n_y + x*n_y + y]``.
-    """
-    unique = distinct_planes(planes, keys + [z])
-    stacked = unique.groupBy(*keys, n_zk).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(z).alias("z"), "n_x", "n_y", "pixels"))).alias("_s")
-    )
-    same_extent = F.size(F.array_distinct(F.transform("_s", lambda e: F.struct(e["n_x"], e["n_y"])))) == 1
-    complete = (F.size("_s") == F.col(n_zk)) & same_extent
-    return stacked.filter(complete).select(
-        *keys,
-        F.col("_s")[0]["n_x"].alias("n_x"),
-        F.col("_s")[0]["n_y"].alias("n_y"),
-        F.col(n_zk).cast("int").alias("n_z"),
-        F.flatten(F.transform("_s", lambda e: e["pixels"])).alias("pixels"),
-    )
-
-
-def preprocess_requests(frames: DataFrame, requests: DataFrame) -> DataFrame:
+def preprocess_requests(frames: DataFrame, requests: DataFrame, key: str = "request_id") -> DataFrame:
     """Binned, background-corrected, clipped volumes: one row per (request, t, c).
 
     Plan: small control stages for page counts and background levels, one
@@ -174,9 +153,52 @@ def preprocess_requests(frames: DataFrame, requests: DataFrame) -> DataFrame:
     then a shuffle of the binned planes only, to stack them by volume.
     """
     settings = request_settings(requests, frames)
-    planes = corrected_planes(frames, settings)
-    volumes = assemble(planes, ["request_id", "recording", "t", "c"])
-    return volumes.select("request_id", "recording", "t", "c", "n_x", "n_y", "n_z", "pixels")
+    planes = corrected_planes(frames, settings, key)
+    volumes = assemble(planes, [key, "recording", "t", "c"])
+    return volumes.select(key, "recording", "t", "c", "n_x", "n_y", "n_z", "pixels")
+
+
+def request_page_filter(requests: DataFrame, max_pushed: int = 512):
+    """A static page-range predicate for the frames scan, or None.
+
+    The request table is a small control table; when it has at most
+    ``max_pushed`` rows, their (path, first page, end page) ranges are
+    turned into one disjunction that Parquet evaluates against row-group
+    statistics, so pages outside every range are skipped at the source.
+    Larger request sets rely on the join alone.
+    """
+    r = runnable(with_path(requests)).select("path", "t_start", "t_end", "n_z")
+    rows = r.limit(max_pushed + 1).collect()
+    if len(rows) > max_pushed:
+        return None
+    pred = F.lit(False)
+    for row in rows:
+        cond = (F.col("path") == row.path) & (F.col("page") >= max(row.t_start, 0) * row.n_z)
+        if row.t_end is not None:
+            cond = cond & (F.col("page") < row.t_end * row.n_z)
+        pred = pred | cond
+    return pred
+
+
+def read_request_frames(frames: DataFrame, requests: DataFrame) -> DataFrame:
+    """The frames of each request's time range (invalid planes kept, repeats once).
+
+    Pages outside the ranges are filtered in the scan itself (see
+    :func:`request_page_filter`); the join then applies the exact bounds,
+    including the file's last whole volume.
+    """
+    settings = request_settings(requests, frames)
+    pred = request_page_filter(requests)
+    scanned = frames if pred is None else frames.filter(pred)
+    planes = scanned.dropDuplicates(["path", "page", "c"]).select("path", "page", "c", "n_x", "n_y", "pixels")
+    s = settings.select("path", "request_id", "n_z", "page_lo", "page_hi")
+    j = planes.join(s, "path").filter((F.col("page") >= F.col("page_lo")) & (F.col("page") < F.col("page_hi")))
+    return j.select(
+        "request_id", "path", "page", "c",
+        F.floor(F.col("page") / F.col("n_z")).cast("int").alias("t"),
+        (F.col("page") % F.col("n_z")).cast("int").alias("z"),
+        "n_x", "n_y", "pixels",
+    )
 
 
 def explode_volume_voxels(volumes: DataFrame, keys: list[str]) -> DataFrame:
