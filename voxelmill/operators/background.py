@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from voxelmill.functions.levels import interpolated_percentile, quantize_level
 from voxelmill.functions.paths import folder, is_blank_file
+from voxelmill.operators.joins import broadcast_checked
 from voxelmill.operators.planes import clean_planes, file_summary, pixelwise, positions_to_array, valid_planes
 
 # Pages used for the uniform estimate and for blank calibration.
@@ -42,7 +43,7 @@ def mean_frame(frames: DataFrame) -> DataFrame:
 
     Only planes with the extent of the file's smallest (page, c) row count.
     """
-    extent = file_summary(frames).select("path", "file_n_x", "file_n_y")
+    extent = broadcast_checked(file_summary(frames).select("path", "file_n_x", "file_n_y"))
     planes = (
         clean_planes(frames)
         .join(extent, "path")
@@ -80,7 +81,7 @@ def uniform_levels(frames: DataFrame, recordings: DataFrame, pages: int = UNIFOR
     file, however many rows name it; only the cheap percentile step runs per
     row.  Returns the ``recordings`` columns plus ``c``, ``q`` and ``level``.
     """
-    paths = recordings.select("path").distinct()
+    paths = broadcast_checked(recordings.select("path").distinct())
     head = head_planes(frames.join(paths, "path", "left_semi"), pages).select("path", "c", "pixels")
     sm = sorted_means(head, ["path", "c"])
     joined = recordings.join(sm, "path")
@@ -134,7 +135,7 @@ def check_blank_shapes(frames: DataFrame) -> DataFrame:
 
 def blank_file_means(frames: DataFrame, files: DataFrame, pages: int = BLANK_PAGES) -> DataFrame:
     """Per usable blank file and channel: per-pixel means ``source, path, c, pos, m``."""
-    usable = files.filter("usable").select("path", "source")
+    usable = broadcast_checked(files.filter("usable").select("path", "source"))
     planes = head_planes(frames.join(usable.select("path"), "path", "left_semi"), pages)
     pos = mean_positions(planes.select("path", "c", "pixels"), ["path", "c"])
     return pos.join(usable, "path")

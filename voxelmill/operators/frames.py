@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from voxelmill.functions.paths import recording_id
 from voxelmill.functions.slices import slice_range
+from voxelmill.operators.joins import broadcast_checked
 from voxelmill.operators.planes import (
     clip_pixels,
     count_outside_int16,
@@ -218,7 +219,7 @@ def overflow_pixels(frames: DataFrame, binsize: int = 3) -> DataFrame:
 
 def with_latest(frames: DataFrame, latest: DataFrame, columns: list[str]) -> DataFrame:
     """Attach the latest request's settings to each frame row (files without one drop out)."""
-    return frames.join(latest.select("path", *columns), "path")
+    return frames.join(broadcast_checked(latest.select("path", *columns)), "path")
 
 
 def page_counts(frames: DataFrame) -> DataFrame:

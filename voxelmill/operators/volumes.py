@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voxelmill.operators.joins import broadcast_checked
 from voxelmill.operators.planes import distinct_planes, file_summary, pixelwise, positions_to_array, valid_planes
 
 # Physical voxel spacing written with every volume (micrometres, diagonal).
@@ -47,7 +48,8 @@ def assemble(planes: DataFrame, keys: list[str], z: str = "z", n_zk: str = "n_zk
 def raw_volume_planes(frames: DataFrame, latest: DataFrame) -> DataFrame:
     """Distinct valid planes with (t, z) from the latest request's n_z, partial last volume dropped."""
     summary = file_summary(frames).select("path", "n_pages", "file_n_x", "file_n_y")
-    planes = valid_planes(frames).join(latest.filter(F.col("n_z") >= 1).select("path", "n_z"), "path").join(summary, "path")
+    control = broadcast_checked(latest.filter(F.col("n_z") >= 1).select("path", "n_z").join(summary, "path"))
+    planes = valid_planes(frames).join(control, "path")
     n_t = F.floor(F.col("n_pages") / F.col("n_z"))
     return planes.filter(F.col("page") < n_t * F.col("n_z")).select(
         "path", "page", "c", "n_x", "n_y", "pixels", "n_z", "file_n_x", "file_n_y",

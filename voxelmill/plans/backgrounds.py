@@ -25,6 +25,7 @@ from voxelmill.operators.background import (
     raw_recording_levels,
     uniform_levels,
 )
+from voxelmill.operators.joins import broadcast_checked
 from voxelmill.operators.planes import clean_planes, distinct_planes, file_summary, transform_planes, valid_planes
 from voxelmill.plans.requests import runnable, with_path
 
@@ -104,7 +105,7 @@ def approx_channel_percentile(frames: DataFrame, percent: float = DEFAULT_PERCEN
 
 def bin_and_subtract(frames: DataFrame, binsize: int = 3, bitdepth: int = 12) -> DataFrame:
     """Bin raw planes, subtract the recording's flat binned level, then clip (clipping last)."""
-    levels = raw_recording_levels(frames).select("path", "c", "level")
+    levels = broadcast_checked(raw_recording_levels(frames).select("path", "c", "level"))
     planes = clean_planes(frames.filter(~is_blank_file("path"))).join(levels, ["path", "c"])
     return transform_planes(
         planes, ["path", "page", "c"], binsize=binsize, subtract=F.col("level") * (binsize * binsize),
@@ -120,7 +121,8 @@ def subtract_stored_background(frames: DataFrame, stored: DataFrame, binsize: in
     through.  The background side is one plane per (recording, channel) and
     is joined by key; Spark broadcasts it when its measured size allows.
     """
-    bg = latest_stored_any(stored.filter(F.col("binsize") == binsize), ["source", "c"]).select(
+    bg = latest_stored_any(stored.filter(F.col("binsize") == binsize), ["source", "c"])
+    bg = broadcast_checked(bg).select(
         F.col("source").alias("recording"), "c", F.col("n_x").alias("bg_n_x"), F.col("n_y").alias("bg_n_y"),
         F.col("pixels").alias("bg"),
     )

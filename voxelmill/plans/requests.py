@@ -18,6 +18,7 @@ from voxelmill.functions.naming import export_folder, recording_prefix, volume_f
 from voxelmill.functions.paths import recording_id, strip_space
 from voxelmill.functions.slices import slice_range
 from voxelmill.operators.background import uniform_levels
+from voxelmill.operators.joins import broadcast_checked
 from voxelmill.operators.planes import file_summary, is_valid_plane, transform_planes
 from voxelmill.operators.volumes import assemble
 
@@ -96,7 +97,7 @@ def select_request_pages(frames: DataFrame, settings: DataFrame, columns: list[s
     a plain range predicate on ``page`` so that a single-file run pushes it
     into the Parquet scan.
     """
-    s = settings.select(*columns)
+    s = broadcast_checked(settings.select(*columns))
     f = frames.join(s, "path")
     zraw = F.col("page") % F.col("n_z")
     return (
@@ -108,13 +109,17 @@ def select_request_pages(frames: DataFrame, settings: DataFrame, columns: list[s
     )
 
 
-def request_levels(frames: DataFrame, settings: DataFrame, key: str = "request_id") -> DataFrame:
-    """Uniform level per (``key``, c) from the file's first 400 valid pages."""
-    recs = settings.select(key, "path", "bg_percentile")
+def request_levels(frames: DataFrame, requests: DataFrame, key: str = "request_id") -> DataFrame:
+    """Uniform level per (``key``, c) from the file's first 400 valid pages.
+
+    Depends on the request table alone (not on page counts), so the level
+    stage starts straight from the scan.
+    """
+    recs = runnable(with_path(requests)).select(key, "path", "bg_percentile")
     return uniform_levels(frames, recs).select(key, "c", "q", "level")
 
 
-def corrected_planes(frames: DataFrame, settings: DataFrame, key: str = "request_id") -> DataFrame:
+def corrected_planes(frames: DataFrame, settings: DataFrame, key: str = "request_id", requests: DataFrame | None = None) -> DataFrame:
     """Every kept plane of every request, cropped, binned, background-subtracted and clipped.
 
     One narrow Arrow stage over the raw planes; only the binned planes (a
@@ -126,7 +131,7 @@ def corrected_planes(frames: DataFrame, settings: DataFrame, key: str = "request
         "binsize", "bitdepth", "x_start", "x_end", "y_start", "y_end",
     ]
     planes = select_request_pages(frames.filter(is_valid_plane()), settings, cols)
-    levels = request_levels(frames, settings, key)
+    levels = broadcast_checked(request_levels(frames, settings if requests is None else requests, key))
     planes = planes.join(levels, [key, "c"])
     x0, x1 = slice_range("x_start", "x_end", "n_x")
     y0, y1 = slice_range("y_start", "y_end", "n_y")
@@ -153,7 +158,7 @@ def preprocess_requests(frames: DataFrame, requests: DataFrame, key: str = "requ
     then a shuffle of the binned planes only, to stack them by volume.
     """
     settings = request_settings(requests, frames)
-    planes = corrected_planes(frames, settings, key)
+    planes = corrected_planes(frames, settings, key, requests)
     volumes = assemble(planes, [key, "recording", "t", "c"])
     return volumes.select(key, "recording", "t", "c", "n_x", "n_y", "n_z", "pixels")
 
@@ -191,7 +196,7 @@ def read_request_frames(frames: DataFrame, requests: DataFrame) -> DataFrame:
     pred = request_page_filter(requests)
     scanned = frames if pred is None else frames.filter(pred)
     planes = scanned.dropDuplicates(["path", "page", "c"]).select("path", "page", "c", "n_x", "n_y", "pixels")
-    s = settings.select("path", "request_id", "n_z", "page_lo", "page_hi")
+    s = broadcast_checked(settings.select("path", "request_id", "n_z", "page_lo", "page_hi"))
     j = planes.join(s, "path").filter((F.col("page") >= F.col("page_lo")) & (F.col("page") < F.col("page_hi")))
     return j.select(
         "request_id", "path", "page", "c",

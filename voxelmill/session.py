@@ -9,13 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on.  Planes are wide rows (a 630 x 966 plane is
-# 2.4 MB as ARRAY<INT>), so Arrow and Parquet batches are kept short.
+# 2.4 MB as ARRAY<INT>): Arrow batches are bounded by bytes as well as rows,
+# and Parquet batches are kept short.
 DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "4096",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.ui.enabled": "false",
 }
