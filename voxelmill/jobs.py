@@ -25,6 +25,7 @@ from voxelmill.plans import session as ses
 from voxelmill.session import work_dir
 from voxelmill.sources import export, files, manifest
 from voxelmill.sources.tables import Tables
+from voxelmill.streaming import frames as streams
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -443,3 +444,33 @@ def preprocess_session(spark, tables_dir) -> DataFrame:
     """A whole session: route by manifests, then correct each routed recording."""
     t = _t(spark, tables_dir)
     return ses.preprocess_session(t.scope_files, t.session_manifests, t.frame_pages, t.run_requests)
+
+
+# ------------------------------------------------------------- streaming
+
+
+def _frame_stream(spark, tables_dir):
+    schema = _t(spark, tables_dir).frame_pages.schema
+    return streams.frame_stream(spark, tables_dir, glob="frame_pages.parquet", schema=schema)
+
+
+def stream_mean_frame(spark, tables_dir) -> DataFrame:
+    """Running per-pixel mean of each file and channel, read as a stream to its end."""
+    return streams.stream_mean_frame(_frame_stream(spark, tables_dir), work_dir(spark, "stream-mean"))
+
+
+def stream_volume_completeness(spark, tables_dir) -> DataFrame:
+    """Completed volumes of each file and when each was completed, read as a stream."""
+    t = _t(spark, tables_dir)
+    return streams.stream_volume_completeness(
+        _frame_stream(spark, tables_dir), t.run_requests, work_dir(spark, "stream-complete")
+    )
+
+
+def stream_preprocess_arrivals(spark, tables_dir) -> DataFrame:
+    """Corrected volumes emitted as their pages arrive, read as a stream to its end."""
+    t = _t(spark, tables_dir)
+    vols = streams.stream_preprocess_arrivals(
+        _frame_stream(spark, tables_dir), t.run_requests, work_dir(spark, "stream-correct")
+    )
+    return vols.select("request_id", "recording", "t", "c", "n_x", "n_y", "n_z", "pixels")

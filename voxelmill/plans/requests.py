@@ -116,10 +116,16 @@ def request_levels(frames: DataFrame, requests: DataFrame, key: str = "request_i
     stage starts straight from the scan.
     """
     recs = runnable(with_path(requests)).select(key, "path", "bg_percentile")
-    return uniform_levels(frames, recs).select(key, "c", "q", "level")
+    return uniform_levels(frames, recs).select(key, "path", "c", "q", "level")
 
 
-def corrected_planes(frames: DataFrame, settings: DataFrame, key: str = "request_id", requests: DataFrame | None = None) -> DataFrame:
+def corrected_planes(
+    frames: DataFrame,
+    settings: DataFrame,
+    key: str = "request_id",
+    requests: DataFrame | None = None,
+    ready_levels: DataFrame | None = None,
+) -> DataFrame:
     """Every kept plane of every request, cropped, binned, background-subtracted and clipped.
 
     One narrow Arrow stage over the raw planes; only the binned planes (a
@@ -131,7 +137,10 @@ def corrected_planes(frames: DataFrame, settings: DataFrame, key: str = "request
         "binsize", "bitdepth", "x_start", "x_end", "y_start", "y_end",
     ]
     planes = select_request_pages(frames.filter(is_valid_plane()), settings, cols)
-    levels = broadcast_checked(request_levels(frames, settings if requests is None else requests, key))
+    levels = request_levels(frames, settings if requests is None else requests, key)
+    if ready_levels is not None:
+        levels = levels.join(ready_levels.select("path", "c"), ["path", "c"], "left_semi")
+    levels = broadcast_checked(levels.drop("path"))
     planes = planes.join(levels, [key, "c"])
     x0, x1 = slice_range("x_start", "x_end", "n_x")
     y0, y1 = slice_range("y_start", "y_end", "n_y")
@@ -150,15 +159,19 @@ def corrected_planes(frames: DataFrame, settings: DataFrame, key: str = "request
     return binned.filter((F.col("n_x") > 0) & (F.col("n_y") > 0))
 
 
-def preprocess_requests(frames: DataFrame, requests: DataFrame, key: str = "request_id") -> DataFrame:
+def preprocess_requests(
+    frames: DataFrame, requests: DataFrame, key: str = "request_id", ready_levels: DataFrame | None = None
+) -> DataFrame:
     """Binned, background-corrected, clipped volumes: one row per (request, t, c).
 
     Plan: small control stages for page counts and background levels, one
     narrow Arrow stage that crops, bins, subtracts and clips the raw planes,
     then a shuffle of the binned planes only, to stack them by volume.
+    ``ready_levels`` (``path, c``), when given, limits the output to channels
+    whose background inputs are final (used by the arrival-driven job).
     """
     settings = request_settings(requests, frames)
-    planes = corrected_planes(frames, settings, key, requests)
+    planes = corrected_planes(frames, settings, key, requests, ready_levels)
     volumes = assemble(planes, [key, "recording", "t", "c"])
     return volumes.select(key, "recording", "t", "c", "n_x", "n_y", "n_z", "pixels")
 
