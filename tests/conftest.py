@@ -11,7 +11,6 @@ def spark():
     session = build_session("local[*]", shuffle_partitions=8)
     if not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="voxelmill-test-ckpt-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
 

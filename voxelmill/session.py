@@ -48,8 +48,13 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
         current = tempfile.mkdtemp(prefix="voxelmill-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", current)
         spark.sparkContext.setCheckpointDir(current)
+        try:
+            spark.conf.set("spark.checkpoint.dir", current)
+        except Exception:
+            # Once Spark has registered the core setting it can no longer be
+            # changed at run time; the context's checkpoint folder is enough.
+            pass
     return current.removeprefix("file:")
 
 
