@@ -65,3 +65,37 @@ def test_export_round_trip_through_spark(spark):
     content = open(root + "/tif" + rows[0][1], "rb").read()
     pages = volume_files.parse_tiff(content)
     assert pages[1].tolist() == [[6, 7, 8], [9, 10, 11]]
+
+
+def test_background_store_round_trip(spark, sf0001):
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from voxelmill.plans.backgrounds import load_stored_backgrounds
+    from voxelmill.sources.background_store import read_background, write_background
+
+    stored = spark.read.parquet(os.path.join(sf0001, "stored_backgrounds.parquet"))
+    store = os.path.join(tempfile.mkdtemp(prefix="voxelmill-test-"), "store")
+    write_background(stored, store)
+    # A newer entry for an existing key, an incomplete plane (never stored)
+    # and a new key in another bin size.
+    newer = [
+        ("s-new", 0, 5, 1, 2, [7, 8], "percentile=20", dt.datetime(2030, 1, 1)),
+        ("s-new", 1, 5, 2, 2, [1, 2, 3], "percentile=20", dt.datetime(2030, 1, 1)),
+    ]
+    first = stored.orderBy("source", "c", "binsize").first()
+    newer.append((first.source, first.c, first.binsize, 1, 1, [42], "percentile=99", dt.datetime(2031, 1, 1)))
+    cols = "source string, c int, binsize int, n_x int, n_y int, pixels array<int>, params string, written_at timestamp"
+    extra = spark.createDataFrame(newer, cols)
+    write_background(extra, store)
+
+    everything = stored.select(*extra.columns).unionByName(extra.withColumn("written_at", F.col("written_at")))
+    expected = load_stored_backgrounds(everything).collect()
+    got = read_background(spark, store).collect()
+    key = lambda r: (r.source, r.c, r.binsize)
+    assert sorted(got, key=key) == sorted(expected, key=key)
+    assert {(r.source, r.c) for r in got if r.binsize == 5} == {("s-new", 0)}
+    only = read_background(spark, store, binsize=first.binsize).collect()
+    assert {r.binsize for r in only} == {first.binsize}
+    assert [r.pixels for r in only if key(r) == key(first)] == [[42]]
