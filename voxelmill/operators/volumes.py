@@ -25,17 +25,20 @@ def spacing_column():
 def assemble(planes: DataFrame, keys: list[str], z: str = "z", n_zk: str = "n_zk") -> DataFrame:
     """Stack planes into one volume per ``keys``, ordered by depth.
 
-    Repeated planes are removed first (one copy per key and depth, reduced
-    inside each task before the shuffle), so a volume's group never holds
-    more than its ``n_zk`` planes.  A volume is kept only when every depth
-    is present and all planes share one extent; ``pixels[z*n_x*n_y + x*n_y + y]``.
+    Repeated planes are identical copies, so the planes are gathered as a
+    set: each task drops its own copies before the shuffle (partial
+    aggregation) and the final merge drops copies from different tasks.
+    The planes are shuffled once, and a volume's group never holds more
+    than its ``n_zk`` distinct planes however often a page was re-read.
+    A volume is kept only when every depth is present once and all planes
+    share one extent; ``pixels[z*n_x*n_y + x*n_y + y]``.
     """
-    unique = distinct_planes(planes, keys + [z])
-    stacked = unique.groupBy(*keys, n_zk).agg(
-        F.array_sort(F.collect_list(F.struct(F.col(z).alias("z"), "n_x", "n_y", "pixels"))).alias("_s")
+    stacked = planes.groupBy(*keys, n_zk).agg(
+        F.array_sort(F.collect_set(F.struct(F.col(z).alias("z"), "n_x", "n_y", "pixels"))).alias("_s")
     )
     same_extent = F.size(F.array_distinct(F.transform("_s", lambda e: F.struct(e["n_x"], e["n_y"])))) == 1
-    complete = (F.size("_s") == F.col(n_zk)) & same_extent
+    one_per_depth = F.size(F.array_distinct(F.transform("_s", lambda e: e["z"]))) == F.size("_s")
+    complete = (F.size("_s") == F.col(n_zk)) & one_per_depth & same_extent
     return stacked.filter(complete).select(
         *keys,
         F.col("_s")[0]["n_x"].alias("n_x"),
