@@ -1,7 +1,5 @@
 """Plan shape: filters reach the scan, control tables are broadcast, raw planes are not shuffled for joins."""
 
-import os
-
 from voxelmill import jobs
 from voxelmill.operators import frames as fr
 from voxelmill.sources.tables import Tables

@@ -14,12 +14,12 @@ from voxelmill.functions.paths import recording_id
 from voxelmill.functions.slices import slice_range
 from voxelmill.operators.joins import broadcast_checked
 from voxelmill.operators.planes import (
+    clean_planes,
     clip_pixels,
     count_outside_int16,
     distinct_planes,
     is_valid_plane,
     transform_planes,
-    valid_planes,
     wrap_int16,
 )
 
@@ -28,7 +28,7 @@ FRAME_COLUMNS = ["path", "page", "c", "n_x", "n_y", "pixels", "acquired_at"]
 
 def ingest(frames: DataFrame) -> DataFrame:
     """Clean frames: distinct valid planes with their recording id; all columns kept."""
-    clean = distinct_planes(valid_planes(frames))
+    clean = clean_planes(frames)
     return clean.select(
         "path", recording_id("path").alias("recording"), "page", "c", "n_x", "n_y", "pixels", "acquired_at"
     )
@@ -46,7 +46,7 @@ def invalid_reason() -> Column:
 def quarantine(frames: DataFrame) -> DataFrame:
     """Invalid rows, one per plane key, with the reason and the sizes involved."""
     bad = frames.withColumn("reason", invalid_reason()).filter(F.col("reason").isNotNull())
-    bad = distinct_planes(bad.select("path", "page", "c", "reason", "pixels", "n_x", "n_y"))
+    bad = distinct_planes(bad.select("path", "page", "c", "reason", "pixels", "n_x", "n_y"), key_source=frames)
     return bad.select(
         "path",
         "page",
@@ -78,7 +78,7 @@ def head_pages(frames: DataFrame, n: int = 400) -> DataFrame:
 
 def explode_voxels(frames: DataFrame) -> DataFrame:
     """One row per pixel of every distinct valid plane."""
-    planes = distinct_planes(valid_planes(frames))
+    planes = clean_planes(frames)
     e = planes.select("path", "page", "c", "n_y", F.posexplode("pixels").alias("i", "v"))
     return e.select(
         "path",
@@ -93,19 +93,19 @@ def explode_voxels(frames: DataFrame) -> DataFrame:
 
 def bin_xy(frames: DataFrame, binsize: int = 3) -> DataFrame:
     """Sum non-overlapping ``binsize`` blocks of every distinct valid plane."""
-    planes = distinct_planes(valid_planes(frames)).filter((F.col("n_x") >= binsize) & (F.col("n_y") >= binsize))
+    planes = clean_planes(frames).filter((F.col("n_x") >= binsize) & (F.col("n_y") >= binsize))
     return transform_planes(planes, ["path", "page", "c"], binsize=binsize)
 
 
 def clip_to_bitdepth(frames: DataFrame, bitdepth: int = 12) -> DataFrame:
     """Clamp every pixel to ``[0, 2**bitdepth]``, both ends included."""
-    planes = distinct_planes(valid_planes(frames))
+    planes = clean_planes(frames)
     return planes.select("path", "page", "c", clip_pixels("pixels", 0, 2**bitdepth).alias("pixels"))
 
 
 def cast_pixels(frames: DataFrame, mode: str = "wrap") -> DataFrame:
     """Narrow pixels to signed 16 bits, wrapping (``wrap``) or failing (``raise``)."""
-    planes = distinct_planes(valid_planes(frames))
+    planes = clean_planes(frames)
     n_out = count_outside_int16("pixels")
     if mode == "wrap":
         narrowed = wrap_int16("pixels")
@@ -176,7 +176,7 @@ def acquisition_timing(frames: DataFrame) -> DataFrame:
 
 def saturation(frames: DataFrame) -> DataFrame:
     """Share of values at the sensor ceiling (4095 for 12-bit files, else 65535) per file and channel."""
-    planes = distinct_planes(valid_planes(frames))
+    planes = clean_planes(frames)
     per = planes.groupBy("path", "c").agg(
         F.sum(F.size("pixels")).alias("n_values"),
         F.max(F.array_max("pixels")).alias("max_c"),
@@ -197,7 +197,7 @@ def saturation(frames: DataFrame) -> DataFrame:
 
 def overflow_pixels(frames: DataFrame, binsize: int = 3) -> DataFrame:
     """Files whose raw values or binned block sums exceed the int16 range."""
-    planes = distinct_planes(valid_planes(frames)).select(
+    planes = clean_planes(frames).select(
         "path", "n_x", "n_y", "pixels",
         F.size(F.filter("pixels", lambda v: v > 32767)).cast("long").alias("raw_over"),
         F.array_max("pixels").alias("plane_max"),
@@ -272,7 +272,7 @@ def select_channels(frames: DataFrame, latest: DataFrame) -> DataFrame:
 
 def crop_xy(frames: DataFrame, latest: DataFrame) -> DataFrame:
     """Crop every distinct valid plane to the latest request's region (Python slice rules)."""
-    planes = distinct_planes(valid_planes(frames))
+    planes = clean_planes(frames)
     f = with_latest(planes, latest, ["x_start", "x_end", "y_start", "y_end"])
     x0, x1 = slice_range("x_start", "x_end", "n_x")
     y0, y1 = slice_range("y_start", "y_end", "n_y")

@@ -20,9 +20,17 @@ from voxelmill.session import checkpoint_root
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
-def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Checkpoint ``df`` (reliable, in the shared folder) and broadcast it if it has at most ``max_rows`` rows."""
+def checkpoint_counted(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> tuple[DataFrame, int]:
+    """Checkpoint ``df`` (reliable, in the shared folder) and count its rows, stopping past ``max_rows``.
+
+    The count is exact up to ``max_rows``; ``max_rows + 1`` means "more".
+    """
     checkpoint_root(df.sparkSession)
     saved = df.checkpoint(eager=True)
-    n = saved.limit(max_rows + 1).count()
+    return saved, saved.limit(max_rows + 1).count()
+
+
+def broadcast_checked(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Checkpoint ``df`` and broadcast it if it has at most ``max_rows`` rows."""
+    saved, n = checkpoint_counted(df, max_rows)
     return F.broadcast(saved) if n <= max_rows else saved

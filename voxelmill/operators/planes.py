@@ -11,9 +11,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxelmill.operators import kernels
+from voxelmill.operators.joins import BROADCAST_ROW_LIMIT, checkpoint_counted
 
 PLANE_KEY = ["path", "page", "c"]
 
+# Largest number of files whose names are pushed into a Parquet scan as a filter.
+MAX_PUSHED_PATHS = 512
+
 
 def _col(c) -> Column:
     if isinstance(c, Column):
@@ -33,19 +37,81 @@ def valid_planes(frames: DataFrame) -> DataFrame:
     return frames.filter(is_valid_plane())
 
 
-def distinct_planes(frames: DataFrame, keys: list[str] | None = None) -> DataFrame:
+def repeated_keys(frames: DataFrame, keys: list[str]) -> DataFrame:
+    """Keys held by more than one row; reads key columns only, never pixels."""
+    return frames.groupBy(*keys).count().filter(F.col("count") > 1).select(*keys)
+
+
+def copy_span_filter(repeated: DataFrame, keys: list[str]) -> Column | None:
+    """A scan predicate covering every repeated key: its file and, per file, its page span.
+
+    Parquet evaluates it against row-group statistics, so the scan for
+    copies skips the row groups that cannot hold one.  Returns None when
+    the keys have no ``path`` or the copies lie in more than
+    ``MAX_PUSHED_PATHS`` files.
+    """
+    if "path" not in keys:
+        return None
+    has_page = "page" in keys
+    spans = repeated.groupBy("path")
+    spans = spans.agg(F.min("page").alias("lo"), F.max("page").alias("hi")) if has_page else spans.count()
+    rows = spans.limit(MAX_PUSHED_PATHS + 1).collect()
+    if len(rows) > MAX_PUSHED_PATHS or any(r.path is None for r in rows):
+        return None
+    pred = F.lit(False)
+    for r in rows:
+        cond = F.col("path") == r.path
+        if has_page:
+            # A null page may be a repeated key too; min and max skip it.
+            in_span = F.col("page").isNull()
+            if r.lo is not None:
+                in_span = in_span | F.col("page").between(r.lo, r.hi)
+            cond = cond & in_span
+        pred = pred | cond
+    return pred
+
+
+def distinct_planes(frames: DataFrame, keys: list[str] | None = None, key_source: DataFrame | None = None) -> DataFrame:
     """One row per plane key.
 
-    Rows with equal keys are copies, so any copy may be kept.  The
-    aggregation keeps one copy per map task before the shuffle, so even a
-    plane copied millions of times sends at most one row per task.
+    Rows with equal keys are copies, so any copy may be kept.  Copies are
+    rare, and shuffling every plane to find them would move the whole pixel
+    table.  Instead the repeated keys are found from the key columns alone
+    (in ``key_source``, any table whose repeated keys include those of
+    ``frames``, such as the unfiltered scan):
+
+    - no repeated key: ``frames`` is returned as it is;
+    - a bounded set: it is broadcast, planes with a key seen once pass
+      through without a shuffle, and only the copies go through an
+      aggregation (which keeps one copy per map task before its shuffle).
+      When the copies lie in few files, their scan reads only those files'
+      row groups;
+    - too many repeated keys to broadcast: every plane goes through that
+      aggregation.
     """
-    return frames.dropDuplicates(keys or PLANE_KEY)
+    keys = list(keys or PLANE_KEY)
+    if "pixels" not in frames.columns:
+        return frames.dropDuplicates(keys)
+    source = frames if key_source is None else key_source
+    repeated, n = checkpoint_counted(repeated_keys(source, keys))
+    if n == 0:
+        return frames
+    if n > BROADCAST_ROW_LIMIT:
+        return frames.dropDuplicates(keys)
+    flags = repeated.select(*[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)], F.lit(True).alias("_repeated"))
+    match = F.lit(True)
+    for i, k in enumerate(keys):
+        match = match & F.col(k).eqNullSafe(F.col(f"_rk{i}"))
+    once = frames.join(F.broadcast(flags), match, "left").filter(F.col("_repeated").isNull())
+    pushed = copy_span_filter(repeated, keys)
+    copy_rows = frames if pushed is None else frames.filter(pushed)
+    copies = copy_rows.join(F.broadcast(flags), match, "left_semi").dropDuplicates(keys)
+    return once.select(*frames.columns).unionByName(copies.select(*frames.columns))
 
 
 def clean_planes(frames: DataFrame) -> DataFrame:
-    """Distinct, valid planes (filter first: it is narrow and shrinks the shuffle)."""
-    return distinct_planes(valid_planes(frames))
+    """Distinct, valid planes; repeats are looked up on the unfiltered keys, so pixels are read once."""
+    return distinct_planes(valid_planes(frames), key_source=frames)
 
 
 def file_summary(frames: DataFrame) -> DataFrame:

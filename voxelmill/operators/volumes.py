@@ -78,7 +78,7 @@ def max_projection(frames: DataFrame, latest: DataFrame) -> DataFrame:
     planes = raw_volume_planes(frames, latest).filter(
         (F.col("n_x") == F.col("file_n_x")) & (F.col("n_y") == F.col("file_n_y"))
     )
-    planes = distinct_planes(planes, ["path", "page", "c"])
+    planes = distinct_planes(planes, ["path", "page", "c"], key_source=frames)
     keys = ["path", "t", "c", "n_x", "n_y"]
     folded = pixelwise(planes.select(*keys, "pixels"), keys, "max")
     proj = positions_to_array(folded, keys, "value", "pixels")

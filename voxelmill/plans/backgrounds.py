@@ -26,7 +26,7 @@ from voxelmill.operators.background import (
     uniform_levels,
 )
 from voxelmill.operators.joins import broadcast_checked
-from voxelmill.operators.planes import clean_planes, distinct_planes, file_summary, transform_planes, valid_planes
+from voxelmill.operators.planes import clean_planes, file_summary, transform_planes
 from voxelmill.plans.requests import runnable, with_path
 
 UNIFORM_PARAMS = f"percentile={DEFAULT_PERCENTILE};binsize=3;pages={UNIFORM_PAGES}"
@@ -264,7 +264,3 @@ def uniform_store_entries(frames: DataFrame) -> DataFrame:
     return est.withColumn("params", F.lit(UNIFORM_PARAMS)).select(
         "source", "c", "binsize", "params", "n_x", "n_y", "pixels"
     )
-
-
-def distinct_valid(frames: DataFrame) -> DataFrame:
-    return distinct_planes(valid_planes(frames))

@@ -19,7 +19,7 @@ from voxelmill.functions.paths import recording_id, strip_space
 from voxelmill.functions.slices import slice_range
 from voxelmill.operators.background import uniform_levels
 from voxelmill.operators.joins import broadcast_checked
-from voxelmill.operators.planes import file_summary, is_valid_plane, transform_planes
+from voxelmill.operators.planes import distinct_planes, file_summary, is_valid_plane, transform_planes
 from voxelmill.operators.volumes import assemble
 
 REQUEST_FIELDS = [
@@ -208,7 +208,7 @@ def read_request_frames(frames: DataFrame, requests: DataFrame) -> DataFrame:
     settings = request_settings(requests, frames)
     pred = request_page_filter(requests)
     scanned = frames if pred is None else frames.filter(pred)
-    planes = scanned.dropDuplicates(["path", "page", "c"]).select("path", "page", "c", "n_x", "n_y", "pixels")
+    planes = distinct_planes(scanned.select("path", "page", "c", "n_x", "n_y", "pixels"))
     s = broadcast_checked(settings.select("path", "request_id", "n_z", "page_lo", "page_hi"))
     j = planes.join(s, "path").filter((F.col("page") >= F.col("page_lo")) & (F.col("page") < F.col("page_hi")))
     return j.select(
