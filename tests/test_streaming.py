@@ -87,3 +87,15 @@ def test_running_mean_matches_batch(spark):
     got = streams.stream_mean_frame(stream, tempfile.mkdtemp(prefix="voxelmill-test-work-"))
     batch = mean_frame(spark.read.parquet(drop)).select("path", "c", "n_planes", "means")
     assert rows_of(got.collect()) == rows_of(batch.collect())
+
+
+def test_batch_reads_only_touched_volumes(spark):
+    staged = spark.createDataFrame([("/d/s/2025-01-01-01.nd2", p) for p in range(1000)] + [("/d/s/other.nd2", 3)],
+                                   "path string, page int")
+    late = spark.createDataFrame([("/d/s/2025-01-01-01.nd2", p) for p in (503, 517)], "path string, page int")
+    pred = streams.touched_volumes_filter(late, requests(spark))
+    pages = sorted(r.page for r in staged.filter(pred).collect())
+    # Head pages, the volume before the first touched one, and the touched volumes (n_z = 10).
+    assert pages == list(range(400)) + list(range(490, 520))
+    early = spark.createDataFrame([("/d/s/2025-01-01-01.nd2", 12)], "path string, page int")
+    assert staged.filter(streams.touched_volumes_filter(early, requests(spark))).count() == 1000

@@ -20,6 +20,11 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.maxBytesPerBatch": str(64 << 20),
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.ui.enabled": "false",
+    # Streaming deduplication keeps one key per plane ever seen; RocksDB keeps
+    # that state on local disk (checkpointed to the shared folder), not on the heap.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

@@ -10,14 +10,14 @@ duplicates output.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voxelmill.operators.planes import is_valid_plane
-from voxelmill.plans.requests import latest_requests, preprocess_requests
+from voxelmill.operators.background import UNIFORM_PAGES
+from voxelmill.operators.planes import MAX_PUSHED_PATHS, is_valid_plane
+from voxelmill.plans.requests import latest_requests, preprocess_requests, runnable, with_path
 
 FRAME_SCHEMA = T.StructType(
     [
@@ -63,9 +63,21 @@ def _batch_writer(out: str):
     return write
 
 
+def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there (any file system)."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+            return None
+        raise
+
+
 def _latest_batch(spark: SparkSession, out: str) -> DataFrame:
-    ids = sorted(int(d.split("=", 1)[1]) for d in os.listdir(out.removeprefix("file:")) if d.startswith("batch_id="))
-    return spark.read.parquet(f"{out}/batch_id={ids[-1]}")
+    """The output of the last batch; the ``batch_id`` filter prunes the other folders."""
+    batches = spark.read.parquet(out)
+    last = batches.agg(F.max("batch_id")).first()[0]
+    return batches.filter(F.col("batch_id") == last).drop("batch_id")
 
 
 # ------------------------------------------------------------ running mean
@@ -148,6 +160,35 @@ def stream_volume_completeness(stream: DataFrame, requests: DataFrame, work: str
 # ------------------------------------------------- arrival-driven correction
 
 
+def touched_volumes_filter(batch: DataFrame, requests: DataFrame, head_pages: int = UNIFORM_PAGES,
+                           max_files: int = MAX_PUSHED_PATHS) -> Column | None:
+    """Predicate over staged planes: the volumes a batch touched, plus each touched file's head pages.
+
+    Per touched file, the page span runs from the start of the volume before
+    the earliest one holding a page of the batch (a later page can make it
+    whole) to the end of the latest one, under any request's ``n_z``.  A batch that brings a head page selects the whole
+    file, since completing the head may make earlier volumes ready.  Returns
+    None when the batch touches more than ``max_files`` files.
+    """
+    r = runnable(with_path(requests)).select("path", "n_z")
+    pages = batch.groupBy("path").agg(F.min("page").alias("lo"), F.max("page").alias("hi"))
+    spans = pages.join(r, "path").groupBy("path").agg(
+        F.min("lo").alias("first"),
+        F.min((F.floor(F.col("lo") / F.col("n_z")) - 1) * F.col("n_z")).alias("lo"),
+        F.max((F.floor(F.col("hi") / F.col("n_z")) + 1) * F.col("n_z") - 1).alias("hi"),
+    )
+    rows = spans.limit(max_files + 1).collect()
+    if len(rows) > max_files:
+        return None
+    pred = F.lit(False)
+    for row in rows:
+        cond = F.col("path") == row.path
+        if row.first is not None and row.first >= head_pages:
+            cond = cond & ((F.col("page") < head_pages) | F.col("page").between(int(row.lo), int(row.hi)))
+        pred = pred | cond
+    return pred
+
+
 def _ready_levels(planes: DataFrame, pages: int = 400) -> DataFrame:
     """(path, c) whose first ``pages`` pages have all arrived as valid planes."""
     head = planes.filter((F.col("page") < pages) & is_valid_plane())
@@ -178,20 +219,26 @@ def stream_preprocess_arrivals(stream: DataFrame, requests: DataFrame, work: str
         vols.write.mode("overwrite").parquet(f"{emitted}/batch_id={batch_id}")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Stage the batch once and work from the staged copy, so the stream
+        # (source scan and deduplication) is not recomputed.
         batch.write.mode("overwrite").parquet(f"{staging}/batch_id={batch_id}")
-        touched = batch.select("path").distinct()
+        fresh = spark.read.parquet(f"{staging}/batch_id={batch_id}")
         arrived = spark.read.parquet(staging).filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        emit(arrived.join(F.broadcast(touched), "path", "left_semi"), batch_id, final=False)
+        pred = touched_volumes_filter(fresh, requests)
+        if pred is None:
+            arrived = arrived.join(F.broadcast(fresh.select("path").distinct()), "path", "left_semi")
+        else:
+            arrived = arrived.filter(pred)
+        emit(arrived, batch_id, final=False)
 
     _run(unique, on_batch, f"{work}/checkpoint", "append")
-    if input_complete and os.path.isdir(staging.removeprefix("file:")):
-        emit(spark.read.parquet(staging).drop("batch_id"), FINAL_BATCH, final=True)
-    if not os.path.isdir(emitted.removeprefix("file:")):
-        return None
-    return spark.read.parquet(emitted).drop("batch_id")
+    staged = _read_if_present(spark, staging)
+    if input_complete and staged is not None:
+        emit(staged.drop("batch_id"), FINAL_BATCH, final=True)
+    out = _read_if_present(spark, emitted)
+    return None if out is None else out.drop("batch_id")
 
 
 def _emitted_before(spark: SparkSession, emitted: str, batch_id: int):
-    if not os.path.isdir(emitted.removeprefix("file:")):
-        return None
-    return spark.read.parquet(emitted).filter(F.col("batch_id") < batch_id)
+    out = _read_if_present(spark, emitted)
+    return None if out is None else out.filter(F.col("batch_id") < batch_id)
