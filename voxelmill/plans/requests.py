@@ -90,14 +90,15 @@ def channel_wanted(channels="channels", c="c") -> Column:
     return F.col(channels).isNull() | F.array_contains(F.col(channels), F.col(c) + 1)
 
 
-def select_request_pages(frames: DataFrame, settings: DataFrame, columns: list[str]) -> DataFrame:
+def select_request_pages(frames: DataFrame, settings: DataFrame, columns: list[str], checked: bool = False) -> DataFrame:
     """Frames rows inside each request's time range, kept depth slices and channels.
 
     Adds ``t`` (absolute) and ``z`` (renumbered from 0).  The page window is
     a plain range predicate on ``page`` so that a single-file run pushes it
-    into the Parquet scan.
+    into the Parquet scan.  ``checked`` says that ``settings`` already went
+    through :func:`broadcast_checked`.
     """
-    s = broadcast_checked(settings.select(*columns))
+    s = settings.select(*columns) if checked else broadcast_checked(settings.select(*columns))
     f = frames.join(s, "path")
     zraw = F.col("page") % F.col("n_z")
     return (
@@ -110,11 +111,7 @@ def select_request_pages(frames: DataFrame, settings: DataFrame, columns: list[s
 
 
 def request_levels(frames: DataFrame, requests: DataFrame, key: str = "request_id") -> DataFrame:
-    """Uniform level per (``key``, c) from the file's first 400 valid pages.
-
-    Depends on the request table alone (not on page counts), so the level
-    stage starts straight from the scan.
-    """
+    """Uniform level per (``key``, c) from the file's first 400 valid pages."""
     recs = runnable(with_path(requests)).select(key, "path", "bg_percentile")
     return uniform_levels(frames, recs).select(key, "path", "c", "q", "level")
 
@@ -123,21 +120,23 @@ def corrected_planes(
     frames: DataFrame,
     settings: DataFrame,
     key: str = "request_id",
-    requests: DataFrame | None = None,
     ready_levels: DataFrame | None = None,
 ) -> DataFrame:
     """Every kept plane of every request, cropped, binned, background-subtracted and clipped.
 
     One narrow Arrow stage over the raw planes; only the binned planes (a
     ``binsize**2`` smaller result) leave the task.  ``key`` names the column
-    that identifies a job (a request id, or a routed output folder).
+    that identifies a job (a request id, or a routed output folder).  The
+    settings are computed once into the checkpoint folder; the page
+    selection and the background levels both read that copy.
     """
     cols = [
         "path", key, "recording", "n_z", "zs", "ze", "n_zk", "page_lo", "page_hi", "channels",
         "binsize", "bitdepth", "x_start", "x_end", "y_start", "y_end",
     ]
-    planes = select_request_pages(frames.filter(is_valid_plane()), settings, cols)
-    levels = request_levels(frames, settings if requests is None else requests, key)
+    settings = broadcast_checked(settings)
+    planes = select_request_pages(frames.filter(is_valid_plane()), settings, cols, checked=True)
+    levels = request_levels(frames, settings, key)
     if ready_levels is not None:
         levels = levels.join(ready_levels.select("path", "c"), ["path", "c"], "left_semi")
     levels = broadcast_checked(levels.drop("path"))
@@ -171,7 +170,7 @@ def preprocess_requests(
     whose background inputs are final (used by the arrival-driven job).
     """
     settings = request_settings(requests, frames)
-    planes = corrected_planes(frames, settings, key, requests, ready_levels)
+    planes = corrected_planes(frames, settings, key, ready_levels)
     volumes = assemble(planes, [key, "recording", "t", "c"])
     return volumes.select(key, "recording", "t", "c", "n_x", "n_y", "n_z", "pixels")
 
