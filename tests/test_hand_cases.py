@@ -123,3 +123,21 @@ def test_kernel_batch_with_mixed_geometries():
     assert out["pixels"][0] == [10, 18]
     assert out["pixels"][1] == [16, 24, 56, 64]
     assert out["pixels"][2] == [19, 35]
+
+
+def test_background_drift_between_head_and_tail(spark):
+    from voxelmill.operators.background import background_drift
+
+    # A made-up 1000-page recording whose level rises by one per page, with a
+    # repeated tail page, plus a channel whose valid planes are all in the head.
+    rows = [("/s/2025-01-01-01.nd2", p, 0, 2, 2, [100 + p] * 4) for p in range(1000)]
+    rows += [("/s/2025-01-01-01.nd2", 999, 0, 2, 2, [1099] * 4)] * 3
+    rows += [("/s/2025-01-01-01.nd2", p, 1, 2, 2, [50] * 4) for p in range(10)]
+    rows += [("/s/2025-01-01-01.nd2", 900, 1, 2, 2, [50, 50])]
+    frames = spark.createDataFrame(rows, "path string, page int, c int, n_x int, n_y int, pixels array<int>")
+    got = {r.c: r for r in background_drift(frames, 20, 400).collect()}
+    # Head: mean of 100..499 = 299.5, rounded half to even 300.  Tail: pages
+    # 600..999, mean 899.5, rounded to 900.
+    assert (got[0].head_q, got[0].tail_q) == (299.5, 899.5)
+    assert (got[0].head_level, got[0].tail_level, got[0].level_change) == (300, 900, 600)
+    assert (got[1].head_q, got[1].tail_q, got[1].level_change) == (50.0, None, None)

@@ -167,6 +167,11 @@ def quantize_level(spark, tables_dir) -> DataFrame:
     return pbg.quantized_levels(_t(spark, tables_dir).frame_pages)
 
 
+def background_drift_report(spark, tables_dir) -> DataFrame:
+    """Flat background level from the first and the last 400 pages of every file and channel."""
+    return bg.background_drift(_t(spark, tables_dir).frame_pages, 20, 400)
+
+
 def approx_channel_percentile(spark, tables_dir) -> DataFrame:
     """Approximate 20th percentile of each file's mean image over all pages."""
     return pbg.approx_channel_percentile(_t(spark, tables_dir).frame_pages)

@@ -68,6 +68,31 @@ def channel_percentile(frames: DataFrame, percent: float = DEFAULT_PERCENTILE, p
     return sm.select("path", "c", interpolated_percentile("sorted_means", F.lit(percent)).alias("q"))
 
 
+def background_drift(frames: DataFrame, percent: float = DEFAULT_PERCENTILE, pages: int = UNIFORM_PAGES) -> DataFrame:
+    """Uniform level of each file and channel from its first and from its last ``pages`` pages.
+
+    The flat background is estimated from the head of a recording and
+    subtracted from all of it.  When the level at the end differs
+    (bleaching, lamp drift), late volumes are corrected by the wrong amount;
+    ``level_change`` (tail minus head, after quantisation) shows by how much.
+    The tail is the pages at or above ``n_pages - pages``, where ``n_pages``
+    is one past the file's last page.  A side without valid planes is null.
+    """
+    head = channel_percentile(frames, percent, pages).withColumnRenamed("q", "head_q")
+    ends = broadcast_checked(file_summary(frames).select("path", "n_pages"))
+    tail_rows = frames.join(ends, "path").filter(F.col("page") >= F.col("n_pages") - pages).drop("n_pages")
+    tail = sorted_means(clean_planes(tail_rows).select("path", "c", "pixels"), ["path", "c"]).select(
+        "path", "c", interpolated_percentile("sorted_means", F.lit(percent)).alias("tail_q")
+    )
+    both = head.join(tail, ["path", "c"], "full")
+    return both.select(
+        "path", "c", "head_q", "tail_q",
+        quantize_level("head_q").alias("head_level"),
+        quantize_level("tail_q").alias("tail_level"),
+        (quantize_level("tail_q") - quantize_level("head_q")).alias("level_change"),
+    )
+
+
 def level_columns(q, binsize) -> dict[str, Column]:
     level = quantize_level(q)
     return {"level": level, "binned_level": level * binsize * binsize}
