@@ -23,6 +23,7 @@ from voxelmill.plans import outputs as out
 from voxelmill.plans import requests as req
 from voxelmill.plans import session as ses
 from voxelmill.session import work_dir
+from voxelmill.sources import background_store as bstore
 from voxelmill.sources import export, files, manifest
 from voxelmill.sources.tables import Tables
 from voxelmill.streaming import frames as streams
@@ -237,14 +238,34 @@ def load_stored_backgrounds(spark, tables_dir) -> DataFrame:
     return pbg.load_stored_backgrounds(_t(spark, tables_dir).stored_backgrounds)
 
 
-def upsert_background_store(spark, tables_dir) -> DataFrame:
-    """The background store merged with newly estimated uniform backgrounds."""
-    t = _t(spark, tables_dir)
-    stored = t.stored_backgrounds
+def _run_time(stored: DataFrame) -> _dt.datetime:
+    """Now (UTC), or just after the store's latest entry if its clock is ahead."""
     latest = stored.agg(F.max("written_at")).first()[0]
     run_time = _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     if latest is not None and latest >= run_time:
         run_time = latest + _dt.timedelta(seconds=1)
+    return run_time
+
+
+def store_uniform_backgrounds(spark, tables_dir) -> DataFrame:
+    """Write a background store (the stored backgrounds plus new uniform estimates) and read it back.
+
+    The store is a Parquet folder under the session's checkpoint root,
+    partitioned by bin size; the result is its current entry per source,
+    channel and bin size.
+    """
+    t = _t(spark, tables_dir)
+    store = work_dir(spark, "background-store")
+    bstore.write_background(t.stored_backgrounds, store)
+    bstore.write_background(pbg.uniform_store_entries(t.frame_pages), store, _run_time(t.stored_backgrounds))
+    return bstore.read_background(spark, store)
+
+
+def upsert_background_store(spark, tables_dir) -> DataFrame:
+    """The background store merged with newly estimated uniform backgrounds."""
+    t = _t(spark, tables_dir)
+    stored = t.stored_backgrounds
+    run_time = _run_time(stored)
     return pbg.upsert_background_store(stored, pbg.uniform_store_entries(t.frame_pages), run_time).select(
         "source", "c", "binsize", "params", "n_x", "n_y", "pixels"
     )
