@@ -30,3 +30,15 @@ def test_key_only_reports_prune_pixels(spark, sf0001):
     t = Tables(spark, sf0001)
     text = plan_text(fr.repeat_counts(t.frame_pages))
     assert "pixels" not in text
+
+
+def test_broadcast_bound_counts_bytes(spark):
+    from pyspark.sql import types as T
+
+    from voxelmill.operators.joins import BROADCAST_BYTE_LIMIT, broadcast_row_limit, estimated_row_bytes
+
+    narrow = spark.createDataFrame([(1, 2)], "a int, b int")
+    wide = spark.createDataFrame([tuple(["x"] * 200)], ", ".join(f"s{i} string" for i in range(200)))
+    assert broadcast_row_limit(narrow) == 1_000_000
+    assert broadcast_row_limit(wide) == BROADCAST_BYTE_LIMIT // estimated_row_bytes(wide.schema) < 20_000
+    assert estimated_row_bytes(T.StructType([T.StructField("a", T.IntegerType())])) == 16

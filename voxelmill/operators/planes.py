@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxelmill.operators import kernels
-from voxelmill.operators.joins import BROADCAST_ROW_LIMIT, checkpoint_counted
+from voxelmill.operators.joins import broadcast_row_limit, checkpoint_counted
 
 PLANE_KEY = ["path", "page", "c"]
 
@@ -93,10 +93,12 @@ def distinct_planes(frames: DataFrame, keys: list[str] | None = None, key_source
     if "pixels" not in frames.columns:
         return frames.dropDuplicates(keys)
     source = frames if key_source is None else key_source
-    repeated, n = checkpoint_counted(repeated_keys(source, keys))
+    candidates = repeated_keys(source, keys)
+    limit = broadcast_row_limit(candidates)
+    repeated, n = checkpoint_counted(candidates, limit)
     if n == 0:
         return frames
-    if n > BROADCAST_ROW_LIMIT:
+    if n > limit:
         return frames.dropDuplicates(keys)
     flags = repeated.select(*[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)], F.lit(True).alias("_repeated"))
     match = F.lit(True)
