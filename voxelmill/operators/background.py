@@ -52,9 +52,8 @@ def mean_frame(frames: DataFrame) -> DataFrame:
     )
     keys = ["path", "c", "n_x", "n_y"]
     pos = mean_positions(planes, keys)
-    means = positions_to_array(pos, keys, "m", "means")
-    counts = pos.groupBy(*keys).agg(F.max("n").cast("int").alias("n_planes"))
-    return means.join(counts, keys).select("path", "c", "n_x", "n_y", "n_planes", "means")
+    means = positions_to_array(pos, keys, "m", "means", {"n_planes": F.max("n").cast("int")})
+    return means.select("path", "c", "n_x", "n_y", "n_planes", "means")
 
 
 def head_planes(frames: DataFrame, pages: int = UNIFORM_PAGES) -> DataFrame:
@@ -173,31 +172,39 @@ def fold_file_means(means: DataFrame, keys: list[str], method: str = "fold") ->
     100, 200, 400 give 275); ``mean`` weighs the files equally (233).  The
     fold runs over a position's few file values, so it stays exact in order.
     """
+    return fold_file_means_by(means, keys, [method]).withColumnRenamed(f"v_{method}", "v")
+
+
+def fold_file_means_by(means: DataFrame, keys: list[str], methods) -> DataFrame:
+    """:func:`fold_file_means` for several methods in one pass: a ``v_<method>`` column each."""
     entries = F.array_sort(F.collect_list(F.struct("path", "m")))
     grouped = means.groupBy(*keys, "pos").agg(entries.alias("_e"))
     head = F.col("_e")[0]["m"]
     tail = F.slice("_e", 2, F.size("_e"))
-    if method == "fold":
-        value = F.aggregate(tail, head, lambda acc, e: (acc + e["m"]) / 2)
-    elif method == "mean":
-        value = F.aggregate("_e", F.lit(0.0), lambda acc, e: acc + e["m"]) / F.size("_e")
-    else:
-        raise ValueError(f"unknown method {method!r}")
-    return grouped.select(*keys, "pos", F.rint(value).cast("int").alias("v"), F.size("_e").alias("n_files"))
+    folded = []
+    for method in methods:
+        if method == "fold":
+            value = F.aggregate(tail, head, lambda acc, e: (acc + e["m"]) / 2)
+        elif method == "mean":
+            value = F.aggregate("_e", F.lit(0.0), lambda acc, e: acc + e["m"]) / F.size("_e")
+        else:
+            raise ValueError(f"unknown method {method!r}")
+        folded.append(F.rint(value).cast("int").alias(f"v_{method}"))
+    return grouped.select(*keys, "pos", *folded, F.size("_e").alias("n_files"))
 
 
 def combine_blanks(frames: DataFrame, methods=("fold", "mean"), pages: int = BLANK_PAGES) -> DataFrame:
     """Fixed-pattern background per blank folder and channel, one row per method."""
     files = blank_files(frames)
     means = blank_file_means(frames, files, pages)
-    out = None
-    for method in methods:
-        folded = fold_file_means(means, ["source", "c"], method)
-        planes = positions_to_array(folded, ["source", "c"], "v", "pixels")
-        counts = folded.groupBy("source", "c").agg(F.max("n_files").alias("n_files"))
-        part = planes.join(counts, ["source", "c"]).withColumn("method", F.lit(method))
-        out = part if out is None else out.unionByName(part)
-    return out.select("source", "c", "method", "n_files", "pixels")
+    methods = list(methods)
+    folded = fold_file_means_by(means, ["source", "c"], methods)
+    names = [f"v_{m}" for m in methods]
+    planes = positions_to_array(folded, ["source", "c"], names, names, {"n_files": F.max("n_files")})
+    per_method = F.array(*[F.struct(F.lit(m).alias("method"), F.col(f"v_{m}").alias("pixels")) for m in methods])
+    return planes.select("source", "c", "n_files", F.explode(per_method).alias("_m")).select(
+        "source", "c", "_m.method", "n_files", "_m.pixels"
+    )
 
 
 def calibrate_blank_sets(frames: DataFrame, pages: int = BLANK_PAGES, folders: DataFrame | None = None) -> DataFrame:
@@ -206,9 +213,8 @@ def calibrate_blank_sets(frames: DataFrame, pages: int = BLANK_PAGES, folders: D
     extent = files.select("source", F.col("first_n_x").alias("n_x"), F.col("first_n_y").alias("n_y")).distinct()
     means = blank_file_means(frames, files, pages)
     folded = fold_file_means(means, ["source", "c"], "fold")
-    planes = positions_to_array(folded, ["source", "c"], "v", "pixels")
-    counts = folded.groupBy("source", "c").agg(F.max("n_files").alias("n_files"))
-    return planes.join(counts, ["source", "c"]).join(extent, "source").select(
+    planes = positions_to_array(folded, ["source", "c"], "v", "pixels", {"n_files": F.max("n_files")})
+    return planes.join(extent, "source").select(
         "source", "c", "n_x", "n_y", "n_files", "pixels"
     )
 

@@ -216,13 +216,25 @@ def pixelwise(df: DataFrame, keys: list[str], how: str = "sum") -> DataFrame:
     return exploded.groupBy(*key_names, "pos").agg(fold.alias("value"), F.sum("n").alias("n"))
 
 
-def positions_to_array(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
-    """Regroup ``(keys, pos, value)`` rows into one array per group, in position order.
+def positions_to_array(
+    df: DataFrame, keys: list[str], value: str | list[str], alias: str | list[str], extra: dict[str, Column] | None = None
+) -> DataFrame:
+    """Regroup ``(keys, pos, value...)`` rows into arrays per group, in position order.
 
-    A group holds one plane's worth of values, bounded by the plane size.
+    ``value`` and ``alias`` may name several columns, gathered together.
+    ``extra`` adds aggregates computed in the same pass (such as a count),
+    so the positions are grouped once.  A group holds one plane's worth of
+    values, bounded by the plane size.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("pos", value)))
-    return df.groupBy(*keys).agg(F.transform(ordered, lambda e: e[value]).alias(alias))
+    values = [value] if isinstance(value, str) else list(value)
+    aliases = [alias] if isinstance(alias, str) else list(alias)
+    ordered = F.array_sort(F.collect_list(F.struct("pos", *values)))
+    def field(name):
+        return lambda e: e[name]
+
+    arrays = [F.transform(ordered, field(v)).alias(a) for v, a in zip(values, aliases)]
+    more = [c.alias(name) for name, c in (extra or {}).items()]
+    return df.groupBy(*keys).agg(*arrays, *more)
 
 
 def clip_pixels(pixels, lo, hi) -> Column:

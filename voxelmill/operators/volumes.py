@@ -81,9 +81,8 @@ def max_projection(frames: DataFrame, latest: DataFrame) -> DataFrame:
     planes = distinct_planes(planes, ["path", "page", "c"], key_source=frames)
     keys = ["path", "t", "c", "n_x", "n_y"]
     folded = pixelwise(planes.select(*keys, "pixels"), keys, "max")
-    proj = positions_to_array(folded, keys, "value", "pixels")
-    counts = folded.groupBy(*keys).agg(F.max("n").cast("int").alias("n_planes"))
-    return proj.join(counts, keys).select(
+    proj = positions_to_array(folded, keys, "value", "pixels", {"n_planes": F.max("n").cast("int")})
+    return proj.select(
         "path", "t", "c", "n_x", "n_y", "n_planes", F.transform("pixels", lambda v: v.cast("int")).alias("pixels")
     )
 
