@@ -189,18 +189,8 @@ def transform_planes(
     return staged.mapInArrow(run, T.StructType(fields))
 
 
-def pixelwise(df: DataFrame, keys: list[str], how: str = "sum") -> DataFrame:
-    """Elementwise fold of the planes of each ``keys`` group, one row per pixel position.
-
-    Returns ``keys, pos, value, n`` where ``value`` is the sum (or maximum) of
-    ``pixels[pos]`` over the group's planes that have position ``pos`` and
-    ``n`` counts them.  Each task first folds its own planes (NumPy), then
-    the shuffle is keyed by ``(keys, pos)``: a hot group is spread over all
-    reducers by position instead of landing on one.
-    """
-    if how not in ("sum", "max"):
-        raise ValueError(f"unknown fold {how!r}")
-    key_names = list(keys)
+def _fold_by(df: DataFrame, key_names: list[str], how: str) -> DataFrame:
+    """Per-task fold of the planes, then a shuffle keyed by ``(key_names, pos)``."""
     staged = df.select(*key_names, "pixels")
     fields = [staged.schema[k] for k in key_names] + [
         T.StructField("n", T.LongType()),
@@ -216,6 +206,37 @@ def pixelwise(df: DataFrame, keys: list[str], how: str = "sum") -> DataFrame:
     return exploded.groupBy(*key_names, "pos").agg(fold.alias("value"), F.sum("n").alias("n"))
 
 
+def pixelwise(df: DataFrame, keys: list[str], how: str = "sum") -> DataFrame:
+    """Elementwise fold of the planes of each ``keys`` group, one row per pixel position.
+
+    Returns ``keys, pos, value, n`` where ``value`` is the sum (or maximum) of
+    ``pixels[pos]`` over the group's planes that have position ``pos`` and
+    ``n`` counts them.  Each task first folds its own planes (NumPy), then
+    the shuffle is keyed by ``(group, pos)``: a hot group is spread over all
+    reducers by position instead of landing on one.
+
+    The shuffle carries one row per position and task, so its rows are kept
+    narrow: the groups (read from key columns only) are numbered in a small,
+    size-checked table that is broadcast, the fold runs on that number, and
+    the keys are joined back after the shuffle.  When the groups are too
+    many to broadcast, the fold runs on the keys themselves.
+    """
+    if how not in ("sum", "max"):
+        raise ValueError(f"unknown fold {how!r}")
+    key_names = list(keys)
+    groups = df.select(*key_names).distinct()
+    limit = broadcast_row_limit(groups)
+    numbered, n = checkpoint_counted(groups.withColumn("_gid", F.monotonically_increasing_id()), limit)
+    if n > limit:
+        return _fold_by(df, key_names, how)
+    ids = F.broadcast(numbered.select(*[F.col(k).alias(f"_gk{i}") for i, k in enumerate(key_names)], "_gid"))
+    match = F.lit(True)
+    for i, k in enumerate(key_names):
+        match = match & F.col(k).eqNullSafe(F.col(f"_gk{i}"))
+    folded = _fold_by(df.join(ids, match).select("_gid", "pixels"), ["_gid"], how)
+    return folded.join(F.broadcast(numbered), "_gid").select(*key_names, "pos", "value", "n")
+
+
 def positions_to_array(
     df: DataFrame, keys: list[str], value: str | list[str], alias: str | list[str], extra: dict[str, Column] | None = None
 ) -> DataFrame:
