@@ -5,11 +5,11 @@ import os
 import pytest
 
 from voxelmill import jobs
-from voxelmill.sql import reference_sql
+from voxelmill.sql import check_sql
 
 from helpers import duckdb_result, rows_of
 
-CHECKS = reference_sql()
+CHECKS = check_sql()
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])

@@ -13,7 +13,7 @@ from pathlib import Path
 _ROOT = Path(__file__).resolve().parent
 
 
-def reference_sql() -> dict[str, str]:
+def check_sql() -> dict[str, str]:
     """Map of job name to its check SQL."""
     found = {}
     for path in sorted(_ROOT.glob("*/sql/*.sql")):
