@@ -7,7 +7,7 @@ returns a DataFrame; nothing is collected.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelmill.functions.paths import recording_id
@@ -149,29 +149,60 @@ def missing_pages(frames: DataFrame) -> DataFrame:
     return grid.join(keys.distinct(), ["path", "page", "c"], "left_anti").select("path", "page", "c")
 
 
-def acquisition_timing(frames: DataFrame) -> DataFrame:
-    """Start, end, median page interval and backward clock jumps per file."""
-    from pyspark.sql import Window
+# Pages per bucket when finding each page's predecessor: a window holds at
+# most this many pages, however long the recording.
+PAGE_BUCKET = 4096
+
+
+def page_gaps(frames: DataFrame) -> DataFrame:
+    """``path, page, at, gap``: each acquired page and the microseconds since the file's previous acquired page.
 
+    A page's acquisition time is the earliest among its rows.  The previous
+    page is found inside buckets of ``PAGE_BUCKET`` pages; a bucket's first
+    page takes the last time of the nearest earlier bucket, from a table of
+    one row per bucket.  No window ever holds a whole file.
+    """
     pages = (
         frames.filter(F.col("acquired_at").isNotNull())
         .groupBy("path", "page")
         .agg(F.min("acquired_at").alias("at"))
+        .withColumn("us", F.unix_micros(F.col("at").cast("timestamp")))
+        .withColumn("blk", F.floor(F.col("page") / PAGE_BUCKET))
     )
-    w = Window.partitionBy("path").orderBy("page")
-    us = F.unix_micros(F.col("at").cast("timestamp"))
-    prev = F.lag(us).over(w)
-    steps = pages.select("path", "page", "at", (us - prev).alias("gap"))
-    gaps = F.array_sort(F.collect_list("gap"))
-    agg = steps.groupBy("path").agg(
+    inner = pages.withColumn("prev", F.lag("us").over(Window.partitionBy("path", "blk").orderBy("page")))
+    ends = pages.groupBy("path", "blk").agg(F.max_by("us", "page").alias("last_us"))
+    ends = ends.select("path", "blk", F.lag("last_us").over(Window.partitionBy("path").orderBy("blk")).alias("before"))
+    gap = F.col("us") - F.coalesce(F.col("prev"), F.col("before"))
+    return inner.join(ends, ["path", "blk"]).select("path", "page", "at", gap.alias("gap"))
+
+
+def lower_median(values: DataFrame, key: str, value: str) -> DataFrame:
+    """The lower median of ``value`` per ``key`` (element ``floor((n-1)/2)`` of the sorted values).
+
+    Values are counted per (key, value) with partial aggregation, then a
+    running sum over each key's distinct values finds the median, so no
+    task gathers a key's raw values.
+    """
+    counts = values.filter(F.col(value).isNotNull()).groupBy(key, value).agg(F.count(F.lit(1)).alias("k"))
+    totals = counts.groupBy(key).agg(F.sum("k").alias("n"))
+    running = Window.partitionBy(key).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    cum = counts.withColumn("cum", F.sum("k").over(running)).join(totals, key)
+    rank = F.floor((F.col("n") - 1) / 2) + 1
+    return cum.filter((F.col("cum") >= rank) & (F.col("cum") - F.col("k") < rank)).select(key, F.col(value).alias("median"))
+
+
+def acquisition_timing(frames: DataFrame) -> DataFrame:
+    """Start, end, median page interval and backward clock jumps per file."""
+    gaps = page_gaps(frames)
+    stats = gaps.groupBy("path").agg(
         F.min_by("at", "page").alias("first_at"),
         F.max_by("at", "page").alias("last_at"),
         F.sum(F.when(F.col("gap") < 0, 1).otherwise(0)).cast("long").alias("n_backward"),
-        gaps.alias("_g"),
     )
-    n = F.size("_g")
-    median = F.when(n > 0, F.element_at("_g", (F.floor((n - 1) / 2) + 1).cast("int")))
-    return agg.select("path", "first_at", "last_at", "n_backward", median.cast("long").alias("median_gap_us"))
+    median = lower_median(gaps, "path", "gap")
+    return stats.join(median, "path", "left").select(
+        "path", "first_at", "last_at", "n_backward", F.col("median").cast("long").alias("median_gap_us")
+    )
 
 
 def saturation(frames: DataFrame) -> DataFrame:
@@ -183,8 +214,6 @@ def saturation(frames: DataFrame) -> DataFrame:
         F.sum(F.size(F.filter("pixels", lambda v: v == 4095))).alias("n4095"),
         F.sum(F.size(F.filter("pixels", lambda v: v == 65535))).alias("n65535"),
     )
-    from pyspark.sql import Window
-
     file_max = F.max("max_c").over(Window.partitionBy("path"))
     ceiling = F.when(file_max <= 4095, 4095).otherwise(65535)
     out = per.withColumn("ceiling", ceiling.cast("int"))
