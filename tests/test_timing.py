@@ -1,4 +1,4 @@
-"""Acquisition timing: bucketed predecessors and the distributed median equal a brute-force pass."""
+"""Per-page work in buckets (timing, missing pages) equals a brute-force pass."""
 
 import datetime as dt
 
@@ -43,3 +43,17 @@ def test_timing_matches_brute_force(spark, monkeypatch, bucket):
     df = spark.createDataFrame(rows, "path string, page int, acquired_at timestamp_ntz").repartition(4)
     got = {r.path: (r.first_at, r.last_at, r.n_backward, r.median_gap_us) for r in fr.acquisition_timing(df).collect()}
     assert got == brute_force(rows)
+
+
+@pytest.mark.parametrize("bucket", [4096, 5])
+def test_missing_pages_match_brute_force(spark, monkeypatch, bucket):
+    monkeypatch.setattr(fr, "PAGE_BUCKET", bucket)
+    present = {("/s/a.nd2", p, c) for p in range(40) for c in (0, 1) if (p * 7 + c) % 6}
+    present |= {("/s/b.nd2", -3, 0), ("/s/c.nd2", 0, 0), ("/s/c.nd2", 12, 1)}
+    df = spark.createDataFrame(sorted(present) + [("/s/a.nd2", 4, 1)], "path string, page int, c int")
+    expected = set()
+    for path in {p for p, _, _ in present}:
+        last = max(pg for p, pg, _ in present if p == path)
+        for c in {c for p, _, c in present if p == path}:
+            expected |= {(path, pg, c) for pg in range(0, last + 1) if (path, pg, c) not in present}
+    assert {tuple(r) for r in fr.missing_pages(df).collect()} == expected

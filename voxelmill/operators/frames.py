@@ -25,6 +25,10 @@ from voxelmill.operators.planes import (
 
 FRAME_COLUMNS = ["path", "page", "c", "n_x", "n_y", "pixels", "acquired_at"]
 
+# Pages per bucket for per-page work on long files (predecessors, page
+# grids): a window or a generator handles at most this many pages at once.
+PAGE_BUCKET = 4096
+
 
 def ingest(frames: DataFrame) -> DataFrame:
     """Clean frames: distinct valid planes with their recording id; all columns kept."""
@@ -140,20 +144,22 @@ def missing_pages(frames: DataFrame) -> DataFrame:
     """(path, page, c) below each file's last page with no row at all.
 
     Works on keys only; the expected grid is generated per (file, channel)
-    and anti-joined with the keys present.
+    and anti-joined with the keys present.  The grid is generated in buckets
+    of ``PAGE_BUCKET`` pages that are spread over tasks, so a long file's
+    page numbers are not produced by one task.
     """
     keys = frames.select("path", "page", "c")
     per_file = keys.groupBy("path").agg(F.max("page").alias("last"))
     channels = keys.select("path", "c").distinct()
-    grid = channels.join(per_file, "path").select("path", "c", F.explode(F.sequence(F.lit(0), "last")).alias("page"))
+    buckets = channels.join(per_file, "path").filter(F.col("last") >= 0).select(
+        "path", "c", "last", F.explode(F.sequence(F.lit(0), F.floor(F.col("last") / PAGE_BUCKET))).alias("blk")
+    )
+    lo = F.col("blk") * PAGE_BUCKET
+    hi = F.least(lo + PAGE_BUCKET - 1, F.col("last"))
+    grid = buckets.repartition("path", "c", "blk").select("path", "c", F.explode(F.sequence(lo, hi)).alias("page"))
     return grid.join(keys.distinct(), ["path", "page", "c"], "left_anti").select("path", "page", "c")
 
 
-# Pages per bucket when finding each page's predecessor: a window holds at
-# most this many pages, however long the recording.
-PAGE_BUCKET = 4096
-
-
 def page_gaps(frames: DataFrame) -> DataFrame:
     """``path, page, at, gap``: each acquired page and the microseconds since the file's previous acquired page.
 
