@@ -5,7 +5,9 @@ new files.  Repeated planes are removed with streaming deduplication on
 (path, page, c), whose state holds keys only, so a copy that arrives late
 is still dropped.  Results are written by ``foreachBatch`` into one folder
 per batch id, overwritten on replay, so a restart from the checkpoint never
-duplicates output.
+duplicates output.  Aggregating streams run in update mode: a batch writes
+only the groups it changed, and the current state is, per key, the row of
+the latest batch that wrote it.
 """
 
 from __future__ import annotations
@@ -73,11 +75,12 @@ def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
         raise
 
 
-def _latest_batch(spark: SparkSession, out: str) -> DataFrame:
-    """The output of the last batch; the ``batch_id`` filter prunes the other folders."""
+def _latest_rows(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """The current state from update-mode output: per key, the row of the latest batch that changed it."""
     batches = spark.read.parquet(out)
-    last = batches.agg(F.max("batch_id")).first()[0]
-    return batches.filter(F.col("batch_id") == last).drop("batch_id")
+    cols = [c for c in batches.columns if c not in keys and c != "batch_id"]
+    latest = F.max_by(F.struct(*cols), "batch_id")
+    return batches.groupBy(*keys).agg(latest.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
 # ------------------------------------------------------------ running mean
@@ -124,8 +127,8 @@ def stream_mean_frame(stream: DataFrame, work: str) -> DataFrame:
     """Run the running-mean stream to the end of its input and return the final mean images."""
     spark = stream.sparkSession
     out = f"{work}/state"
-    _run(running_mean_state(stream), _batch_writer(out), f"{work}/checkpoint", "complete")
-    return finish_mean_frame(_latest_batch(spark, out))
+    _run(running_mean_state(stream), _batch_writer(out), f"{work}/checkpoint", "update")
+    return finish_mean_frame(_latest_rows(spark, out, ["path", "c", "n_x", "n_y", "pos"]))
 
 
 # ------------------------------------------------------ volume completeness
@@ -153,8 +156,8 @@ def finish_completeness(state: DataFrame) -> DataFrame:
 def stream_volume_completeness(stream: DataFrame, requests: DataFrame, work: str) -> DataFrame:
     spark = stream.sparkSession
     out = f"{work}/state"
-    _run(completeness_state(stream, requests), _batch_writer(out), f"{work}/checkpoint", "complete")
-    return finish_completeness(_latest_batch(spark, out))
+    _run(completeness_state(stream, requests), _batch_writer(out), f"{work}/checkpoint", "update")
+    return finish_completeness(_latest_rows(spark, out, ["path", "t", "c", "n_z"]))
 
 
 # ------------------------------------------------- arrival-driven correction
