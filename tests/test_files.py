@@ -115,3 +115,12 @@ def test_store_job_keeps_latest_entry_per_key(spark, sf0001):
     for r in got:
         key = (r.source, r.c, r.binsize)
         assert r.pixels == fresh.get(key, old.get(key))
+
+
+def test_atomic_write_through_arrow_file_system():
+    folder = tempfile.mkdtemp(prefix="voxelmill-test-")
+    uri = f"file://{folder}/x/y/v.nrrd"
+    volume_files._write_through_arrow(uri, b"first")
+    volume_files._write_through_arrow(uri, b"second")
+    assert os.listdir(os.path.join(folder, "x", "y")) == ["v.nrrd"]
+    assert open(os.path.join(folder, "x", "y", "v.nrrd"), "rb").read() == b"second"
