@@ -97,15 +97,20 @@ def level_columns(q, binsize) -> dict[str, Column]:
     return {"level": level, "binned_level": level * binsize * binsize}
 
 
-def uniform_levels(frames: DataFrame, recordings: DataFrame, pages: int = UNIFORM_PAGES) -> DataFrame:
+def uniform_levels(
+    frames: DataFrame, recordings: DataFrame, pages: int = UNIFORM_PAGES, checked: bool = False
+) -> DataFrame:
     """Uniform background level per row of ``recordings`` and channel.
 
     ``recordings`` holds at least ``path`` and ``bg_percentile`` plus any
     identifying columns (a request id).  The mean image is computed once per
     file, however many rows name it; only the cheap percentile step runs per
     row.  Returns the ``recordings`` columns plus ``c``, ``q`` and ``level``.
+    ``checked`` says that ``recordings`` already passed the broadcast size
+    check, so its distinct paths (no more rows) are broadcast directly.
     """
-    paths = broadcast_checked(recordings.select("path").distinct())
+    wanted = recordings.select("path").distinct()
+    paths = F.broadcast(wanted) if checked else broadcast_checked(wanted)
     head = head_planes(frames.join(paths, "path", "left_semi"), pages).select("path", "c", "pixels")
     sm = sorted_means(head, ["path", "c"])
     joined = recordings.join(sm, "path")

@@ -110,10 +110,13 @@ def select_request_pages(frames: DataFrame, settings: DataFrame, columns: list[s
     )
 
 
-def request_levels(frames: DataFrame, requests: DataFrame, key: str = "request_id") -> DataFrame:
-    """Uniform level per (``key``, c) from the file's first 400 valid pages."""
+def request_levels(frames: DataFrame, requests: DataFrame, key: str = "request_id", checked: bool = False) -> DataFrame:
+    """Uniform level per (``key``, c) from the file's first 400 valid pages.
+
+    ``checked`` says that ``requests`` already passed the broadcast size check.
+    """
     recs = runnable(with_path(requests)).select(key, "path", "bg_percentile")
-    return uniform_levels(frames, recs).select(key, "path", "c", "q", "level")
+    return uniform_levels(frames, recs, checked=checked).select(key, "path", "c", "q", "level")
 
 
 def corrected_planes(
@@ -136,7 +139,7 @@ def corrected_planes(
     ]
     settings = broadcast_checked(settings)
     planes = select_request_pages(frames.filter(is_valid_plane()), settings, cols, checked=True)
-    levels = request_levels(frames, settings, key)
+    levels = request_levels(frames, settings, key, checked=True)
     if ready_levels is not None:
         levels = levels.join(ready_levels.select("path", "c"), ["path", "c"], "left_semi")
     levels = broadcast_checked(levels.drop("path"))
