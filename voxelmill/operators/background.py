@@ -23,19 +23,23 @@ BLANK_PAGES = 2000
 DEFAULT_PERCENTILE = 20
 
 
-def mean_positions(planes: DataFrame, keys: list[str]) -> DataFrame:
-    """Per-pixel mean of each group: ``keys, pos, m, n`` (n = planes holding ``pos``)."""
-    folded = pixelwise(planes, keys, "sum")
+def mean_positions(planes: DataFrame, keys: list[str], key_source: DataFrame | None = None) -> DataFrame:
+    """Per-pixel mean of each group: ``keys, pos, m, n`` (n = planes holding ``pos``).
+
+    ``key_source``: key columns holding every group, read without pixels (see :func:`pixelwise`).
+    """
+    folded = pixelwise(planes, keys, "sum", key_source)
     return folded.select(*keys, "pos", (F.col("value") / F.col("n")).alias("m"), "n")
 
 
-def sorted_means(planes: DataFrame, keys: list[str]) -> DataFrame:
+def sorted_means(planes: DataFrame, keys: list[str], key_source: DataFrame | None = None) -> DataFrame:
     """Each group's mean image as an ascending array, for exact percentiles.
 
     The array has one value per pixel position, so its size is bounded by
     the plane size whatever the number of pages.
     """
-    return mean_positions(planes, keys).groupBy(*keys).agg(F.array_sort(F.collect_list("m")).alias("sorted_means"))
+    means = mean_positions(planes, keys, key_source)
+    return means.groupBy(*keys).agg(F.array_sort(F.collect_list("m")).alias("sorted_means"))
 
 
 def mean_frame(frames: DataFrame) -> DataFrame:
@@ -51,7 +55,7 @@ def mean_frame(frames: DataFrame) -> DataFrame:
         .select("path", "c", "n_x", "n_y", "pixels")
     )
     keys = ["path", "c", "n_x", "n_y"]
-    pos = mean_positions(planes, keys)
+    pos = mean_positions(planes, keys, frames)
     means = positions_to_array(pos, keys, "m", "means", {"n_planes": F.max("n").cast("int")})
     return means.select("path", "c", "n_x", "n_y", "n_planes", "means")
 
@@ -63,7 +67,8 @@ def head_planes(frames: DataFrame, pages: int = UNIFORM_PAGES) -> DataFrame:
 
 def channel_percentile(frames: DataFrame, percent: float = DEFAULT_PERCENTILE, pages: int = UNIFORM_PAGES) -> DataFrame:
     """Exact, linearly interpolated percentile of each (file, channel) mean image."""
-    sm = sorted_means(head_planes(frames, pages).select("path", "c", "pixels"), ["path", "c"])
+    head = frames.filter(F.col("page") < pages)
+    sm = sorted_means(head_planes(frames, pages).select("path", "c", "pixels"), ["path", "c"], head)
     return sm.select("path", "c", interpolated_percentile("sorted_means", F.lit(percent)).alias("q"))
 
 
@@ -80,7 +85,7 @@ def background_drift(frames: DataFrame, percent: float = DEFAULT_PERCENTILE, pag
     head = channel_percentile(frames, percent, pages).withColumnRenamed("q", "head_q")
     ends = broadcast_checked(file_summary(frames).select("path", "n_pages"))
     tail_rows = frames.join(ends, "path").filter(F.col("page") >= F.col("n_pages") - pages).drop("n_pages")
-    tail = sorted_means(clean_planes(tail_rows).select("path", "c", "pixels"), ["path", "c"]).select(
+    tail = sorted_means(clean_planes(tail_rows).select("path", "c", "pixels"), ["path", "c"], tail_rows).select(
         "path", "c", interpolated_percentile("sorted_means", F.lit(percent)).alias("tail_q")
     )
     both = head.join(tail, ["path", "c"], "full")
@@ -111,8 +116,9 @@ def uniform_levels(
     """
     wanted = recordings.select("path").distinct()
     paths = F.broadcast(wanted) if checked else broadcast_checked(wanted)
-    head = head_planes(frames.join(paths, "path", "left_semi"), pages).select("path", "c", "pixels")
-    sm = sorted_means(head, ["path", "c"])
+    wanted_frames = frames.join(paths, "path", "left_semi")
+    head = head_planes(wanted_frames, pages).select("path", "c", "pixels")
+    sm = sorted_means(head, ["path", "c"], wanted_frames.filter(F.col("page") < pages))
     joined = recordings.join(sm, "path")
     q = interpolated_percentile("sorted_means", F.col("bg_percentile"))
     return joined.withColumn("q", q).drop("sorted_means").withColumn("level", quantize_level("q"))
@@ -165,8 +171,9 @@ def check_blank_shapes(frames: DataFrame) -> DataFrame:
 def blank_file_means(frames: DataFrame, files: DataFrame, pages: int = BLANK_PAGES) -> DataFrame:
     """Per usable blank file and channel: per-pixel means ``source, path, c, pos, m``."""
     usable = broadcast_checked(files.filter("usable").select("path", "source"))
-    planes = head_planes(frames.join(usable.select("path"), "path", "left_semi"), pages)
-    pos = mean_positions(planes.select("path", "c", "pixels"), ["path", "c"])
+    blank_frames = frames.join(usable.select("path"), "path", "left_semi")
+    planes = head_planes(blank_frames, pages)
+    pos = mean_positions(planes.select("path", "c", "pixels"), ["path", "c"], blank_frames.filter(F.col("page") < pages))
     return pos.join(usable, "path")
 
 

@@ -206,7 +206,7 @@ def _fold_by(df: DataFrame, key_names: list[str], how: str) -> DataFrame:
     return exploded.groupBy(*key_names, "pos").agg(fold.alias("value"), F.sum("n").alias("n"))
 
 
-def pixelwise(df: DataFrame, keys: list[str], how: str = "sum") -> DataFrame:
+def pixelwise(df: DataFrame, keys: list[str], how: str = "sum", key_source: DataFrame | None = None) -> DataFrame:
     """Elementwise fold of the planes of each ``keys`` group, one row per pixel position.
 
     Returns ``keys, pos, value, n`` where ``value`` is the sum (or maximum) of
@@ -216,15 +216,20 @@ def pixelwise(df: DataFrame, keys: list[str], how: str = "sum") -> DataFrame:
     reducers by position instead of landing on one.
 
     The shuffle carries one row per position and task, so its rows are kept
-    narrow: the groups (read from key columns only) are numbered in a small,
-    size-checked table that is broadcast, the fold runs on that number, and
-    the keys are joined back after the shuffle.  When the groups are too
-    many to broadcast, the fold runs on the keys themselves.
+    narrow when ``key_source`` is given: a table holding at least every
+    group of ``df`` in its key columns, read without pixels (such as the
+    raw frames' keys).  Its groups are numbered in a small, size-checked
+    table that is broadcast, the fold runs on that number, and the keys are
+    joined back after the shuffle.  Without ``key_source``, or when the
+    groups are too many to broadcast, the fold runs on the keys themselves
+    (numbering from ``df`` would read its pixels a second time).
     """
     if how not in ("sum", "max"):
         raise ValueError(f"unknown fold {how!r}")
     key_names = list(keys)
-    groups = df.select(*key_names).distinct()
+    if key_source is None:
+        return _fold_by(df, key_names, how)
+    groups = key_source.select(*key_names).distinct()
     limit = broadcast_row_limit(groups)
     numbered, n = checkpoint_counted(groups.withColumn("_gid", F.monotonically_increasing_id()), limit)
     if n > limit:

@@ -99,7 +99,7 @@ def approx_channel_percentile(frames: DataFrame, percent: float = DEFAULT_PERCEN
     ``percentile_approx`` is a mergeable sketch: its rank error is at most
     ``1/accuracy`` of the values, and it never needs a sorted copy.
     """
-    pos = mean_positions(clean_planes(frames).select("path", "c", "pixels"), ["path", "c"])
+    pos = mean_positions(clean_planes(frames).select("path", "c", "pixels"), ["path", "c"], frames)
     return pos.groupBy("path", "c").agg(F.percentile_approx("m", percent / 100.0, accuracy).alias("q"))
 
 
