@@ -45,13 +45,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be a shared file system that every executor
-    sees.  Only when the session has none (a local test run) a fresh
-    folder is made and registered.
+    sees, and a session without one is refused.  Only a local-mode session
+    without the setting (a test run) gets a fresh folder made and registered.
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
         current = spark.sparkContext.getCheckpointDir()
     if not current:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set: set it to a shared folder that every executor can reach"
+            )
         current = tempfile.mkdtemp(prefix="voxelmill-ckpt-")
         spark.sparkContext.setCheckpointDir(current)
         try:
