@@ -9,6 +9,9 @@ from __future__ import annotations
 
 import numpy as np
 
+# For each bit of a 64-bit word, the bits below it.
+_BELOW = (np.uint64(1) << np.arange(64, dtype=np.uint64)) - np.uint64(1)
+
 
 class WaveletTree:
     """Counts how often a symbol occurs before a place, one packed bit row per level."""
@@ -19,16 +22,15 @@ class WaveletTree:
             ones = (symbols >> bit & 1).astype(bool)
             packed = np.packbits(np.append(ones, np.zeros(-len(ones) % 64 + 64, dtype=bool)), bitorder="little").view("<u8")
             before = np.concatenate([[0], np.cumsum(np.bitwise_count(packed), dtype=np.int32)])
-            self.levels.append((bit, packed, before, int(len(ones) - ones.sum())))
+            self.levels.append((bit, packed, before, np.int32(len(ones) - ones.sum())))
             symbols = np.concatenate([symbols[~ones], symbols[ones]])
-        self.starts = self._descend(np.arange(n_symbols), np.zeros(n_symbols, dtype=np.int64))
+        self.starts = self._descend(np.arange(n_symbols, dtype=np.int32), np.zeros(n_symbols, dtype=np.int32))
 
     def _descend(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
         for bit, packed, before, zeros in self.levels:
             word = places >> 6
-            mask = (np.uint64(1) << (places & 63).astype(np.uint64)) - np.uint64(1)
-            ones = before[word] + np.bitwise_count(packed[word] & mask)
-            places = np.where(symbols >> bit & 1, zeros + ones, places - ones)
+            ones = before[word] + np.bitwise_count(packed[word] & _BELOW[places & 63])
+            places = np.where(symbols & (1 << bit), ones + zeros, places - ones)
         return places
 
     def count_before(self, symbols: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -51,23 +53,35 @@ class FMIndex:
             rank[self.suffixes] = np.cumsum(np.diff(ordered, prepend=ordered[:1]) != 0)
             length *= 2
         self.tree = WaveletTree(text[self.suffixes - 1], n_symbols)
-        self.smaller = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n_symbols))])[:-1]
+        self.smaller = np.concatenate([[0], np.cumsum(np.bincount(text, minlength=n_symbols))]).astype(np.int32)
 
     def extend_left(self, symbols: np.ndarray, low: np.ndarray, high: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Suffix intervals of patterns with one more symbol in front."""
-        both = self.smaller[np.tile(symbols, 2)] + self.tree.count_before(np.tile(symbols, 2), np.concatenate([low, high]))
-        return both[: len(symbols)], both[len(symbols):]
+        symbols = np.tile(symbols, 2)
+        both = self.smaller[symbols] + self.tree.count_before(symbols, np.concatenate([low, high]))
+        return both[: len(low)], both[len(low):]
+
+    def matching_statistics(
+        self, text: np.ndarray, longest: int, ends: np.ndarray | None = None, least: int = 1,
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each of ``ends`` (all places), the longest match ending there, up to ``longest``, and its suffix interval.
 
-    def matching_statistics(self, text: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For every place, the longest match (up to ``longest``) ending there, and its suffix interval."""
-        ends = np.arange(len(text))
-        length = np.zeros(len(text), dtype=np.int64)
-        low, high = np.zeros(len(text), dtype=np.int64), np.full(len(text), len(self.suffixes), dtype=np.int64)
-        alive = ends
+        Only matches found at ``least`` places of the indexed text or more
+        count: with 2, a text that is itself indexed is matched with the rest.
+        """
+        ends = np.arange(len(text)) if ends is None else ends
+        length = np.zeros(len(ends), dtype=np.int64)
+        text = text.astype(np.int32)
+        low, high = np.zeros(len(ends), dtype=np.int32), np.full(len(ends), len(self.suffixes), dtype=np.int32)
+        alive = np.arange(len(ends))
         for step in range(longest):
             alive = alive[ends[alive] >= step]
-            next_low, next_high = self.extend_left(text[alive - step], low[alive], high[alive])
-            matched = next_low < next_high
+            symbols = text[ends[alive] - step]
+            if step:
+                next_low, next_high = self.extend_left(symbols, low[alive], high[alive])
+            else:
+                next_low, next_high = self.smaller[symbols], self.smaller[symbols + 1]
+            matched = next_high - next_low >= least
             alive = alive[matched]
             low[alive], high[alive] = next_low[matched], next_high[matched]
             length[alive] += 1

@@ -26,6 +26,8 @@ GRAM = 5
 CROWD = 2_000
 # Words of text per shard, about.
 SHARD_WORDS = 400_000
+# Bytes of text hashed at a time.
+GROUP_BYTES = 1 << 18
 
 _BASE = 0x9E3779B97F4A7C15
 _SPACE = np.isin(np.arange(256), [32, 9, 10, 11, 12, 13])
@@ -38,7 +40,7 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(factors)
 
 
-_UP, _DOWN = _powers(_BASE, 1 << 16), _powers(pow(_BASE, -1, 1 << 64), 1 << 16)
+_UP, _DOWN = _powers(_BASE, 1 << 19), _powers(pow(_BASE, -1, 1 << 64), 1 << 19)
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -79,13 +81,50 @@ def _bytes(column: pa.Array) -> Iterator[bytes]:
     return (value.as_py() or b"" for value in column.cast(pa.large_binary()))
 
 
+def _windows(texts: pa.Array, window: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Word hashes of several texts at a time, their windows' keys, and the text and place of each word."""
+    group, first, size = [], 0, 0
+
+    def joined():
+        words = word_hashes(b" ".join(group))
+        counts = [_count_words(text) for text in group]
+        text = np.repeat(np.arange(first, first + len(group)), counts)
+        place = np.arange(len(words)) - np.repeat(np.cumsum([0, *counts[:-1]]), counts)
+        return words, window_keys(words, window), text, place
+
+    for row, text in enumerate(_bytes(texts)):
+        group.append(text)
+        size += len(text)
+        if size > GROUP_BYTES:
+            yield joined()
+            group, first, size = [], row + 1, 0
+    if group:
+        yield joined()
+
+
+def _count_words(text: bytes) -> int:
+    space = _SPACE[np.frombuffer(text, dtype=np.uint8)]
+    return int(np.count_nonzero(space[:-1] > space[1:])) + int(len(space) > 0 and not space[0])
+
+
+def _runs(keys: np.ndarray, text: np.ndarray, window: int, alone: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Starts and ends of the runs of windows with one key in one text; windows marked ``alone`` are runs of one."""
+    whole = text[: len(keys)] == text[window - 1:]
+    new = np.ones(len(keys), dtype=bool)
+    new[1:] = (keys[1:] != keys[:-1]) | (whole[1:] != whole[:-1]) | (text[1: len(keys)] != text[: len(keys) - 1])
+    starts = np.flatnonzero(new if alone is None else new | alone)
+    ends = np.append(starts[1:], len(keys))
+    return starts[whole[starts]], ends[whole[starts]]
+
+
 def _keys_of_documents(docs: DataFrame, window: int) -> DataFrame:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [np.unique(window_keys(word_hashes(text), window)) for text in _bytes(batch.column(1))]
-            ids = np.repeat(batch.column(0).to_numpy(), [len(keys) for keys in found])
-            keys = np.concatenate(found).view(np.int64) if found else np.empty(0, np.int64)
-            yield pa.record_batch([pa.array(keys), pa.array(ids)], ["key", "id"])
+            ids = batch.column(0).to_numpy()
+            for words, keys, text, _ in _windows(batch.column(1), window):
+                if len(keys):
+                    starts, _ = _runs(keys, text, window)
+                    yield pa.record_batch([pa.array(keys[starts].view(np.int64)), pa.array(ids[text[starts]])], ["key", "id"])
 
     return docs.select("id", "text").mapInArrow(find, "key long, id long")
 
@@ -96,16 +135,17 @@ def _stretches(candidates: DataFrame, window: int) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, marks, wanted, crowded = (batch.column(name) for name in ("id", "mark", "wanted", "crowded"))
-            for row, text in enumerate(_bytes(batch.column("text"))):
-                words = word_hashes(text)
-                keys = window_keys(words, window)
-                common = np.array(crowded[row].values.to_numpy()).view(np.uint64)
-                new = np.diff(keys, prepend=~keys[:1]) != 0
-                alone = np.isin(keys, common)
-                starts = np.flatnonzero(new | alone)
-                ends = np.append(starts[1:], len(keys))
-                kept = np.isin(keys[starts], np.array(wanted[row].values.to_numpy()).view(np.uint64)) | alone[starts]
+            ids, marks = batch.column("id").to_numpy(), batch.column("mark").to_numpy()
+            for words, keys, text, place in _windows(batch.column("text"), window):
+                if not len(keys):
+                    continue
+                # A key is wanted, or crowded, in all documents alike.
+                rows = slice(int(text[0]), int(text[-1]) + 1)
+                wanted, crowded = (
+                    batch.column(name)[rows].flatten().to_numpy().view(np.uint64) for name in ("wanted", "crowded"))
+                alone = np.isin(keys, crowded)
+                starts, ends = _runs(keys, text, window, alone)
+                kept = alone[starts] | np.isin(keys[starts], wanted)
                 starts, ends = starts[kept], ends[kept]
                 if not len(starts):
                     continue
@@ -118,12 +158,11 @@ def _stretches(candidates: DataFrame, window: int) -> DataFrame:
                 shard_key = np.where(alone[starts], stretch, keys[starts])
                 yield pa.record_batch([
                     pa.array(shard_key.view(np.int64)), pa.array(stretch.view(np.int64)),
-                    *(pa.array(np.full(len(starts), column[row].as_py(), dtype=np.int64)) for column in (ids, marks)),
-                    pa.array(starts.astype(np.int32)),
-                    pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(taken.view(np.int64)))], names)
+                    pa.array(ids[text[starts]]), pa.array(marks[text[starts]]), pa.array(place[starts].astype(np.int32)),
+                    pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(taken.astype(np.uint32).view(np.int32)))], names)
 
     return candidates.select("id", F.xxhash64("text").alias("mark"), "text", "wanted", "crowded").mapInArrow(
-        cut, "key long, stretch long, id long, mark long, start int, words array<long>")
+        cut, "key long, stretch long, id long, mark long, start int, words array<int>")
 
 
 def smallest_owners(stretches: list[np.ndarray], ids: np.ndarray, window: int) -> list[np.ndarray]:
@@ -137,14 +176,16 @@ def smallest_owners(stretches: list[np.ndarray], ids: np.ndarray, window: int) -
     names, symbols = np.unique(np.concatenate(stretches), return_inverse=True)
     text[inside] = symbols + 1
     index = FMIndex(text, len(names) + 1, depth=window)
-    length, low, high = index.matching_statistics(text, window)
     within = np.arange(len(text)) - np.repeat(ends - lengths - 1, lengths + 1)
-    last = np.flatnonzero((length == window) & inside & (within >= window - 1))
-    owners = np.append(np.repeat(ids, lengths + 1)[index.suffixes], np.iinfo(np.int64).max)
-    lows, which = np.unique(low[last], return_inverse=True)
-    highs = np.zeros(len(lows), dtype=np.int64)
-    highs[which] = high[last]
-    smallest = np.minimum.reduceat(owners, np.stack([lows, highs], axis=1).ravel())[::2][which]
+    last = np.flatnonzero(inside & (within >= window - 1))
+    length, low, high = index.matching_statistics(text, window, ends=last, least=2)
+    owner = np.repeat(ids, lengths + 1)
+    smallest, again = owner[last], np.flatnonzero(length == window)
+    # Equal windows have one interval, and different ones don't overlap.
+    lows, first, which = np.unique(low[again], return_index=True, return_inverse=True)
+    if len(again):
+        bounds = np.stack([lows, high[again][first]], axis=1).ravel()
+        smallest[again] = np.minimum.reduceat(np.append(owner[index.suffixes], owner[:1]), bounds)[::2][which]
     return np.split(smallest, np.cumsum(lengths - window + 1)[:-1])
 
 
