@@ -129,11 +129,22 @@ def _keys_of_documents(docs: DataFrame, window: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(find, "key long, id long")
 
 
-def _stretches(candidates: DataFrame, window: int) -> DataFrame:
-    """Stretches of words whose windows have one wanted key: ``key``, ``stretch`` (its hash), ``id``, ``mark``, ``start``, ``words``."""
+def _stretches(candidates: DataFrame, window: int, distinct: bool) -> DataFrame:
+    """Stretches of words whose windows have one wanted key: ``key``, ``stretch`` (its hash), ``id``, ``mark``, ``start``, ``words``.
+
+    With ``distinct``, a task leaves out a stretch that it had with a smaller id.
+    """
     names = ["key", "stretch", "id", "mark", "start", "words"]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        smallest: dict[int, int] = {}
+
+        def is_new(stretch: int, owner: int) -> bool:
+            new = owner < smallest.get(stretch, owner + 1)
+            if new:
+                smallest[stretch] = owner
+            return new
+
         for batch in batches:
             ids, marks = batch.column("id").to_numpy(), batch.column("mark").to_numpy()
             for words, keys, text, place in _windows(batch.column("text"), window):
@@ -156,10 +167,13 @@ def _stretches(candidates: DataFrame, window: int) -> DataFrame:
                 up = _UP if lengths.max() < len(_UP) else _powers(_BASE, int(lengths.max()))
                 stretch = _mix(np.add.reduceat(taken * up[inside], offsets[:-1]) + lengths.astype(np.uint64))
                 shard_key = np.where(alone[starts], stretch, keys[starts])
-                yield pa.record_batch([
+                found = pa.record_batch([
                     pa.array(shard_key.view(np.int64)), pa.array(stretch.view(np.int64)),
                     pa.array(ids[text[starts]]), pa.array(marks[text[starts]]), pa.array(place[starts].astype(np.int32)),
                     pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(taken.astype(np.uint32).view(np.int32)))], names)
+                if distinct:
+                    found = found.filter(pa.array(map(is_new, stretch.tolist(), ids[text[starts]].tolist()), pa.bool_()))
+                yield found
 
     return candidates.select("id", F.xxhash64("text").alias("mark"), "text", "wanted", "crowded").mapInArrow(
         cut, "key long, stretch long, id long, mark long, start int, words array<int>")
@@ -252,10 +266,13 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     n_keys = wanted.agg(F.sum(F.size("wanted") + window * F.size("crowded"))).first()[0] or 0
     shards = 1 + n_keys * 2 * window // SHARD_WORDS
 
-    stretches = _stretches(texts.join(wanted, "id"), window)
+    candidates = texts.join(wanted, "id")
+    stretches = _stretches(candidates, window, distinct=False)
+    # Dealt by shard once: what follows needs no other shuffle.
     distinct = (
-        stretches.groupBy("key", "stretch").agg(F.min("id").alias("id"), F.first("words").alias("words"))
-        .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
+        _stretches(candidates, window, distinct=True).select("key", "stretch", "id", "words")
+        .withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).repartition("shard")
+        .groupBy("shard", "key", "stretch").agg(F.min("id").alias("id"), F.first("words").alias("words"))
     )
     earlier = F.filter(
         F.transform("owners", lambda owner, i: F.when(owner < F.col("id"), F.col("start") + i)), lambda start: start.isNotNull())
