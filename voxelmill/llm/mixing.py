@@ -84,7 +84,8 @@ def mix_sources(
     queue = (
         placed.filter("size > 0").select("id", "size", "source_key", "place", "done", "source_size", "target", passes.alias("pass"))
         .withColumn("finish", (F.col("done") + F.col("pass") * F.col("source_size")) / F.col("target"))
-        .withColumn("tick", F.least(F.floor(F.col("finish") * TICKS * TICKS / 4), F.lit(TICKS * TICKS - 1)))
+        # Times have no upper end, so ticks get longer as time goes on.
+        .withColumn("tick", F.floor(F.col("finish") / (F.col("finish") + 1) * TICKS * TICKS))
         .withColumn("span", F.floor(F.col("tick") / TICKS))
     )
     ticks = queue.groupBy("span", "tick").agg(F.sum("size").alias("words"))
