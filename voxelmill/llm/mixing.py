@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelmill.llm.words import count_words
+from voxelmill.session import checkpoint_root
 
 # Words come from a source at most this often.
 MAX_REPEATS = 3
@@ -65,19 +66,21 @@ def mix_sources(
     that share an id (also a null one) stand next to each other in the shuffle
     and are counted alike.  An empty input gives no rows.
     """
+    checkpoint_root(docs.sparkSession)
     key = F.when(F.col(source_col).isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), F.col(source_col).cast("string")))
     sized = docs.select(
         F.col(id_col).alias("id"), key.alias("source_key"), count_words(F.col(text_col)).alias("size"),
         F.xxhash64(F.lit(seed), F.col(id_col)).alias("place"),
-    ).withColumn("stretch", F.pmod("place", F.lit(STRETCHES)))
+    ).withColumn("stretch", F.pmod("place", F.lit(STRETCHES))).checkpoint()
 
     stretches = sized.groupBy("source_key", "stretch").agg(F.sum("size").alias("words"))
     targets = source_targets(stretches.groupBy("source_key").agg(F.sum("words").alias("source_size")))
     starts = stretches.select(
         "source_key", "stretch", _before("words", "stretch", by=("source_key",)).alias("start")
     ).join(targets, "source_key")
+    # Narrow rows that several steps read: written once.
     placed = sized.join(starts, ["source_key", "stretch"]).withColumn(
-        "done", F.col("start") + F.col("size") + _before("size", "place", "id", "size", by=("source_key", "stretch")))
+        "done", F.col("start") + F.col("size") + _before("size", "place", "id", "size", by=("source_key", "stretch"))).checkpoint()
 
     # Each pass over a source appends its whole order once more.
     passes = F.explode(F.sequence(F.lit(0), F.lit(MAX_REPEATS - 1)))

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.llm.fm_index import FMIndex
+from voxelmill.session import checkpoint_root
 
 # Words per short sequence whose smallest hash sorts a window into a shard.
 GRAM = 5
@@ -252,6 +253,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     a null id counts as larger than all others.  Null texts have no words.
     Rows that share an id take nothing from each other.  An empty input gives no rows.
     """
+    checkpoint_root(docs.sparkSession)
     last = (1 << 63) - 1
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(last)).alias("id"), F.col(text_col).cast("string").alias("text"))
     keys = _keys_of_documents(texts, window)

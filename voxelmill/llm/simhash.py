@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxelmill.llm.components import connected_components
+from voxelmill.session import checkpoint_root
 
 SHINGLES_PER_BLOCK = 1 << 16
 
@@ -132,6 +133,7 @@ def near_duplicate_groups(
     null or hold no word have fingerprint 0 and are grouped like any other.
     Null ids take no part in the smallest id.  An empty input gives no rows.
     """
+    checkpoint_root(docs.sparkSession)
     hashed = with_simhash(docs, id_col, text_col, shingle_words).checkpoint()
     distinct = hashed.groupBy("fp").agg(F.min("id").alias("first_id"))
     components = connected_components(fingerprint_links(distinct, max_bits))
