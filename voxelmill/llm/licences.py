@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voxelmill.operators.joins import broadcast_checked
+
 # Usual wordings of licence notices, by SPDX identifier.
 TEMPLATES = [
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
@@ -72,7 +74,7 @@ def scan_licences(
     )
     shared = F.size(F.array_intersect("bigrams", "wanted"))
     return (
-        passages.join(fitting, "n")
+        passages.join(broadcast_checked(fitting), "n")
         .withColumn("dice", 2 * shared / (F.col("n") + F.col("m")))
         .filter(F.col("dice") >= min_dice)
         .groupBy("id", "passage").agg(F.min(F.struct((-F.col("dice")).alias("unlike"), "licence")).alias("best"))
