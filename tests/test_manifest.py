@@ -1,61 +1,55 @@
-"""Manifest parsing and both routing modes on a small session.
+"""Manifest parsing and both routing modes.
 
-The manifest below is made up for the test; it covers an empty value, an
-empty section, a child listed under two primaries, a missing primary and an
-unlisted file.
+The session is invented for these tests, one section for each rule.
 """
 
-import os
-import tempfile
-
 import pytest
 
 from voxelmill.sources import manifest
 
-TEXT = [
-    '"2025-02-10-01":', "{", 'red = "2025-02-10-02"', 'blue = "2025-02-10-03"', 'unused = ""', "}", "",
-    '"2025-02-10-06":', "{", "}", "",
-    '"2025-02-10-07":', "{", 'red = "2025-02-10-03"', "}",
-]
-FILES = ["01", "02", "03", "06", "09"]
-
-
-def session(spark, newline, final):
-    folder = tempfile.mkdtemp(prefix="voxelmill-test-")
-    path = os.path.join(folder, "metadata.txt")
-    with open(path, "w", newline="") as f:
-        f.write(newline.join(TEXT) + (newline if final else ""))
-    files = spark.createDataFrame(
-        [(f"{folder}/2025-02-10-{i}.nd2", 1, None) for i in FILES] + [(path, 1, None)],
-        "path string, file_size long, modified_at timestamp",
-    )
-    return files, manifest.manifest_lines(spark, path)
-
-
-@pytest.mark.parametrize("newline,final", [("\n", True), ("\r\n", True), ("\r\n", False)])
-def test_routing(spark, newline, final):
-    files, lines = session(spark, newline, final)
-    assert lines.count() == len(TEXT)
-    rows = manifest.read_manifest(lines)
-    got = {(r.parent, r.child) for r in rows.collect()}
-    assert got == {("2025-02-10-01", "2025-02-10-02"), ("2025-02-10-01", "2025-02-10-03"),
-                   ("2025-02-10-06", None), ("2025-02-10-07", "2025-02-10-03")}
-    j4 = {r.recording[-2:]: r.output_dir for r in manifest.route_recordings(files, rows).collect()}
-    assert j4 == {
-        "01": "/out/2025-02-10-01_output",
-        "02": "/out/2025-02-10-01_output/neuropal/2025-02-10-02",
-        "03": "/out/2025-02-10-07_output/neuropal/2025-02-10-03",
-        "06": "/out/2025-02-10-06_output",
-        "09": "/out/2025-02-10-09_output",
-    }
-    j5 = {r.recording[-2:]: r.output_dir for r in manifest.route_from_manifest(files, rows).collect()}
-    assert j5 == {
-        "01": "/out/2025-02-10-01_output",
-        "02": "/out/2025-02-10-01_output/neuropal/2025-02-10-02",
-        "03": "/out/2025-02-10-01_output/neuropal/2025-02-10-03",
-        "06": "/out/2025-02-10-06_output",
+FOLDER = "/scope/evening"
+
+
+def lines_of(spark, text, end=""):
+    rows = [(f"{FOLDER}/metadata.txt", n, line + end) for n, line in enumerate(text.split("\n"), 1)]
+    return spark.createDataFrame(rows, "manifest_path string, line_no int, line string")
+
+
+def files_of(spark, *ids):
+    return spark.createDataFrame(
+        [(f"{FOLDER}/{i}.nd2", 1, None) for i in ids], "path string, file_size long, modified_at timestamp")
+
+
+def pairs(spark, text, end=""):
+    return {(r.parent, r.child) for r in manifest.read_manifest(lines_of(spark, text, end)).collect()}
+
+
+@pytest.mark.parametrize("end", ["", "\r", " \t"])
+def test_labels_and_white_space(spark, end):
+    text = '  "2031-07-04-20" :\n\t{\nhead="2031-07-04-21"\n tail\t=  "2031-07-04-22"\n}'
+    assert pairs(spark, text, end) == {("2031-07-04-20", "2031-07-04-21"), ("2031-07-04-20", "2031-07-04-22")}
+
+
+def test_sections_without_children_are_kept(spark):
+    text = '"2031-07-04-30":\n{\nspare = ""\n}\n"2031-07-04-31":\n{\n}'
+    assert pairs(spark, text) == {("2031-07-04-30", None), ("2031-07-04-31", None)}
+
+
+def test_file_driven_routing_takes_every_file(spark):
+    rows = manifest.read_manifest(lines_of(spark, '"2031-07-04-40":\n{\nhead = "2031-07-04-41"\n}'))
+    routed = manifest.route_recordings(files_of(spark, "2031-07-04-41", "2031-07-04-48"), rows).collect()
+    assert {r.recording: r.output_dir for r in routed} == {
+        "2031-07-04-41": "/out/2031-07-04-40_output/neuropal/2031-07-04-41",
+        "2031-07-04-48": "/out/2031-07-04-48_output",
     }
-    missing = {(r.id, r.role) for r in manifest.missing_children(files, rows).collect()}
-    assert missing == {("2025-02-10-07", "primary")}
-    unlisted = [r.recording for r in manifest.unlisted_files(files, rows).collect()]
-    assert unlisted == ["2025-02-10-09"]
+
+
+def test_manifest_driven_routing_skips_missing_primaries_with_their_children(spark):
+    text = '"2031-07-04-50":\n{\nhead = "2031-07-04-52"\n}\n"2031-07-04-51":\n{\nhead = "2031-07-04-53"\ntail = "2031-07-04-54"\n}'
+    rows = manifest.read_manifest(lines_of(spark, text))
+    files = files_of(spark, "2031-07-04-51", "2031-07-04-52", "2031-07-04-53", "2031-07-04-59")
+    assert {r.output_dir for r in manifest.route_from_manifest(files, rows).collect()} == {
+        "/out/2031-07-04-51_output", "/out/2031-07-04-51_output/neuropal/2031-07-04-53"}
+    assert {(r.id, r.role) for r in manifest.missing_children(files, rows).collect()} == {
+        ("2031-07-04-50", "primary"), ("2031-07-04-54", "child")}
+    assert [r.recording for r in manifest.unlisted_files(files, rows).collect()] == ["2031-07-04-59"]

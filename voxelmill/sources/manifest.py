@@ -1,13 +1,7 @@
 """Session manifests: parse ``metadata.txt`` sections and route recordings.
 
-A manifest lists primary ("freely moving") recordings, each opening a
-section, and under each primary labelled children ("immobilized"
-recordings), e.g.::
-
-    "2025-02-10-01":
-    {
-    red = "2025-02-10-02"
-    }
+A manifest lists primary recordings.  A quoted id and a colon open the section
+of a primary; in it, each line ``label = "id"`` names a labelled child.
 
 Lines are parsed independently after removing all white space; a window
 over each manifest's lines carries the section header down.  Routing
