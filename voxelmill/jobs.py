@@ -328,6 +328,12 @@ def planned_volume_files(spark, tables_dir) -> DataFrame:
     return out.planned_volume_files(t.frame_pages, t.run_requests)
 
 
+def unwritten_volumes_report(spark, tables_dir) -> DataFrame:
+    """Volumes that requests ask for but that cannot be written, with the reason."""
+    t = _t(spark, tables_dir)
+    return out.unwritten_volumes(t.frame_pages, t.run_requests)
+
+
 def output_file_collisions(spark, tables_dir) -> DataFrame:
     """Output files more than one request would write."""
     t = _t(spark, tables_dir)
