@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from voxelmill.llm.tokens import WordCachedEncoder, tokenizer_folder
+from voxelmill.session import checkpoint_root
 
 # Lengths per block of the two-level suffix sums.
 BLOCK = 1024
@@ -48,7 +49,10 @@ def token_length_histogram(docs: DataFrame, text_col: str = "text", tokenizers:
     lengths and over the blocks' totals, so no task holds the whole histogram.
     """
     tokens = F.col("n_tokens") * F.col("n_docs")
-    counts = token_length_counts(docs, text_col, tokenizers).withColumn("block", F.floor(F.col("n_tokens") / BLOCK))
+    checkpoint_root(docs.sparkSession)
+    # Read twice below; without this, so would the texts be.
+    counts = (
+        token_length_counts(docs, text_col, tokenizers).withColumn("block", F.floor(F.col("n_tokens") / BLOCK)).checkpoint())
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     everything = Window.partitionBy()
     blocks = (
