@@ -4,7 +4,10 @@ import math
 
 import duckdb
 
-TABLES = ["frame_pages", "run_requests", "scope_files", "session_manifests", "stored_backgrounds", "volume_writes"]
+TABLES = [
+    "frame_pages", "run_requests", "scope_files", "session_manifests", "stored_backgrounds", "volume_writes",
+    "page_arrivals", "volume_emissions",
+]
 
 
 def norm(v):

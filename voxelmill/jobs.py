@@ -17,16 +17,19 @@ from pyspark.sql import functions as F
 
 from voxelmill.operators import background as bg
 from voxelmill.operators import frames as fr
+from voxelmill.operators import motion
 from voxelmill.operators import volumes as vol
 from voxelmill.plans import backgrounds as pbg
 from voxelmill.plans import outputs as out
 from voxelmill.plans import requests as req
+from voxelmill.plans import resolved
 from voxelmill.plans import session as ses
 from voxelmill.session import work_dir
 from voxelmill.sources import background_store as bstore
 from voxelmill.sources import export, files, manifest
 from voxelmill.sources.tables import Tables
 from voxelmill.streaming import frames as streams
+from voxelmill.streaming import latency
 
 
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
@@ -316,6 +319,24 @@ def preprocess_requests(spark, tables_dir) -> DataFrame:
     return req.preprocess_requests(t.frame_pages, t.run_requests)
 
 
+def preprocess_with_resolved_background(spark, tables_dir) -> DataFrame:
+    """Corrected volumes of every request, minus the background chosen for each channel."""
+    t = _t(spark, tables_dir)
+    return resolved.preprocess_with_resolved_background(t.frame_pages, t.run_requests, t.stored_backgrounds)
+
+
+def unfitting_backgrounds_report(spark, tables_dir) -> DataFrame:
+    """Requests and channels left uncorrected because their chosen background does not fit."""
+    t = _t(spark, tables_dir)
+    return resolved.unfitting_backgrounds(t.frame_pages, t.run_requests, t.stored_backgrounds)
+
+
+def slice_motion_report(spark, tables_dir) -> DataFrame:
+    """How much each depth slice changes between successive volumes, to choose the depth range."""
+    t = _t(spark, tables_dir)
+    return motion.slice_motion(t.frame_pages, _latest(t))
+
+
 def preprocess(spark, tables_dir) -> DataFrame:
     """Corrected voxels of every recording under its latest request."""
     t = _t(spark, tables_dir)
@@ -481,9 +502,13 @@ def preprocess_session(spark, tables_dir) -> DataFrame:
 # ------------------------------------------------------------- streaming
 
 
+def _stream(spark, tables_dir, table):
+    schema = _t(spark, tables_dir).read(table).schema
+    return streams.frame_stream(spark, tables_dir, glob=f"{table}.parquet", schema=schema)
+
+
 def _frame_stream(spark, tables_dir):
-    schema = _t(spark, tables_dir).frame_pages.schema
-    return streams.frame_stream(spark, tables_dir, glob="frame_pages.parquet", schema=schema)
+    return _stream(spark, tables_dir, "frame_pages")
 
 
 def stream_mean_frame(spark, tables_dir) -> DataFrame:
@@ -506,3 +531,10 @@ def stream_preprocess_arrivals(spark, tables_dir) -> DataFrame:
         _frame_stream(spark, tables_dir), t.run_requests, work_dir(spark, "stream-correct")
     )
     return vols.select("request_id", "recording", "t", "c", "n_x", "n_y", "n_z", "pixels")
+
+
+def stream_preprocess_arrivals_latency(spark, tables_dir) -> DataFrame:
+    """Time from each emitted volume's last page arrival to its emission, from both logs read as streams."""
+    return latency.emission_latency(
+        _stream(spark, tables_dir, "page_arrivals"), _stream(spark, tables_dir, "volume_emissions"),
+        _t(spark, tables_dir).run_requests, work_dir(spark, "stream-latency"))

@@ -141,10 +141,10 @@ def subtract_stored_background(frames: DataFrame, stored: DataFrame, binsize: in
     return corrected, unmatched
 
 
-def latest_stored_any(stored: DataFrame, keys) -> DataFrame:
-    """Latest stored row per key over all rows (greatest written_at, ties greatest params)."""
+def latest_stored_any(stored: DataFrame, keys, ties=("params",)) -> DataFrame:
+    """Latest stored row per key over all rows: greatest written_at, then greatest ``ties``."""
     cols = [c for c in stored.columns if c not in keys]
-    best = F.max_by(F.struct(*cols), F.struct("written_at", "params"))
+    best = F.max_by(F.struct(*cols), F.struct("written_at", *ties))
     return stored.groupBy(*keys).agg(best.alias("_b")).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in cols])
 
 
@@ -188,7 +188,7 @@ def resolve_background(frames: DataFrame, requests: DataFrame, stored: DataFrame
     chans = r.select("request_id", F.explode("channels_present").alias("c"), "channels")
     chans = chans.filter(F.col("channels").isNull() | F.array_contains("channels", F.col("c") + 1)).drop("channels")
     r = r.join(chans, "request_id")
-    folders = r.select(F.col("folder").alias("source")).filter(F.col("source").isNotNull()).distinct()
+    folders = r.select(F.col("folder").alias("source")).filter(is_blank_file(F.concat("folder", F.lit("/")))).distinct()
     calibrated = blank_channels(frames, folders=folders).select(
         F.col("source").alias("folder"), "c", F.lit(True).alias("has_blank")
     )

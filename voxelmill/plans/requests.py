@@ -28,6 +28,15 @@ REQUEST_FIELDS = [
     "y_end", "channels", "save_as",
 ]
 
+# Settings that page selection, cropping and binning read.
+PLANE_SETTINGS = [
+    "path", "recording", "n_z", "zs", "ze", "n_zk", "page_lo", "page_hi", "channels",
+    "binsize", "bitdepth", "x_start", "x_end", "y_start", "y_end",
+]
+
+# Most page ranges pushed into one scan.
+MAX_RANGES = 64
+
 
 def with_path(requests: DataFrame) -> DataFrame:
     """Add ``path``: the request's input path without surrounding white space."""
@@ -93,13 +102,12 @@ def channel_wanted(channels="channels", c="c") -> Column:
 def select_request_pages(frames: DataFrame, settings: DataFrame, columns: list[str], checked: bool = False) -> DataFrame:
     """Frames rows inside each request's time range, kept depth slices and channels.
 
-    Adds ``t`` (absolute) and ``z`` (renumbered from 0).  The page window is
-    a plain range predicate on ``page`` so that a single-file run pushes it
-    into the Parquet scan.  ``checked`` says that ``settings`` already went
-    through :func:`broadcast_checked`.
+    Adds ``t`` (absolute) and ``z`` (renumbered from 0).  The scan reads only
+    the requests' files and pages (see :func:`page_ranges`).  ``checked`` says
+    that ``settings`` already went through :func:`broadcast_checked`.
     """
     s = settings.select(*columns) if checked else broadcast_checked(settings.select(*columns))
-    f = frames.join(s, "path")
+    f = frames.filter(page_ranges(s)).join(s, "path")
     zraw = F.col("page") % F.col("n_z")
     return (
         f.filter((F.col("page") >= F.col("page_lo")) & (F.col("page") < F.col("page_hi")))
@@ -119,6 +127,18 @@ def request_levels(frames: DataFrame, requests: DataFrame, key: str = "request_i
     return uniform_levels(frames, recs, checked=checked).select(key, "path", "c", "q", "level")
 
 
+def crop_and_bin(planes: DataFrame, keep: list[str], **more) -> DataFrame:
+    """Planes with their request's crop and bin size applied; empty results drop out.
+
+    ``more`` goes to :func:`transform_planes`.
+    """
+    x0, x1 = slice_range("x_start", "x_end", "n_x")
+    y0, y1 = slice_range("y_start", "y_end", "n_y")
+    binned = transform_planes(
+        planes, keep, x0=x0, x1=F.greatest(x1, x0), y0=y0, y1=F.greatest(y1, y0), binsize="binsize", **more)
+    return binned.filter((F.col("n_x") > 0) & (F.col("n_y") > 0))
+
+
 def corrected_planes(
     frames: DataFrame,
     settings: DataFrame,
@@ -133,32 +153,21 @@ def corrected_planes(
     settings are computed once into the checkpoint folder; the page
     selection and the background levels both read that copy.
     """
-    cols = [
-        "path", key, "recording", "n_z", "zs", "ze", "n_zk", "page_lo", "page_hi", "channels",
-        "binsize", "bitdepth", "x_start", "x_end", "y_start", "y_end",
-    ]
     settings = broadcast_checked(settings)
-    planes = select_request_pages(frames.filter(is_valid_plane()), settings, cols, checked=True)
+    planes = select_request_pages(frames.filter(is_valid_plane()), settings, [key, *PLANE_SETTINGS], checked=True)
     levels = request_levels(frames, settings, key, checked=True)
     if ready_levels is not None:
         levels = levels.join(ready_levels.select("path", "c"), ["path", "c"], "left_semi")
     levels = broadcast_checked(levels.drop("path"))
     planes = planes.join(levels, [key, "c"])
-    x0, x1 = slice_range("x_start", "x_end", "n_x")
-    y0, y1 = slice_range("y_start", "y_end", "n_y")
-    binned = transform_planes(
+    binned = crop_and_bin(
         planes,
         [key, "recording", "t", "c", "z", "n_zk", "bitdepth"],
-        x0=x0,
-        x1=F.greatest(x1, x0),
-        y0=y0,
-        y1=F.greatest(y1, y0),
-        binsize="binsize",
         subtract=F.col("level") * F.col("binsize") * F.col("binsize"),
         clip_lo=0,
         clip_hi=F.expr("shiftleft(CAST(1 AS BIGINT), bitdepth)"),
     )
-    return binned.filter((F.col("n_x") > 0) & (F.col("n_y") > 0))
+    return binned
 
 
 def preprocess_requests(
@@ -178,40 +187,32 @@ def preprocess_requests(
     return volumes.select(key, "recording", "t", "c", "n_x", "n_y", "n_z", "pixels")
 
 
-def request_page_filter(requests: DataFrame, max_pushed: int = 512):
-    """A static page-range predicate for the frames scan, or None.
+def page_ranges(settings: DataFrame, max_ranges: int = MAX_RANGES) -> Column:
+    """A predicate for the frames scan that covers the pages of every request.
 
-    The request table is a small control table; when it has at most
-    ``max_pushed`` rows, their (path, first page, end page) ranges are
-    turned into one disjunction that Parquet evaluates against row-group
-    statistics, so pages outside every range are skipped at the source.
-    Larger request sets rely on the join alone.
+    ``settings`` holds ``path``, ``page_lo`` and ``page_hi``.  Parquet compares
+    the ranges with row-group statistics, so files and pages that nobody asked
+    for are skipped at the source.  Neighbouring files share a range when there
+    are more than ``max_ranges``, so the predicate stays short however many
+    requests there are; the join with the settings applies the exact bounds.
     """
-    r = runnable(with_path(requests)).select("path", "t_start", "t_end", "n_z")
-    rows = r.limit(max_pushed + 1).collect()
-    if len(rows) > max_pushed:
-        return None
-    pred = F.lit(False)
-    for row in rows:
-        cond = (F.col("path") == row.path) & (F.col("page") >= max(row.t_start, 0) * row.n_z)
-        if row.t_end is not None:
-            cond = cond & (F.col("page") < row.t_end * row.n_z)
-        pred = pred | cond
-    return pred
+    files = settings.filter("page_lo < page_hi").groupBy("path").agg(F.min("page_lo").alias("lo"), F.max("page_hi").alias("hi"))
+    ranges = files.repartitionByRange(max_ranges, "path").groupBy(F.spark_partition_id().alias("range")).agg(
+        F.min("path").alias("first"), F.max("path").alias("last"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    wanted = F.lit(False)
+    for r in ranges.collect():
+        wanted = wanted | (F.col("path").between(r["first"], r["last"]) & (F.col("page") >= r["lo"]) & (F.col("page") < r["hi"]))
+    return wanted
 
 
 def read_request_frames(frames: DataFrame, requests: DataFrame) -> DataFrame:
     """The frames of each request's time range (invalid planes kept, repeats once).
 
     Pages outside the ranges are filtered in the scan itself (see
-    :func:`request_page_filter`); the join then applies the exact bounds,
-    including the file's last whole volume.
+    :func:`page_ranges`); the join then applies the exact bounds.
     """
-    settings = request_settings(requests, frames)
-    pred = request_page_filter(requests)
-    scanned = frames if pred is None else frames.filter(pred)
-    planes = distinct_planes(scanned.select("path", "page", "c", "n_x", "n_y", "pixels"))
-    s = broadcast_checked(settings.select("path", "request_id", "n_z", "page_lo", "page_hi"))
+    s = broadcast_checked(request_settings(requests, frames).select("path", "request_id", "n_z", "page_lo", "page_hi"))
+    planes = distinct_planes(frames.filter(page_ranges(s)).select("path", "page", "c", "n_x", "n_y", "pixels"))
     j = planes.join(s, "path").filter((F.col("page") >= F.col("page_lo")) & (F.col("page") < F.col("page_hi")))
     return j.select(
         "request_id", "path", "page", "c",

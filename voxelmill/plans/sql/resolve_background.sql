@@ -12,7 +12,7 @@ sb AS (
 fr AS (SELECT path, arg_min(n_x, (page, c)) AS fx, arg_min(n_y, (page, c)) AS fy FROM frame_pages GROUP BY path),
 bf AS (SELECT path, regexp_extract(path, '^(.*)/[^/]*$', 1) AS source, fx, fy FROM fr),
 firsts AS (SELECT source, arg_min(fx, path) AS first_n_x, arg_min(fy, path) AS first_n_y FROM bf GROUP BY source),
-usable AS (SELECT bf.* FROM bf JOIN firsts USING (source) WHERE fx = first_n_x AND fy = first_n_y),
+usable AS (SELECT bf.* FROM bf JOIN firsts USING (source) WHERE fx = first_n_x AND fy = first_n_y AND source LIKE '%/blank'),
 cal AS (
   SELECT DISTINCT u.source, f.c FROM frame_pages f JOIN usable u USING (path)
   WHERE f.pixels IS NOT NULL AND len(f.pixels) = f.n_x * f.n_y AND f.page < 2000

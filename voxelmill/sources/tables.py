@@ -48,3 +48,13 @@ class Tables:
     def volume_writes(self) -> DataFrame:
         """Log of output files written by earlier runs."""
         return self.read("volume_writes")
+
+    @property
+    def page_arrivals(self) -> DataFrame:
+        """One row per logged arrival of a page at the correcting stream."""
+        return self.read("page_arrivals")
+
+    @property
+    def volume_emissions(self) -> DataFrame:
+        """One row per logged emission of a corrected volume."""
+        return self.read("volume_emissions")

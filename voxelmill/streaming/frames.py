@@ -83,6 +83,12 @@ def _latest_rows(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
     return batches.groupBy(*keys).agg(latest.alias("_r")).select(*keys, *[F.col(f"_r.{c}").alias(c) for c in cols])
 
 
+def run_to_latest_rows(state: DataFrame, work: str, keys: list[str]) -> DataFrame:
+    """Run an aggregating stream to the end of its input; the current row of every key."""
+    _run(state, _batch_writer(f"{work}/state"), f"{work}/checkpoint", "update")
+    return _latest_rows(state.sparkSession, f"{work}/state", keys)
+
+
 # ------------------------------------------------------------ running mean
 
 
@@ -125,10 +131,7 @@ def finish_mean_frame(state: DataFrame) -> DataFrame:
 
 def stream_mean_frame(stream: DataFrame, work: str) -> DataFrame:
     """Run the running-mean stream to the end of its input and return the final mean images."""
-    spark = stream.sparkSession
-    out = f"{work}/state"
-    _run(running_mean_state(stream), _batch_writer(out), f"{work}/checkpoint", "update")
-    return finish_mean_frame(_latest_rows(spark, out, ["path", "c", "n_x", "n_y", "pos"]))
+    return finish_mean_frame(run_to_latest_rows(running_mean_state(stream), work, ["path", "c", "n_x", "n_y", "pos"]))
 
 
 # ------------------------------------------------------ volume completeness
@@ -154,10 +157,7 @@ def finish_completeness(state: DataFrame) -> DataFrame:
 
 
 def stream_volume_completeness(stream: DataFrame, requests: DataFrame, work: str) -> DataFrame:
-    spark = stream.sparkSession
-    out = f"{work}/state"
-    _run(completeness_state(stream, requests), _batch_writer(out), f"{work}/checkpoint", "update")
-    return finish_completeness(_latest_rows(spark, out, ["path", "t", "c", "n_z"]))
+    return finish_completeness(run_to_latest_rows(completeness_state(stream, requests), work, ["path", "t", "c", "n_z"]))
 
 
 # ------------------------------------------------- arrival-driven correction
