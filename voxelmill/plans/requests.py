@@ -35,7 +35,7 @@ PLANE_SETTINGS = [
 ]
 
 # Most page ranges pushed into one scan.
-MAX_RANGES = 64
+MAX_RANGES = 32
 
 
 def with_path(requests: DataFrame) -> DataFrame:
