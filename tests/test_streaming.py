@@ -78,6 +78,32 @@ def test_arrivals_with_late_copies_and_restart(spark):
     assert rows_of(got) == rows_of(expected.select(*cols).collect())
 
 
+def test_ended_and_damaged_recordings_are_emitted_once(spark):
+    rows = [r for r in frame_rows() if r[5] is not None]
+    # One head plane of the long recording has lost its pixels.
+    rows = [(*r[:5], None, r[6]) if r[:3] == ("/d/s/2025-01-01-01.nd2", 33, 0) else r for r in rows]
+    drop = tempfile.mkdtemp(prefix="voxelmill-test-drop-")
+    work = tempfile.mkdtemp(prefix="voxelmill-test-work-")
+    short = [i for i, r in enumerate(rows) if r[0].endswith("-02.nd2")]
+    long = [i for i, r in enumerate(rows) if r[0].endswith("-01.nd2")]
+
+    def run(ended=None):
+        stream = streams.frame_stream(spark, drop, files_per_trigger=1)
+        out = streams.stream_preprocess_arrivals(stream, requests(spark), work, input_complete=False, ended=ended)
+        found = [(r.request_id, r.t, r.c) for r in out.select("request_id", "t", "c").collect()]
+        assert len(set(found)) == len(found)
+        return set(found)
+
+    write_chunks(drop, rows, [("c-000.parquet", short)])
+    assert run() == set()
+    closed = run(spark.createDataFrame([("/d/s/2025-01-01-02.nd2",)], "path string"))
+    assert closed == {(2, t, 1) for t in range(2, 9)}
+    # Pages that come after a closing pass emit nothing twice.
+    write_chunks(drop, rows, [("c-001.parquet", long)])
+    emitted = run()
+    assert emitted == closed | {(1, t, c) for t in range(42) for c in (0, 1)} - {(1, 3, 0)}
+
+
 def test_running_mean_matches_batch(spark):
     rows = frame_rows()
     drop = tempfile.mkdtemp(prefix="voxelmill-test-drop-")

@@ -33,7 +33,8 @@ FRAME_SCHEMA = T.StructType(
     ]
 )
 
-FINAL_BATCH = 10**12
+# Ended recordings are closed in batches of their own, numbered from here.
+FIRST_CLOSING_BATCH = 10**12
 
 
 def frame_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", files_per_trigger: int = 1,
@@ -192,22 +193,26 @@ def touched_volumes_filter(batch: DataFrame, requests: DataFrame, head_pages: in
     return pred
 
 
-def _ready_levels(planes: DataFrame, pages: int = 400) -> DataFrame:
-    """(path, c) whose first ``pages`` pages have all arrived as valid planes."""
-    head = planes.filter((F.col("page") < pages) & is_valid_plane())
+def _ready_levels(planes: DataFrame, pages: int = UNIFORM_PAGES) -> DataFrame:
+    """(path, c) whose first ``pages`` pages have all arrived; one with a bad plane will not get better."""
+    head = planes.filter(F.col("page") < pages)
     return head.groupBy("path", "c").agg(F.count_distinct("page").alias("k")).filter(F.col("k") == pages)
 
 
-def stream_preprocess_arrivals(stream: DataFrame, requests: DataFrame, work: str, input_complete: bool = True) -> DataFrame:
+def stream_preprocess_arrivals(
+    stream: DataFrame, requests: DataFrame, work: str, input_complete: bool = True, ended: DataFrame | None = None
+) -> DataFrame:
     """Correct volumes as their pages arrive; each volume is written once.
 
     A volume is emitted when all its kept pages have arrived, a page of the
     next volume exists (so it is not a partial last volume), and its
-    channel's background inputs (the first 400 pages) are complete.  When
-    the input is complete (``input_complete``), the remaining volumes are
-    emitted with the background from the pages that exist; otherwise they
-    wait for a later run on the same ``work`` folder, which resumes from the
-    checkpoint.  Each batch only revisits files it touched.
+    channel's background inputs (the first 400 pages) are complete.  A
+    recording that has ended does not wait for pages that never came: its
+    remaining volumes are emitted with the background from the pages that
+    exist.  ``ended`` (``path``) names such recordings; ``input_complete``
+    says that all have.  Others wait for a later run on the same ``work``
+    folder, which resumes from the checkpoint.  Each batch only revisits
+    files it touched.
     """
     spark = stream.sparkSession
     staging, emitted = f"{work}/planes", f"{work}/volumes"
@@ -216,7 +221,7 @@ def stream_preprocess_arrivals(stream: DataFrame, requests: DataFrame, work: str
     def emit(planes: DataFrame, batch_id: int, final: bool) -> None:
         ready = None if final else _ready_levels(planes)
         vols = preprocess_requests(planes, requests, ready_levels=ready)
-        before = _emitted_before(spark, emitted, batch_id)
+        before = _emitted_by_others(spark, emitted, batch_id)
         if before is not None:
             vols = vols.join(before.select("request_id", "t", "c"), ["request_id", "t", "c"], "left_anti")
         vols.write.mode("overwrite").parquet(f"{emitted}/batch_id={batch_id}")
@@ -236,12 +241,17 @@ def stream_preprocess_arrivals(stream: DataFrame, requests: DataFrame, work: str
 
     _run(unique, on_batch, f"{work}/checkpoint", "append")
     staged = _read_if_present(spark, staging)
-    if input_complete and staged is not None:
-        emit(staged.drop("batch_id"), FINAL_BATCH, final=True)
+    if staged is not None and (input_complete or ended is not None):
+        if not input_complete:
+            staged = staged.join(ended.select("path").distinct(), "path", "left_semi")
+        out = _read_if_present(spark, emitted)
+        last = None if out is None else out.agg(F.max("batch_id")).first()[0]
+        emit(staged.drop("batch_id"), max(FIRST_CLOSING_BATCH, (last or 0) + 1), final=True)
     out = _read_if_present(spark, emitted)
     return None if out is None else out.drop("batch_id")
 
 
-def _emitted_before(spark: SparkSession, emitted: str, batch_id: int):
+def _emitted_by_others(spark: SparkSession, emitted: str, batch_id: int) -> DataFrame | None:
+    """Volumes emitted by other batches; a replayed batch replaces its own."""
     out = _read_if_present(spark, emitted)
-    return None if out is None else out.filter(F.col("batch_id") < batch_id)
+    return None if out is None else out.filter(F.col("batch_id") != batch_id)
