@@ -48,23 +48,29 @@ def test_atomic_write_leaves_one_file():
     assert open(target, "rb").read() == b"second"
 
 
+VOLUME = "request_id long, output_path string, priority int, n_x int, n_y int, n_z int, pixels array<int>"
+
+
 def test_export_round_trip_through_spark(spark):
+    shared, deep = "/o/x_output/NRRD/x_t0001_ch1.nrrd", "/o/x_output/NRRD/x_t0001_ch2.nrrd"
     rows = [
-        (1, "/o/2025-01-01-01_output/NRRD/2025-01-01-01_t0001_ch1.nrrd", 2, 3, 2, list(range(12))),
-        (1, "/o/2025-01-01-01_output/NRRD/2025-01-01-01_t0001_ch2.nrrd", 1, 1, 1, [40000]),
+        (1, shared, 1, 2, 3, 2, list(range(12))),
+        (2, shared, 2, 1, 2, 1, [7, 8]),
+        (3, shared, 3, 1, 1, 1, [40000]),
+        (1, deep, 1, 1, 1, 1, [32768]),
+        (1, "/o/x_output/TIFF/x_t0001_ch1.tif", 1, 2, 3, 2, list(range(12))),
     ]
-    vols = spark.createDataFrame(rows, "request_id long, output_path string, n_x int, n_y int, n_z int, pixels array<int>")
     root = tempfile.mkdtemp(prefix="voxelmill-test-")
-    report = export.write_nrrd(vols, root + "/files", root + "/report")
-    assert [(r.output_path, r.sizes, r.data_bytes) for r in report.collect()] == [(rows[0][1], [3, 2, 2], 24)]
-    assert export.rejected_files(spark, root + "/report").count() == 1
-    back = export.read_nrrd(spark, root + "/files").collect()
-    assert [(r.output_path, r.sizes, r.pixels) for r in back] == [(rows[0][1], [3, 2, 2], list(range(12)))]
-    report2 = export.write_tiff(vols.limit(1), root + "/tif", root + "/report_tif").collect()[0]
-    assert (report2.n_pages, report2.n_rows, report2.n_cols) == (2, 2, 3)
-    content = open(root + "/tif" + rows[0][1], "rb").read()
-    pages = volume_files.parse_tiff(content)
+    saved = export.write_volumes(spark.createDataFrame(rows, VOLUME), root + "/files", root + "/table")
+    report = {(r.request_id, r.output_path): (r.sizes, r.data_bytes, r.error) for r in export.nrrd_report(saved).collect()}
+    assert len(report) == len(rows)
+    assert report[1, shared] == ([3, 2, 2], 24, None)
+    assert report[3, shared] == ([1, 1, 1], None, "overflow") == report[1, deep]
+    # The latest request whose volume fits has the file.
+    assert [tuple(r) for r in export.read_nrrd(spark, root + "/files").collect()] == [(shared, [2, 1, 1], [7, 8])]
+    pages = volume_files.parse_tiff(open(root + "/files" + rows[4][1], "rb").read())
     assert pages[1].tolist() == [[6, 7, 8], [9, 10, 11]]
+    assert {(r.n_pages, r.n_rows, r.n_cols) for r in export.tiff_report(saved).filter("request_id = 1").collect()} == {(2, 2, 3)}
 
 
 def test_background_store_round_trip(spark, sf0001):

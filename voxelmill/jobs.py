@@ -22,7 +22,7 @@ from voxelmill.operators import volumes as vol
 from voxelmill.plans import backgrounds as pbg
 from voxelmill.plans import outputs as out
 from voxelmill.plans import requests as req
-from voxelmill.plans import resolved
+from voxelmill.plans import resolved, runs
 from voxelmill.plans import session as ses
 from voxelmill.session import work_dir
 from voxelmill.sources import background_store as bstore
@@ -32,6 +32,9 @@ from voxelmill.streaming import frames as streams
 from voxelmill.streaming import latency
 
 
+VOLUME_COLUMNS = ["request_id", "recording", "t", "c", "n_x", "n_y", "n_z", "pixels"]
+
+
 def _t(spark: SparkSession, tables_dir: str) -> Tables:
     return Tables(spark, tables_dir)
 
@@ -314,9 +317,10 @@ def read_frames(spark, tables_dir) -> DataFrame:
 
 
 def preprocess_requests(spark, tables_dir) -> DataFrame:
-    """Corrected volumes of every request."""
+    """Corrected volumes of every request, each also written as a file in the request's format."""
     t = _t(spark, tables_dir)
-    return req.preprocess_requests(t.frame_pages, t.run_requests)
+    root = work_dir(spark, "volumes")
+    return runs.write_requests(t.frame_pages, t.run_requests, root + "/files", root + "/table").select(*VOLUME_COLUMNS)
 
 
 def preprocess_with_resolved_background(spark, tables_dir) -> DataFrame:
@@ -362,9 +366,11 @@ def output_file_collisions(spark, tables_dir) -> DataFrame:
 
 
 def resume_preprocessing(spark, tables_dir) -> DataFrame:
-    """Volumes still to write after a stopped run."""
+    """Volumes that a stopped run left unwritten; they are written, and the attempts logged."""
     t = _t(spark, tables_dir)
-    return out.resume_plan(t.frame_pages, t.run_requests, t.volume_writes)
+    root = work_dir(spark, "resumed")
+    t.volume_writes.write.parquet(root + "/log")
+    return runs.resume(t.frame_pages, t.run_requests, t.volume_writes, root + "/files", root + "/table", root + "/log")
 
 
 def write_log_status(spark, tables_dir) -> DataFrame:
@@ -396,37 +402,40 @@ def volume_intensity_summary(spark, tables_dir) -> DataFrame:
 
 
 def export_max_projections(spark, tables_dir) -> DataFrame:
-    """Maximum-intensity projection of every corrected volume."""
+    """Maximum-intensity projection of every corrected volume, each also written as an image."""
     t = _t(spark, tables_dir)
     volumes = req.preprocess_requests(t.frame_pages, t.run_requests)
-    return vol.project_volumes(volumes, ["request_id", "t", "c"])
+    root = work_dir(spark, "projections")
+    saved = runs.write_projections(volumes, t.run_requests, root + "/files", root + "/table")
+    return saved.select("request_id", "t", "c", "n_x", "n_y", "pixels")
 
 
-def write_volumes_nrrd(spark, tables_dir) -> DataFrame:
-    """Export every corrected volume as NRRD; returns the written-file report."""
+def _write_all_nrrd(spark, tables_dir) -> tuple[DataFrame, str]:
     t = _t(spark, tables_dir)
-    volumes = export.with_output_paths(req.preprocess_requests(t.frame_pages, t.run_requests), t.run_requests)
+    volumes = export.with_output_paths(req.preprocess_requests(t.frame_pages, t.run_requests), t.run_requests, "NRRD")
     root = work_dir(spark, "export")
-    return export.write_nrrd(volumes, root + "/files", root + "/report")
+    return export.write_volumes(volumes, root + "/files", root + "/table"), root + "/files"
+
+
+def write_volumes_nrrd(spark, tables_dir) -> DataFrame:
+    """Export every corrected volume as NRRD; one report row per volume, written or not."""
+    saved, _ = _write_all_nrrd(spark, tables_dir)
+    return export.nrrd_report(saved)
 
 
 def write_volumes_tiff(spark, tables_dir) -> DataFrame:
     """Export the volumes of TIFF requests as multi-page TIFF; returns the report."""
     t = _t(spark, tables_dir)
-    tif = t.run_requests.filter(F.lower(F.trim(F.col("save_as"))).isin("tif", "tiff"))
-    volumes = req.preprocess_requests(t.frame_pages, tif)
-    volumes = export.with_output_paths(volumes, tif, kind="TIFF", ext="tif")
+    requests = t.run_requests.filter(export.wants_tiff())
+    volumes = export.with_output_paths(req.preprocess_requests(t.frame_pages, requests), requests, "TIFF", "tif")
     root = work_dir(spark, "export")
-    return export.write_tiff(volumes, root + "/files", root + "/report")
+    return export.tiff_report(export.write_volumes(volumes, root + "/files", root + "/table"))
 
 
 def read_exported_volumes(spark, tables_dir) -> DataFrame:
     """Write the corrected volumes as NRRD, then load the written files back."""
-    t = _t(spark, tables_dir)
-    volumes = export.with_output_paths(req.preprocess_requests(t.frame_pages, t.run_requests), t.run_requests)
-    root = work_dir(spark, "export")
-    export.write_nrrd(volumes, root + "/files", root + "/report")
-    return export.read_nrrd(spark, root + "/files")
+    _, folder = _write_all_nrrd(spark, tables_dir)
+    return export.read_nrrd(spark, folder)
 
 
 # ---------------------------------------------------- files and sessions
@@ -494,9 +503,11 @@ def unlisted_files_report(spark, tables_dir) -> DataFrame:
 
 
 def preprocess_session(spark, tables_dir) -> DataFrame:
-    """A whole session: route by manifests, then correct each routed recording."""
+    """A whole session: route by manifests, correct each routed recording and write its volume files."""
     t = _t(spark, tables_dir)
-    return ses.preprocess_session(t.scope_files, t.session_manifests, t.frame_pages, t.run_requests)
+    volumes = ses.preprocess_session(t.scope_files, t.session_manifests, t.frame_pages, t.run_requests)
+    root = work_dir(spark, "session")
+    return runs.write_session(volumes, root + "/files", root + "/table").select(*volumes.columns)
 
 
 # ------------------------------------------------------------- streaming

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voxelmill.functions.naming import export_folder, recording_prefix, volume_file_name
 from voxelmill.functions.paths import recording_id, strip_space
 from voxelmill.functions.slices import slice_range
 from voxelmill.operators.background import uniform_levels
@@ -241,12 +240,3 @@ def preprocess(frames: DataFrame, requests: DataFrame) -> DataFrame:
     volumes = preprocess_requests(frames, latest)
     vox = explode_volume_voxels(volumes, ["recording", "t", "c"])
     return vox.select("recording", "t", "z", "c", "x", "y", "v")
-
-
-def planned_files(volumes: DataFrame, requests: DataFrame, ext: str = "nrrd", kind: str = "NRRD") -> DataFrame:
-    """Output folder and file name of each volume: ``{output_dir}/NRRD/{prefix}_tNNNN_chC.nrrd``."""
-    r = requests.select("request_id", "output_dir")
-    v = volumes.join(r, "request_id")
-    return v.withColumn("folder", export_folder("output_dir", kind)).withColumn(
-        "file_name", volume_file_name(recording_prefix("output_dir"), "t", "c", ext)
-    )
