@@ -12,10 +12,11 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voxelmill.llm.fm_index import FMIndex
@@ -27,6 +28,8 @@ GRAM = 5
 CROWD = 2_000
 # Words of text per shard, about.
 SHARD_WORDS = 400_000
+# Bitmaps that stand for the shared sequences, of 32768 bits each: 16 MiB in all, however big the corpus.
+BITMAPS = 4096
 # Bytes of text hashed at a time.
 GROUP_BYTES = 1 << 18
 
@@ -130,6 +133,30 @@ def _keys_of_documents(docs: DataFrame, window: int) -> DataFrame:
     return docs.select("id", "text").mapInArrow(find, "key long, id long")
 
 
+@contextmanager
+def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Queries built and run inside leave no shuffle files behind: their results are checkpointed."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name, "false")
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _likely_in(keys: DataFrame, shared: DataFrame) -> DataFrame:
+    """The rows of ``keys`` whose key is in ``shared``, and few others, found without a shuffle of ``keys``."""
+    place = F.pmod("key", F.lit(BITMAPS << 15))
+    number, bit = F.shiftright(place, 15).alias("number"), F.col("place") % 8
+    bitmaps = shared.groupBy(number).agg(F.bitmap_construct_agg(place % (1 << 15)).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", F.shiftright(F.col("place") % (1 << 15), 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (
+        keys.select("*", number, place.alias("place")).join(F.broadcast(bitmaps), "number")
+        .filter(F.floor(byte / F.pow(F.lit(2), bit)) % 2 == 1).select(*keys.columns)
+    )
+
+
 def _stretches(candidates: DataFrame, window: int, distinct: bool) -> DataFrame:
     """Stretches of words whose windows have one wanted key: ``key``, ``stretch`` (its hash), ``id``, ``mark``, ``start``, ``words``.
 
@@ -256,15 +283,16 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     checkpoint_root(docs.sparkSession)
     last = (1 << 63) - 1
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(last)).alias("id"), F.col(text_col).cast("string").alias("text"))
-    keys = _keys_of_documents(texts, window)
-    shared = (
-        keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
-        .filter("low < high").select("key", (F.col("n") > CROWD).alias("crowd"))
-    )
-    wanted = keys.join(shared, "key").groupBy("id").agg(
-        F.collect_set(F.when(~F.col("crowd"), F.col("key"))).alias("wanted"),
-        F.collect_set(F.when(F.col("crowd"), F.col("key"))).alias("crowded"),
-    ).checkpoint()
+    with _freed_shuffles(docs.sparkSession):
+        keys = _keys_of_documents(texts, window)
+        shared = (
+            keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
+            .filter("low < high").select("key", (F.col("n") > CROWD).alias("crowd")).checkpoint()
+        )
+        wanted = _likely_in(keys, shared).join(shared, "key").groupBy("id").agg(
+            F.collect_set(F.when(~F.col("crowd"), F.col("key"))).alias("wanted"),
+            F.collect_set(F.when(F.col("crowd"), F.col("key"))).alias("crowded"),
+        ).checkpoint()
     n_keys = wanted.agg(F.sum(F.size("wanted") + window * F.size("crowded"))).first()[0] or 0
     shards = 1 + n_keys * 2 * window // SHARD_WORDS
 
