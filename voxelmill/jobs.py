@@ -26,7 +26,7 @@ from voxelmill.plans import resolved, runs
 from voxelmill.plans import session as ses
 from voxelmill.session import work_dir
 from voxelmill.sources import background_store as bstore
-from voxelmill.sources import export, files, manifest
+from voxelmill.sources import export, files, frame_store, manifest
 from voxelmill.sources.tables import Tables
 from voxelmill.streaming import frames as streams
 from voxelmill.streaming import latency
@@ -43,8 +43,9 @@ def _t(spark: SparkSession, tables_dir: str) -> Tables:
 
 
 def ingest_frame_pages(spark, tables_dir) -> DataFrame:
-    """Clean frames table: distinct valid planes with their recording id."""
-    return fr.ingest(_t(spark, tables_dir).frame_pages)
+    """Clean frames table, written by recording beside the quarantine of unusable rows."""
+    root = work_dir(spark, "frames")
+    return frame_store.write_frames(_t(spark, tables_dir).frame_pages, root + "/clean", root + "/quarantine")
 
 
 def quarantine_bad_frames(spark, tables_dir) -> DataFrame:
@@ -195,7 +196,8 @@ def check_blank_shapes(spark, tables_dir) -> DataFrame:
 
 
 def calibrate_blank_sets(spark, tables_dir) -> DataFrame:
-    """Fixed-pattern background of every blank folder."""
+    """Fixed-pattern background of every blank folder; a folder without a usable file is an error."""
+    bg.require_usable_blanks(_t(spark, tables_dir).frame_pages)
     return bg.calibrate_blank_sets(_t(spark, tables_dir).frame_pages)
 
 
@@ -239,6 +241,13 @@ def subtract_background(spark, tables_dir) -> DataFrame:
     return corrected
 
 
+def planes_without_background_report(spark, tables_dir) -> DataFrame:
+    """Planes that have no stored background of their binned extent, with the reason."""
+    t = _t(spark, tables_dir)
+    _, unmatched = pbg.subtract_stored_background(t.frame_pages, t.stored_backgrounds, 3)
+    return unmatched
+
+
 def load_stored_backgrounds(spark, tables_dir) -> DataFrame:
     """Current stored background per source, channel and bin size."""
     return pbg.load_stored_backgrounds(_t(spark, tables_dir).stored_backgrounds)
