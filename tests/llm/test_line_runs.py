@@ -47,5 +47,33 @@ def test_runs_of_mixed_origin_are_covered(make_docs):
     assert {r.doc_id: r.text for r in remove_repeated_runs(docs).collect()}[3] == "own"
 
 
+def test_short_runs_beside_longer_lines_go(make_docs):
+    """Two lines of 30 words repeat between longer lines of each document's own."""
+    run = lines(2, 30, words=30)
+    own = [lines(6, 31 + i, words=45) for i in range(2)]
+    docs = make_docs([(i, "\n".join(own[i][:3] + run + own[i][3:])) for i in range(2)])
+    assert {r.doc_id: r.text for r in remove_repeated_runs(docs).collect()}[1] == "\n".join(own[1])
+
+
+def test_equals_a_full_comparison(make_docs):
+    """Every run of 50 words or more that came earlier goes, and nothing else."""
+    pick = random.Random(40)
+    pool = [""] + [line for n in (1, 4, 12, 30, 48, 55) for line in lines(2, 40 + n, words=n)]
+    texts = [pick.choices(pool, k=pick.randint(1, 14)) for _ in range(60)]
+    earlier, expected = set(), {}
+    for i, text in enumerate(texts):
+        drop = set()
+        for start in range(len(text)):
+            for end in range(start + 1, len(text) + 1):
+                run = tuple(text[start:end])
+                if len(" ".join(run).split()) >= 50:
+                    if run in earlier:
+                        drop.update(range(start, end))
+                    earlier.add(run)
+        expected[i] = "\n".join(line for at, line in enumerate(text) if at not in drop)
+    docs = make_docs([(i, "\n".join(text)) for i, text in enumerate(texts)])
+    assert {r.doc_id: r.text for r in remove_repeated_runs(docs).collect()} == expected
+
+
 def test_empty_table(make_docs):
     assert remove_repeated_runs(make_docs([(1, "x")]).filter(F.lit(False))).count() == 0

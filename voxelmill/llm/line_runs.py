@@ -1,9 +1,10 @@
 """Removing runs of lines that an earlier document already has.
 
-Lines are hashed, and the best line of every window of a few lines is a
-fingerprint, so that any repeated run as long as a window has one.  Equal
-fingerprints are joined with their earliest place, matches are extended both
-ways from there, and the later copy of a long enough run is removed.
+From every line, the text is read on until it has ``min_words`` words, forwards
+and backwards.  These shortest stretches depend on their own lines alone, and
+every run of ``min_words`` words or more is covered by those inside it.  So a
+run came earlier exactly if its stretches did, and comparing the hash of each
+stretch with its earliest place finds them all, whichever documents have them.
 """
 
 from __future__ import annotations
@@ -17,116 +18,99 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# An odd number, so that its powers can be divided by modulo 2 ** 64.
+BASE = 0x9E3779B97F4A7C15
 
-def winnow(hashes: np.ndarray, words: np.ndarray, window: int, min_words: int) -> np.ndarray:
-    """Lines chosen as fingerprints: the best of every window, and all of ``min_words`` words or more.
 
-    The best line has the most words, since short lines also meet by chance;
-    the hash, then the place, settles ties.
-    """
-    rank = ((255 - np.minimum(words, 255)).astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8))
-    views = np.lib.stride_tricks.sliding_window_view(rank, min(window, len(rank)))
-    best = views.argmin(axis=1) + np.arange(len(views))
-    return np.union1d(best, np.flatnonzero(words >= min_words))
+def shortest_stretches(words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First and last lines of the stretches that reach ``min_words`` words and would not without an end line."""
+    total = np.concatenate([[0], np.cumsum(words)])
+    lines = np.arange(len(words))
+    last = np.searchsorted(total, total[:-1] + min_words) - 1
+    first = np.searchsorted(total, total[1:] - min_words, side="right") - 1
+    forwards, backwards = last < len(words), first >= 0
+    pairs = np.concatenate([
+        np.stack([lines[forwards], last[forwards]], axis=1), np.stack([first[backwards], lines[backwards]], axis=1)])
+    return tuple(np.unique(pairs, axis=0).T)
 
 
-def _chains(hashes: np.ndarray, at: int, step: int, reach: int) -> list[int]:
-    """Hashes of the next 1, 2, ... ``reach`` lines from a line in one direction."""
-    from xxhash import xxh64_intdigest
+def stretch_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Hashes of stretches of lines: polynomials of the lines' hashes modulo 2 ** 64, from running sums."""
+    def powers(base: int) -> np.ndarray:
+        factors = np.full(len(hashes), base, dtype=np.uint64)
+        factors[0] = 1
+        return np.cumprod(factors, dtype=np.uint64)
 
-    chain, out = 0, []
-    place = at + step
-    while 0 <= place < len(hashes) and len(out) < reach:
-        chain = xxh64_intdigest(hashes[place].tobytes(), chain)
-        out.append(chain - (chain >> 63 << 64))
-        place += step
-    return out
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * powers(BASE), dtype=np.uint64)])
+    return (total[last + 1] - total[first]) * powers(pow(BASE, -1, 1 << 64))[first]
 
 
-def line_fingerprints(docs: DataFrame, window: int, min_words: int) -> DataFrame:
-    """Fingerprints of documents (id, mark, text): ``hash``, ``id``, ``mark``, ``line``, ``above``, ``below``."""
+def line_stretches(docs: DataFrame, min_words: int) -> DataFrame:
+    """Shortest stretches of documents (id, mark, text): ``hash``, ``id``, ``mark``, ``line``, ``last``."""
     schema = T.StructType([
         T.StructField("hash", T.LongType()), T.StructField("id", docs.schema["id"].dataType),
-        T.StructField("mark", T.LongType()), T.StructField("line", T.IntegerType()),
-        T.StructField("above", T.ArrayType(T.LongType())), T.StructField("below", T.ArrayType(T.LongType()))])
+        T.StructField("mark", T.LongType()), T.StructField("line", T.IntegerType()), T.StructField("last", T.IntegerType())])
 
     def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh64_intdigest
 
         for batch in batches:
-            rows, found, places, above, below = [], [], [], [], []
+            none = np.zeros(0, np.int64)
+            rows, found, firsts, lasts = [none], [none.view(np.uint64)], [none], [none]
             for row, text in enumerate(batch.column(2).to_pylist()):
                 lines = text.split("\n")
+                first, last = shortest_stretches(np.array([len(line.split()) for line in lines]), min_words)
+                if not len(first):
+                    continue
                 hashes = np.array([xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines], dtype=np.uint64)
-                words = np.array([len(line.split()) for line in lines])
-                for line in winnow(hashes, words, window, min_words).tolist():
-                    rows.append(row)
-                    found.append(hashes[line])
-                    places.append(line)
-                    above.append(_chains(hashes, line, -1, window))
-                    below.append(_chains(hashes, line, 1, window))
-            owner = pa.array(rows, pa.int64())
-            longs = pa.list_(pa.int64())
+                rows.append(np.full(len(first), row))
+                found.append(stretch_hashes(hashes, first, last))
+                firsts.append(first)
+                lasts.append(last)
+            owner = pa.array(np.concatenate(rows))
             yield pa.record_batch(
-                [pa.array(np.array(found, dtype=np.uint64).view(np.int64)), batch.column(0).take(owner),
-                 batch.column(1).take(owner), pa.array(places, pa.int32()), pa.array(above, longs), pa.array(below, longs)],
+                [pa.array(np.concatenate(found).view(np.int64)), batch.column(0).take(owner), batch.column(1).take(owner),
+                 pa.array(np.concatenate(firsts).astype(np.int32)), pa.array(np.concatenate(lasts).astype(np.int32))],
                 schema.names)
 
     return docs.select("id", "mark", "text").mapInArrow(select, schema)
 
 
-def _without_runs(min_words: int):
-    @F.pandas_udf(T.StringType())
-    def shorten(texts: pd.Series, repeated: pd.Series) -> pd.Series:
-        def shortened(text: str | None, covered) -> str | None:
-            if text is None or covered is None:
-                return text
-            lines = text.split("\n")
-            drop = np.zeros(len(lines) + 1, dtype=bool)
-            drop[covered] = True
-            edges = np.flatnonzero(np.diff(drop, prepend=False))
-            for start, end in zip(edges[::2], edges[1::2]):
-                if sum(len(line.split()) for line in lines[start:end]) < min_words:
-                    drop[start:end] = False
-            return "\n".join(line for line, gone in zip(lines, drop) if not gone)
-
-        return pd.Series(map(shortened, texts, repeated), dtype=object)
+@F.pandas_udf(T.StringType())
+def _without_lines(texts: pd.Series, firsts: pd.Series, lasts: pd.Series) -> pd.Series:
+    def shortened(text: str | None, first, last) -> str | None:
+        if text is None or first is None:
+            return text
+        lines = text.split("\n")
+        size = len(lines) + 1
+        covered = np.cumsum(np.bincount(first, minlength=size) - np.bincount(np.add(last, 1), minlength=size))
+        return "\n".join(line for line, times in zip(lines, covered) if not times)
 
-    return shorten
+    return pd.Series(map(shortened, texts, firsts, lasts), dtype=object)
 
 
 def remove_repeated_runs(
-    docs: DataFrame, window: int = 4, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text",
+    docs: DataFrame, min_words: int = 50, id_col: str = "doc_id", text_col: str = "text",
 ) -> DataFrame:
     """The documents, each without the runs of lines of ``min_words`` words or more that came earlier.
 
     Earlier means in a document with a smaller id, or further up in the same
-    one.  All columns are kept.  Runs of at least ``window`` lines, and single
-    lines of at least ``min_words`` words, are sure to have a fingerprint.
-    Null texts stay null; rows without an id are kept as they are and compared
-    with nothing; rows repeated as a whole count as one document, so both stay.
+    one.  All columns are kept.  Null texts stay null; rows without an id are
+    kept as they are and compared with nothing; rows repeated as a whole count
+    as one document, so both stay.
     """
     packed = docs.select(
         F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
     ).withColumn("mark", F.xxhash64("text"))
-    fingerprints = line_fingerprints(
-        packed.select("id", "mark", "text").filter("id is not null and text is not null"), window, min_words)
-    earliest = (
-        fingerprints.groupBy("hash").agg(F.min(F.struct("id", "mark", "line", "above", "below")).alias("first"), F.count("*").alias("n"))
-        .filter("n > 1").drop("n")
-    )
-    at = F.struct("id", "mark", "line")
-    first_at = F.struct("first.id", "first.mark", "first.line")
-    covered = F.sequence(
-        F.col("line") - F.size(F.array_intersect("above", "first.above")),
-        F.col("line") + F.size(F.array_intersect("below", "first.below")),
-    )
+    stretches = line_stretches(packed.select("id", "mark", "text").filter("id is not null and text is not null"), min_words)
+    place = F.struct("id", "mark", "line")
+    earliest = stretches.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     repeated = (
-        fingerprints.join(earliest, "hash").filter(at > first_at)
-        .groupBy("id", "mark").agg(F.array_distinct(F.flatten(F.collect_list(covered))).alias("repeated"))
+        stretches.join(earliest, "hash").filter(place > F.col("first"))
+        .groupBy("id", "mark").agg(F.collect_list(F.struct("line", "last")).alias("repeated"))
     )
     joined = packed.join(repeated, ["id", "mark"], "left")
-    shortened = joined.withColumn(
-        "short", _without_runs(min_words)(F.when(F.col("repeated").isNotNull(), F.col("text")), F.col("repeated")))
+    shortened = joined.withColumn("short", _without_lines(
+        F.when(F.col("repeated").isNotNull(), F.col("text")), F.col("repeated.line"), F.col("repeated.last")))
     text = F.coalesce("short", "text").alias(text_col)
     return shortened.select(*[text if c == text_col else F.col("row").getField(c).alias(c) for c in docs.columns])
