@@ -55,6 +55,15 @@ def test_short_runs_beside_longer_lines_go(make_docs):
     assert {r.doc_id: r.text for r in remove_repeated_runs(docs).collect()}[1] == "\n".join(own[1])
 
 
+def test_passages_around_a_frequent_line_go(make_docs):
+    """The line stands alone in the first document; the passage around it repeats in two later ones."""
+    frequent, above, below = lines(1, 50, words=60), lines(3, 51, words=10), lines(3, 52, words=10)
+    passage = above + frequent + below
+    docs = make_docs([(1, "\n".join(frequent)), (2, "\n".join(passage)), (3, "\n".join(["own", *passage]))])
+    found = {r.doc_id: r.text for r in remove_repeated_runs(docs).collect()}
+    assert found == {1: frequent[0], 2: "\n".join(above + below), 3: "own"}
+
+
 def test_equals_a_full_comparison(make_docs):
     """Every run of 50 words or more that came earlier goes, and nothing else."""
     pick = random.Random(40)
