@@ -51,6 +51,16 @@ def test_recall_order_and_scores(spark, rows):
     assert [j for _, j, _ in found[300]] == [0, 3, 6, 7, 9]
 
 
+def test_recall_holds_with_many_lists(spark):
+    """The lists read grow with the number of lists, here 400; the wide ratio leaves only their number as a limit."""
+    rows = list(enumerate(np.random.default_rng(2).normal(size=(4000, 16)).tolist()))
+    vectors = spark.createDataFrame([(i, v, "x", 1) for i, v in rows], SCHEMA)
+    settings = IndexSettings(list_size=10, probes=8, probe_ratio=1.5)
+    expected = {(query, other) for query, near in brute_force(rows).items() for other, _ in near}
+    found = nearest_neighbours(vectors, F.col("vec_id") % 50 == 0, settings=settings).collect()
+    assert len(expected & {(r.query_id, r.vec_id) for r in found}) >= 0.9 * len(expected)
+
+
 def test_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0], "", 0), (1, [1.0, 1.0], "", 0), (None, [1.0, 1.0], "", 0)], SCHEMA)
     assert [(r.query_id, r.rank, r.vec_id) for r in nearest_neighbours(few, F.col("vec_id") % 50 == 0).collect()] == [(0, 1, 1)]
