@@ -52,10 +52,16 @@ def test_taken_documents_keep_their_columns(make_docs):
     copies = {r.doc_id: r.copies for r in mix_sources(docs).collect() if r.doc_id is not None}
     mixed = take_mix(docs)
     assert mixed.columns == docs.columns
-    found = {r.doc_id: r["count"] for r in mixed.groupBy("doc_id").count().collect()}
+    found = {r.doc_id: r["count"] for r in mixed.filter("doc_id is not null").groupBy("doc_id").count().collect()}
     assert found == {k: v for k, v in copies.items() if v}
 
 
+def test_documents_without_an_id_are_taken(make_docs):
+    docs = make_docs([(None if i % 2 else i, f"text {i}", "en", "a") for i in range(40)])
+    mixed = take_mix(docs).collect()
+    assert sorted(r.text for r in mixed) == sorted(f"text {i}" for i in range(40))
+
+
 def test_empty_table(make_docs):
     assert mix_sources(make_docs([(1, "x")]).filter(F.lit(False))).count() == 0
     assert [r.taken for r in mix_sources(make_docs([(1, None), (2, "")])).collect()] == [0, 0]

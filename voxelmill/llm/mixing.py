@@ -28,6 +28,11 @@ def _before(value: str, *order: str, by: tuple[str, ...] = ()) -> Column:
     return F.coalesce(F.sum(value).over(window), F.lit(0))
 
 
+def _mark(id_col: str, text_col: str, source_col: str) -> Column:
+    """What tells rows without an id apart; null for rows with one."""
+    return F.when(F.col(id_col).isNull(), F.xxhash64(F.col(text_col).cast("string"), F.lit(0), F.col(source_col).cast("string")))
+
+
 def source_targets(sizes: DataFrame) -> DataFrame:
     """Targets of sources: ``source_key``, ``source_size``, ``target`` from rows of (source_key, source_size).
 
@@ -62,15 +67,21 @@ def mix_sources(
     One row per input row: the id column, ``size``, ``source_size``, ``target``
     (its source's), ``copies`` (0 to 3) and ``taken`` words.  Null texts have
     size 0 and are never taken; null sources form one source, ordered last.
-    The shuffle depends on ``seed`` and the id alone, so reruns agree.  Rows
-    that share an id (also a null one) stand next to each other in the shuffle
-    and are counted alike.  An empty input gives no rows.
+    The shuffle depends on ``seed`` and the id alone, or on the text and source
+    of rows without an id, so reruns agree.  Rows that share these stand next to
+    each other in the shuffle and are counted alike.  An empty input gives no rows.
     """
+    return _marked_mix(docs, id_col, text_col, source_col, seed).drop("mark")
+
+
+def _marked_mix(docs: DataFrame, id_col: str, text_col: str, source_col: str, seed: int) -> DataFrame:
+    """The rows of ``mix_sources`` with the ``mark`` of those without an id."""
     checkpoint_root(docs.sparkSession)
     key = F.when(F.col(source_col).isNull(), F.lit("1")).otherwise(F.concat(F.lit("0"), F.col(source_col).cast("string")))
+    mark = _mark(id_col, text_col, source_col)
     sized = docs.select(
         F.col(id_col).alias("id"), key.alias("source_key"), count_words(F.col(text_col)).alias("size"),
-        F.xxhash64(F.lit(seed), F.col(id_col)).alias("place"),
+        mark.alias("mark"), F.xxhash64(F.lit(seed), F.col(id_col), mark).alias("place"),
     ).withColumn("stretch", F.pmod("place", F.lit(STRETCHES))).checkpoint()
 
     stretches = sized.groupBy("source_key", "stretch").agg(F.sum("size").alias("words"))
@@ -115,7 +126,8 @@ def mix_sources(
         "and placed.done = taken.done and placed.size > 0")
     copies = F.coalesce("copies", F.lit(0))
     return placed.join(taken, same, "left").select(
-        F.col("placed.id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+        F.col("placed.id").alias(id_col), "size", "source_size", "target", copies.alias("copies"), (copies * F.col("size")).alias("taken"),
+        "mark")
 
 
 def take_mix(
@@ -123,14 +135,16 @@ def take_mix(
 ) -> DataFrame:
     """The documents as often as the mix takes them, 0 to 3 times, with all their columns.
 
-    Rows that share an id are taken equally often; rows without an id are not
-    taken, as nothing tells them apart.
+    Rows that share an id are taken equally often, and so are rows without an id
+    that share text and source.
     """
     copies = (
-        mix_sources(docs, id_col, text_col, source_col, seed).filter(F.col("copies") > 0)
-        .groupBy(F.col(id_col).alias("id")).agg(F.max("copies").alias("copies"))
+        _marked_mix(docs, id_col, text_col, source_col, seed).filter(F.col("copies") > 0)
+        .groupBy(F.col(id_col).alias("taken_id"), F.col("mark").alias("taken_mark")).agg(F.max("copies").alias("copies"))
     )
+    same = F.col("id").eqNullSafe(F.col("taken_id")) & F.col("mark").eqNullSafe(F.col("taken_mark"))
     return (
-        docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id")).join(copies, "id")
+        docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id"), _mark(id_col, text_col, source_col).alias("mark"))
+        .join(copies, same)
         .select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")).select("row.*")
     )
