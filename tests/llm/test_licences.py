@@ -21,3 +21,15 @@ def test_matches_equal_a_full_comparison(spark, make_docs, odd_texts):
             if -best >= 0.8:
                 expected[i, name] = max(expected.get((i, name), 0), round(-best, 9))
     assert found == expected and len(expected) > 20
+
+
+def test_notices_within_longer_lines(spark, make_docs):
+    """Notices in the middle and at the end of prose, and none of a licence that only shares most words."""
+    texts = [
+        "This project is released under the MIT License.",
+        "We wrote this for fun, and it is licensed under the Apache License, Version 2.0, so enjoy it as you like.",
+        "Note that this work is licensed under the GNU Affero General Public License, version 3.",
+        "The licence of this project is not known.",
+    ]
+    found = {(r.doc_id, r.licence, r.dice, r.passages) for r in scan_licences(make_docs(list(enumerate(texts))), licence_templates(spark)).collect()}
+    assert found == {(0, "MIT", 1.0, 1), (1, "Apache-2.0", 1.0, 1), (2, "AGPL-3.0", 1.0, 1)}

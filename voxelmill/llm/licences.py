@@ -1,9 +1,10 @@
 """Licence notices found by the Dice coefficient over word bigrams.
 
-Lines and paragraphs of a text are normalised (lower case, runs of letters and
-digits) and compared with licence templates.  A Dice coefficient of at least t
-is only possible between sets whose sizes differ by a factor of at most
-(2 - t) / t, so a passage meets only the templates of a fitting size.
+Lines, sentences, paragraphs and word windows as long as a template are
+normalised (lower case, runs of letters and digits) and compared with licence
+templates.  A Dice coefficient of at least t needs a share t / (2 - t) of a
+template's bigrams, so of any few more than may be missing, its anchors, one
+is there.  Only texts and windows with an anchor are compared.
 """
 
 from __future__ import annotations
@@ -41,12 +42,20 @@ def licence_templates(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(TEMPLATES, "licence string, template string")
 
 
-def word_bigrams(text: Column) -> Column:
-    """The distinct pairs of neighbouring words of a text, normalised."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+def normal_words(text: Column) -> Column:
+    """The words of a text in lower case, without punctuation."""
+    return F.split(F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " ")), " ")
+
+
+def _pairs(words: Column) -> Column:
     following = F.slice(words, 2, F.greatest(F.size(words), F.lit(1)))
     # The last word has none after it, which gives a null.
-    return F.array_distinct(F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b))))
+    return F.array_compact(F.zip_with(words, following, lambda a, b: F.concat(a, F.lit(" "), b)))
+
+
+def word_bigrams(text: Column) -> Column:
+    """The distinct pairs of neighbouring words of a text, normalised."""
+    return F.array_distinct(_pairs(normal_words(text)))
 
 
 def scan_licences(
@@ -54,31 +63,71 @@ def scan_licences(
 ) -> DataFrame:
     """Licences whose notices a document holds: the id column, ``licence``, ``dice`` of the best match, ``passages``.
 
-    A passage counts for the template it is most like (ties: the licence that
-    sorts first).  Equal passages of a document count once.  Documents without
-    a notice, null and empty texts give no rows; rows that share an id, a null
-    one too, are reported as one document.  ``templates`` has (licence,
-    template); templates of fewer than two words match nothing.
+    Where passages overlap by half of one or more, that which shares the most
+    bigrams with its template counts (ties: the higher coefficient, then the
+    licence that sorts first).  Equal passages of a document count once.
+    Documents without a notice, null and empty texts give no rows; rows that
+    share an id, a null one too, are reported as one document.  ``templates``
+    has (licence, template); templates of fewer than two words match nothing.
     """
-    text = F.col(text_col).cast("string")
-    paragraphs = F.filter(F.split(text, r"\n\s*\n"), lambda p: F.contains(p, F.lit("\n")))
-    passages = docs.select(
-        F.col(id_col).alias("id"), F.explode(F.array_distinct(F.concat(F.split(text, "\n"), paragraphs))).alias("passage"),
-    ).select("id", "passage", word_bigrams(F.col("passage")).alias("bigrams")).withColumn("n", F.size("bigrams"))
-
-    factor = (2 - min_dice) / min_dice
-    fitting = (
-        templates.select("licence", word_bigrams(F.col("template")).alias("wanted")).withColumn("m", F.size("wanted"))
-        .filter("m > 0")
-        .withColumn("n", F.explode(F.sequence(F.ceil(F.col("m") / factor).cast("int"), F.floor(F.col("m") * factor).cast("int"))))
+    needed = F.ceil(F.col("m") * min_dice / (2 - min_dice) - 1e-9)
+    # Long words are rare, so anchors of long words meet few texts.
+    by_length = F.array_sort(F.transform("wanted", lambda pair: F.struct((-F.length(pair)).alias("n"), pair.alias("pair"))))
+    wanted = (
+        templates.select("licence", F.size(normal_words(F.col("template"))).alias("length"), word_bigrams(F.col("template")).alias("wanted"))
+        .withColumn("m", F.size("wanted")).filter("m > 0")
+        .withColumn("anchors", F.slice(by_length["pair"], F.lit(1), (F.col("m") - needed + 1).cast("int")))
     )
-    shared = F.size(F.array_intersect("bigrams", "wanted"))
+    every_anchor = wanted.agg(F.array_distinct(F.flatten(F.collect_list("anchors"))).alias("every"))
+    anchored = (
+        docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
+        .withColumn("words", normal_words(F.col("text"))).withColumn("pairs", _pairs(F.col("words")))
+        .crossJoin(broadcast_checked(every_anchor)).filter(F.arrays_overlap("pairs", "every")).drop("every")
+        .withColumn("mark", F.xxhash64("text"))
+        .join(broadcast_checked(wanted), F.arrays_overlap("pairs", "anchors"))
+    )
+
+    def matches(passages: DataFrame) -> DataFrame:
+        """Passages (with ``words`` of their own) that are like their template."""
+        have = F.array_distinct(_pairs(F.col("words")))
+        return (
+            passages.withColumn("have", have).withColumn("shared", F.size(F.array_intersect("have", "wanted")))
+            .withColumn("dice", 2 * F.col("shared") / (F.size("have") + F.col("m"))).filter(F.col("dice") >= min_dice)
+        )
+
+    # Windows of a template's length around each of its anchors.
+    last = F.size("words") - F.col("length")
+    places = F.filter(F.sequence(F.lit(0), F.size("pairs") - 1), lambda at: F.array_contains("anchors", F.get("pairs", at)))
+    starts = F.flatten(F.transform(places, lambda at: F.sequence(
+        F.least(F.greatest(at - F.col("length") + 2, F.lit(0)), last), F.least(at, last))))
+    windows = matches(
+        anchored.filter(last >= 0)
+        .select("id", "mark", "licence", "wanted", "m", "length", "words", F.explode(F.array_distinct(starts)).alias("start"))
+        .withColumn("words", F.slice("words", F.col("start") + 1, F.col("length"))))
+
+    paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.contains(p, F.lit("\n")))
+    parts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"(?<=[.!?])\s+"), paragraphs))
+    before = F.expr("left(text, locate(passage, text) - 1)")
+    passages = matches(
+        anchored.select("id", "mark", "licence", "wanted", "m", "text", F.explode(parts).alias("passage"))
+        .withColumn("words", normal_words(F.col("passage")))
+    ).withColumn("start", F.size(F.array_remove(normal_words(before), "")))
+
+    columns = ["id", "mark", F.struct(
+        (-F.col("shared")).alias("unshared"), (-F.col("dice")).alias("unlike"), "licence", "start",
+        (F.col("start") + F.size("words")).alias("end"), F.xxhash64("words").alias("passage")).alias("match")]
+    found = windows.select(*columns).unionByName(passages.select(*columns)).groupBy("id", "mark").agg(F.collect_set("match").alias("all"))
+
+    def outdone(match: Column) -> Column:
+        def by(other: Column) -> Column:
+            common = F.least(match["end"], other["end"]) - F.greatest(match["start"], other["start"])
+            return (other < match) & (2 * common >= match["end"] - match["start"])
+
+        return F.exists("all", by)
+
     return (
-        passages.join(broadcast_checked(fitting), "n")
-        .withColumn("dice", 2 * shared / (F.col("n") + F.col("m")))
-        .filter(F.col("dice") >= min_dice)
-        .groupBy("id", "passage").agg(F.min(F.struct((-F.col("dice")).alias("unlike"), "licence")).alias("best"))
-        .groupBy("id", F.col("best.licence").alias("licence"))
-        .agg(F.max(-F.col("best.unlike")).alias("dice"), F.count("*").alias("passages"))
+        found.select("id", F.explode(F.filter("all", lambda match: ~outdone(match))).alias("match"))
+        .groupBy("id", F.col("match.licence").alias("licence"))
+        .agg(F.max(-F.col("match.unlike")).alias("dice"), F.count_distinct("match.passage").alias("passages"))
         .withColumnRenamed("id", id_col)
     )
