@@ -33,3 +33,17 @@ def test_notices_within_longer_lines(spark, make_docs):
     ]
     found = {(r.doc_id, r.licence, r.dice, r.passages) for r in scan_licences(make_docs(list(enumerate(texts))), licence_templates(spark)).collect()}
     assert found == {(0, "MIT", 1.0, 1), (1, "Apache-2.0", 1.0, 1), (2, "AGPL-3.0", 1.0, 1)}
+
+
+def test_usual_headers_and_clauses(spark, make_docs):
+    texts = {
+        "BSD-2-Clause": "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted provided that the following conditions are met:\n",
+        "GPL-3.0": " * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n"
+                   " * the Free Software Foundation, either version 3 of the License, or\n * (at your option) any later version.\n",
+        "ISC": "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby granted, provided that the above\n"
+               "copyright notice and this permission notice appear in all copies.",
+        "Unlicense": "This is free and unencumbered software released into the public domain.",
+    }
+    docs = make_docs([(i, "Copyright of the authors.\n" + text) for i, text in enumerate(texts.values())])
+    found = {(r.doc_id, r.licence) for r in scan_licences(docs, licence_templates(spark)).collect()}
+    assert found == set(enumerate(texts))
