@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelmill.llm import language, licences, line_runs, mixing, packing, posting_lists, repeated_passages, simhash, token_lengths
+from voxelmill.llm import language, licences, line_runs, mixing, packing, posting_lists, repeated_passages, simhash, token_lengths, word_bpe
 from voxelmill.sources.tables import Tables
 
 
@@ -64,3 +64,10 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document a mix of the sources at their target weights takes."""
     return mixing.mix_sources(_documents(spark, tables_dir)).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's token ids under the word vocabulary and of the text they decode to."""
+    texts = word_bpe.decode_documents(word_bpe.encode_documents(_documents(spark, tables_dir)))
+    return texts.select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
