@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voxelmill.llm import language, licences, line_runs, mixing, packing, posting_lists, repeated_passages, simhash, token_lengths, word_bpe
+from voxelmill.llm import collocations, language, licences, line_runs, mixing, packing, posting_lists, repeated_passages, simhash, token_lengths, word_bpe
 from voxelmill.sources.tables import Tables
 
 
@@ -71,3 +71,8 @@ def encode_and_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     texts = word_bpe.decode_documents(word_bpe.encode_documents(_documents(spark, tables_dir)))
     return texts.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def mine_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return collocations.mine_collocations(_documents(spark, tables_dir))

@@ -134,7 +134,7 @@ def _keys_of_documents(docs: DataFrame, window: int) -> DataFrame:
 
 
 @contextmanager
-def _freed_shuffles(spark: SparkSession) -> Iterator[None]:
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
     """Queries built and run inside leave no shuffle files behind: their results are checkpointed."""
     name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
     before = spark.conf.get(name, "false")
@@ -283,7 +283,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 13, id_col: str = "d
     checkpoint_root(docs.sparkSession)
     last = (1 << 63) - 1
     texts = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(last)).alias("id"), F.col(text_col).cast("string").alias("text"))
-    with _freed_shuffles(docs.sparkSession):
+    with freed_shuffles(docs.sparkSession):
         keys = _keys_of_documents(texts, window)
         shared = (
             keys.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("n"))
