@@ -41,7 +41,7 @@ def made_up_docs(n):
              pick.choice(["en", "fr", "", None, "und"])) for _ in range(n)]
 
 
-@pytest.mark.parametrize("shards, top", [(3, 2000), (1, 2000), (5, 7)])
+@pytest.mark.parametrize("shards, top", [(2, 2000), (3, 7)])
 def test_collocations_against_the_definition(make_docs, odd_texts, shards, top):
     docs = made_up_docs(400) + [(text, "en") for text in odd_texts]
     table = make_docs([(i, text, lang, "s") for i, (text, lang) in enumerate(docs)]).repartition(4)

@@ -5,7 +5,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from voxelmill.llm.tokens import tokenizer_folder
-from voxelmill.llm.word_bpe import VOCABULARY_FILE, PairMerger, WordBpe, decode_documents, encode_documents
+from voxelmill.llm.word_bpe import VOCABULARY_FILE, PairMerger, WordEncoder, decode_documents, encode_documents
 
 
 def library():
@@ -34,8 +34,8 @@ def test_ids_and_texts_equal_the_library(make_docs, odd_texts):
 
 def test_a_text_may_hold_more_words_than_are_remembered():
     texts = ["a b", "a b c d e f g", None, "b c", "h"]
-    bpe = WordBpe(os.path.join(tokenizer_folder(), VOCABULARY_FILE), max_words=3)
-    got = [np.frombuffer(ids, "<u4").tolist() for text in texts for ids in bpe.encode([text])]
+    encoder = WordEncoder(os.path.join(tokenizer_folder(), VOCABULARY_FILE), max_words=3)
+    got = [np.frombuffer(ids, "<u4").tolist() for text in texts for ids in encoder.encode([text])]
     assert got == [library().encode(t or "", add_special_tokens=False).ids for t in texts]
 
 

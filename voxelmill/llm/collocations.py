@@ -29,8 +29,9 @@ from voxelmill.session import work_dir
 LONGEST = 4
 # Places for phrases that reached the threshold: 2 ** PLACE_BITS bytes, however big the corpus.
 PLACE_BITS = 25
-# Bytes of text whose phrases are counted together before Spark adds the counts up.
-GROUP_BYTES = 1 << 22
+# Bytes of text whose words are hashed at a time, and words whose phrases are counted before Spark adds the counts up.
+GROUP_BYTES = 1 << 18
+GROUP_WORDS = 1 << 19
 # A task ranks phrases of one language on its own before the best are ranked together.
 RANKING_PARTS = 32
 
@@ -66,8 +67,9 @@ def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, np.ndarr
     """Lower-case texts joined by line breaks, where each of them ends, and their languages."""
     for batch in batches:
         group, languages, size = [], [], 0
-        for i, (text, language) in enumerate(zip(batch.column("text"), batch.column("lang").to_pylist()), 1):
-            group.append(text.as_py().encode().lower())
+        texts = batch.column("text").cast(pa.large_binary())
+        for i, (text, language) in enumerate(zip(texts, batch.column("lang").to_pylist()), 1):
+            group.append(text.as_py().lower())
             languages.append(language)
             size += len(group[-1]) + 1
             if size >= GROUP_BYTES or i == batch.num_rows:
@@ -88,21 +90,34 @@ def _words(text: bytes, text_ends: np.ndarray, languages: list[str]) -> tuple[np
     return np.maximum(words, 1), starts, ends, of_text, np.cumsum(_IS_BREAK[letters])[starts]
 
 
+def _words_and_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Hashes of the words of many texts, with the number of the piece that each is in."""
+    words, pieces, size = [], [], 0
+    for group in _groups(batches):
+        found, _, _, _, piece = _words(*group)
+        if len(found):
+            words.append(found)
+            pieces.append(piece + (pieces[-1][-1] + 1 if pieces else 0))
+            size += len(found)
+        if size >= GROUP_WORDS:
+            yield np.concatenate(words), np.concatenate(pieces)
+            words, pieces, size = [], [], 0
+    if words:
+        yield np.concatenate(words), np.concatenate(pieces)
+
+
 def _count_active(texts: DataFrame, step: int, shards: int, reached: Broadcast) -> DataFrame:
     """Counts of the phrases that are in their cycle at ``step``, added up in part."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         since = reached.value
-        for group in _groups(batches):
-            words, _, _, _, piece = _words(*group)
+        for words, piece in _words_and_pieces(batches):
             phrases, start = words, np.zeros(len(words), dtype=np.int16)
-            for length in range(1, LONGEST + 1):
+            for length in range(1, min(LONGEST, len(words)) + 1):
                 if length > 1:
                     times = since[_place(phrases)].astype(np.int16)
                     start = np.maximum(times[:-1], times[1:])
                     phrases = _longer(phrases[:-1], words[length - 1:])
-                if not len(phrases):
-                    break
                 active = (start <= step) & (step < start + shards) & (piece[: len(phrases)] == piece[length - 1:])
                 at = np.flatnonzero(active)
                 _, first, n = np.unique(phrases[at], return_index=True, return_counts=True)
@@ -138,7 +153,7 @@ def _remove(spark: SparkSession, folder: str) -> None:
     path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
 
 
-def frequent_phrases(texts: DataFrame, threshold: int, shards: int = 3) -> DataFrame:
+def frequent_phrases(texts: DataFrame, threshold: int, shards: int = 2) -> DataFrame:
     """Exact counts of all phrases of up to four words that occur ``threshold`` times: their word hashes and ``n``.
 
     ``texts`` holds ``text`` and ``lang``, without nulls, and the ``shard`` (from 0) of each row.
@@ -219,7 +234,7 @@ def without_fragments(scored: DataFrame, percent: int) -> DataFrame:
 
 
 def mine_collocations(
-    docs: DataFrame, threshold: int = 30, top: int = 2000, fragment_percent: int = 80, shards: int = 3,
+    docs: DataFrame, threshold: int = 30, top: int = 2000, fragment_percent: int = 80, shards: int = 2,
     text_col: str = "text", lang_col: str = "lang",
 ) -> DataFrame:
     """The ``top`` phrases of two to four words of each language, by how much their words belong together.

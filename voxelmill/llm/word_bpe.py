@@ -25,7 +25,7 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 # White space by the Unicode property, which \s and str.split() extend by four control characters.
 WHITE_SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Characters of text whose words are looked up together.
-GROUP_CHARS = 1 << 22
+GROUP_CHARS = 1 << 20
 
 _CHUNK = re.compile(f"[^{WHITE_SPACE}]+")
 _SPLIT_APART = re.compile("[\x1c-\x1f]")
@@ -84,16 +84,32 @@ class PairMerger:
         return np.concatenate(done_symbols)[order], np.bincount(np.concatenate(done_names))
 
 
-class WordBpe:
-    """Encoder and decoder of one vocabulary file; remembers about ``max_words`` words."""
+def token_strings(path: str) -> list[bytes]:
+    """The string of every id of a vocabulary file."""
+    with open(path, encoding="utf-8") as file:
+        spec = json.load(file)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    strings = [b""] * (1 + max(ids.values()))
+    for text, i in ids.items():
+        strings[i] = text.encode()
+    return strings
 
-    def __init__(self, path: str, max_words: int = 400_000):
+
+def decode(ids: bytes, strings: list[bytes]) -> str:
+    """The tokens of packed ids, joined by spaces, as this kind of vocabulary decodes them."""
+    return b" ".join(map(strings.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode()
+
+
+class WordEncoder:
+    """Encoder of one vocabulary file; remembers about ``max_words`` words."""
+
+    def __init__(self, path: str, max_words: int = 300_000):
         from tokenizers import Tokenizer
 
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         model, special = spec["model"], {t["content"]: t["id"] for t in spec["added_tokens"]}
-        vocabulary, self._end = model["vocab"], model["end_of_word_suffix"]
+        vocabulary, word_end = model["vocab"], model["end_of_word_suffix"]
         pairs = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in model["merges"]]
         self._merger = PairMerger(np.array(pairs, dtype=np.int64))
         letters = [t for t in vocabulary if len(t) == 1]
@@ -101,14 +117,11 @@ class WordBpe:
         self._last = self._inner.copy()
         for letter in letters:
             self._inner[ord(letter)] = vocabulary[letter]
-            self._last[ord(letter)] = vocabulary[letter + self._end]
+            self._last[ord(letter)] = vocabulary[letter + word_end]
         tokenizer = Tokenizer.from_file(path)
         self._normalise, self._cut = tokenizer.normalizer.normalize_str, tokenizer.pre_tokenizer.pre_tokenize_str
         self._special = {text: np.array([i], dtype="<u4").tobytes() for text, i in special.items()}
         self._any_special = re.compile("(" + "|".join(map(re.escape, special)) + ")") if special else None
-        self._strings = [b""] * (1 + max([*vocabulary.values(), *special.values()]))
-        for text, i in [*vocabulary.items(), *special.items()]:
-            self._strings[i] = text.encode()
         self._max_words = max_words
         self._words: dict[str, bytes] = {}
 
@@ -162,10 +175,6 @@ class WordBpe:
                 group, size = [], 0
         return found
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens of packed ids, joined by spaces, as this kind of vocabulary decodes them."""
-        return b" ".join(map(self._strings.__getitem__, np.frombuffer(ids, dtype="<u4").tolist())).decode()
-
 
 def _vocabulary(path: str | None) -> str:
     return path or os.path.join(tokenizer_folder(), VOCABULARY_FILE)
@@ -176,9 +185,9 @@ def encode_column(vocabulary: str | None = None):
     path = _vocabulary(vocabulary)
 
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = WordBpe(path)
+        encoder = WordEncoder(path)
         for texts in batches:
-            yield pd.Series(bpe.encode(texts.tolist()), dtype=object)
+            yield pd.Series(encoder.encode(texts.tolist()), dtype=object)
 
     encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
     return F.pandas_udf(encode, "binary")
@@ -188,13 +197,13 @@ def decode_column(vocabulary: str | None = None):
     """A function from packed token ids back to text."""
     path = _vocabulary(vocabulary)
 
-    def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        bpe = WordBpe(path)
+    def decode_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        strings = token_strings(path)
         for packed in batches:
-            yield pd.Series([None if ids is None else bpe.decode(ids) for ids in packed], dtype=object)
+            yield pd.Series([None if ids is None else decode(ids, strings) for ids in packed], dtype=object)
 
-    decode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(decode, "string")
+    decode_all.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
+    return F.pandas_udf(decode_all, "string")
 
 
 def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
