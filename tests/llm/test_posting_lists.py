@@ -51,6 +51,14 @@ def test_recall_order_and_scores(spark, rows):
     assert [j for _, j, _ in found[300]] == [0, 3, 6, 7, 9]
 
 
+def test_ties_go_to_smaller_ids(spark):
+    """Forty different vectors of one length and angle to the query, in an order that favours no id."""
+    rows = [(0, [1.0] + [0.0] * 40)] + [(i, [1.0] + [float(i * 7 % 41 == j) for j in range(1, 41)]) for i in range(1, 41)]
+    vectors = spark.createDataFrame([(i, v, "x", 1) for i, v in reversed(rows)], SCHEMA)
+    found = nearest_neighbours(vectors, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == [1, 2, 3, 4, 5]
+
+
 def test_recall_holds_with_many_lists(spark):
     """The lists read grow with the number of lists, here 400; the wide ratio leaves only their number as a limit."""
     rows = list(enumerate(np.random.default_rng(2).normal(size=(4000, 16)).tolist()))

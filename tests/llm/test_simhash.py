@@ -82,5 +82,15 @@ def test_one_document_of_each_group_stays(make_docs):
     assert sorted((r.doc_id or 0) for r in kept.collect()) == [0, 0, 1, 2]
 
 
+def test_texts_that_share_an_id_are_kept_apart(make_docs):
+    """A, B and B2 are made up; B and B2 are near each other, and neither is near A."""
+    a, b = "one two three four five", " ".join(f"w{i}" for i in range(400))
+    b2 = b + " more"
+    docs = make_docs([(1, a), (5, a), (5, b), (7, b), (5, b2), (None, None), (9, None), (9, "")])
+    kept = {(r.doc_id, r.text) for r in keep_one_of_each_group(docs).collect()}
+    assert kept in ({(1, a), (5, b), (None, None), (9, None)}, {(1, a), (5, b2), (None, None), (9, None)},
+                    {(1, a), (5, b), (None, None), (9, "")}, {(1, a), (5, b2), (None, None), (9, "")})
+
+
 def test_empty_table(make_docs):
     assert near_duplicate_groups(make_docs([(1, "x")]).filter(F.lit(False))).count() == 0

@@ -32,6 +32,12 @@ def test_word_by_word_encoding_equals_whole_text_encoding(odd_texts):
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, repr(text)
 
 
+def test_a_text_may_hold_more_words_than_are_remembered():
+    texts = ["a b c", "a b c d e f g h", "b i"]
+    encoder = WordCachedEncoder(tokenizer_folder(), max_words=3)
+    assert [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts] == reference_ids(texts)
+
+
 def test_packing_is_an_exact_round_trip(make_docs, odd_texts):
     texts = odd_texts + made_up_texts(300) + ["same again"] * 100
     rows = pack_documents(make_docs(list(enumerate(texts))).repartition(3), size=64).collect()

@@ -224,10 +224,9 @@ def nearest_neighbours(
         for at in range(0, len(asked_for), 256):
             block = asked_for[at: at + 256]
             near = block @ held.T
-            # A few more than asked, as the last digits of a product can differ.
-            top = np.argpartition(-near, min(k + 4, len(held) - 1), axis=1)[:, : k + 5]
-            query = np.repeat(np.arange(len(block)), top.shape[1])
-            top = top.ravel()
+            # All that tie for the last place, as far as the last digits of a product can tell.
+            last = -np.partition(-near, min(k, len(held) - 1), axis=1)[:, min(k, len(held) - 1)]
+            query, top = np.nonzero(near >= last[:, None] - 1e-12)
             exact = np.einsum("ij,ij->i", block[query], held[top])
             n = np.minimum(ends[top] - np.concatenate([[0], ends])[top], k + 1)
             ids = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(ends[top] - n, n)

@@ -150,11 +150,18 @@ def keep_one_of_each_group(
 ) -> DataFrame:
     """The document with the smallest id of each near-duplicate group, with all its columns.
 
-    Rows that share an id are one document, of which one row stays.  Rows
-    without an id are kept.
+    Rows that share both id and text are one document, of which one row stays.
+    Different texts under one id are documents of their own, each kept or removed
+    with its own group.  Rows without an id are kept.
     """
-    groups = near_duplicate_groups(docs, shingle_words, max_bits, id_col, text_col)
-    gone = groups.filter(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("id")).distinct()
-    left = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("id")).join(gone, "id", "left_anti")
-    first = F.row_number().over(Window.partitionBy("id").orderBy("id"))
-    return left.withColumn("place", first).filter("place = 1 or id is null").select("row.*")
+    text = F.col(text_col).cast("string")
+    # A null text gets a mark of its own, by which ids with several texts are told apart.
+    known = docs.select(
+        F.struct("*").alias("row"), F.when(F.col(id_col).isNotNull(), F.struct(F.col(id_col).alias("id"), F.xxhash64(text).alias("mark"))).alias("id"),
+        text.alias("text"), F.xxhash64(*[F.col(f"`{name}`") for name, kind in docs.dtypes if "map<" not in kind]).alias("order"))
+    groups = near_duplicate_groups(known, shingle_words, max_bits, "id", "text")
+    gone = groups.filter(F.col("id") != F.col("component_id")).select("id").distinct()
+    left = known.drop("text").join(gone, "id", "left_anti")
+    alone = F.when(F.col("id").isNull(), F.monotonically_increasing_id())
+    first = F.row_number().over(Window.partitionBy("id", alone).orderBy("order"))
+    return left.withColumn("place", first).filter("place = 1").select("row.*")

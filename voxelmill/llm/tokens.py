@@ -46,8 +46,6 @@ class WordCachedEncoder:
         return self._encoding.encode_to_numpy(text, allowed_special="all").astype("<u4").tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        if len(self._words) > self._max_words:
-            self._words.clear()
         plain = [w for w in words if _PLAIN_WORD.fullmatch(w)]
         if plain:
             ids = self._encoding.encode_to_numpy(" " + " ".join(plain), allowed_special="all")
@@ -65,9 +63,8 @@ class WordCachedEncoder:
         first, *words = _WORD_START.split(text)
         unseen = set(words).difference(self._words)
         if unseen:
+            if len(self._words) + len(unseen) > self._max_words:
+                self._words = {}
+                unseen = set(words)
             self._learn(unseen)
-            # Clearing a full table may have dropped words of this text.
-            missing = set(words).difference(self._words)
-            if missing:
-                self._learn(missing)
         return self._encode(first) + b"".join(map(self._words.__getitem__, words))
