@@ -53,16 +53,17 @@ def test_percentile_and_quantize(spark):
 
 
 def test_fold_and_mean_of_blank_files(spark):
-    means = spark.createDataFrame(
-        [("s", 0, "a", 0, 100.0), ("s", 0, "b", 0, 200.0), ("s", 0, "c", 0, 400.0)],
-        "source string, c int, path string, pos int, m double",
-    )
-    assert fold_file_means(means, ["source", "c"], "fold").first().v == 275
-    assert fold_file_means(means, ["source", "c"], "mean").first().v == 233
-    pair = spark.createDataFrame([("s", 0, "a", 0, 100.0), ("s", 0, "b", 0, 101.0)], means.schema)
-    assert fold_file_means(pair, ["source", "c"], "fold").first().v == 100
-    pair2 = spark.createDataFrame([("s", 0, "a", 0, 101.0), ("s", 0, "b", 0, 102.0)], means.schema)
-    assert fold_file_means(pair2, ["source", "c"], "fold").first().v == 102
+    def combined(*files):
+        rows = [("s", 0, path, 0, values) for path, values in files]
+        means = spark.createDataFrame(rows, "source string, c int, path string, tile int, values array<double>")
+        row = fold_file_means(means.repartition(3), ["source", "c"]).first()
+        return row.fold, row.mean, row.n_files
+
+    assert combined(("c", [400.0]), ("a", [100.0]), ("b", [200.0])) == ([275], [233], 3)
+    assert combined(("a", [100.0]), ("b", [101.0]))[0] == [100]
+    assert combined(("a", [101.0]), ("b", [102.0]))[0] == [102]
+    # The second position is missing in the first file.
+    assert combined(("a", [100.0]), ("b", [200.0, 8.0]), ("c", [400.0, 4.0])) == ([275, 6], [233, 6], 3)
 
 
 def test_assemble_and_project(spark):

@@ -2,6 +2,7 @@
 
 from voxelmill import jobs
 from voxelmill.operators import frames as fr
+from voxelmill.plans.requests import preprocess_requests
 from voxelmill.sources.tables import Tables
 
 
@@ -21,7 +22,8 @@ def test_head_pages_filter_is_pushed(spark, sf0001):
 
 
 def test_correction_joins_are_broadcast(spark, sf0001):
-    text = plan_text(jobs.preprocess_requests(spark, sf0001))
+    t = Tables(spark, sf0001)
+    text = plan_text(preprocess_requests(t.frame_pages, t.run_requests))
     assert "SortMergeJoin" not in text
     assert "BroadcastHashJoin" in text
 

@@ -9,13 +9,17 @@ background is a per-pixel plane folded from blank (dark) recordings.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voxelmill.functions.levels import interpolated_percentile, quantize_level
 from voxelmill.functions.paths import folder, is_blank_file
+from voxelmill.operators.folds import fold_in_order, fold_planes, planes_of_tiles
 from voxelmill.operators.joins import broadcast_checked
-from voxelmill.operators.planes import clean_planes, file_summary, pixelwise, positions_to_array, valid_planes
+from voxelmill.operators.planes import clean_planes, file_summary, valid_planes
 
 # Pages used for the uniform estimate and for blank calibration.
 UNIFORM_PAGES = 400
@@ -23,23 +27,14 @@ BLANK_PAGES = 2000
 DEFAULT_PERCENTILE = 20
 
 
-def mean_positions(planes: DataFrame, keys: list[str], key_source: DataFrame | None = None) -> DataFrame:
-    """Per-pixel mean of each group: ``keys, pos, m, n`` (n = planes holding ``pos``).
-
-    ``key_source``: key columns holding every group, read without pixels (see :func:`pixelwise`).
-    """
-    folded = pixelwise(planes, keys, "sum", key_source)
-    return folded.select(*keys, "pos", (F.col("value") / F.col("n")).alias("m"), "n")
-
-
-def sorted_means(planes: DataFrame, keys: list[str], key_source: DataFrame | None = None) -> DataFrame:
+def sorted_means(planes: DataFrame, keys: list[str]) -> DataFrame:
     """Each group's mean image as an ascending array, for exact percentiles.
 
     The array has one value per pixel position, so its size is bounded by
     the plane size whatever the number of pages.
     """
-    means = mean_positions(planes, keys, key_source)
-    return means.groupBy(*keys).agg(F.array_sort(F.collect_list("m")).alias("sorted_means"))
+    tiles = fold_planes(planes, keys, "mean")
+    return tiles.groupBy(*keys).agg(F.sort_array(F.flatten(F.collect_list("values"))).alias("sorted_means"))
 
 
 def mean_frame(frames: DataFrame) -> DataFrame:
@@ -52,12 +47,10 @@ def mean_frame(frames: DataFrame) -> DataFrame:
         clean_planes(frames)
         .join(extent, "path")
         .filter((F.col("n_x") == F.col("file_n_x")) & (F.col("n_y") == F.col("file_n_y")))
-        .select("path", "c", "n_x", "n_y", "pixels")
     )
     keys = ["path", "c", "n_x", "n_y"]
-    pos = mean_positions(planes, keys, frames)
-    means = positions_to_array(pos, keys, "m", "means", {"n_planes": F.max("n").cast("int")})
-    return means.select("path", "c", "n_x", "n_y", "n_planes", "means")
+    means = planes_of_tiles(fold_planes(planes, keys, "mean"), keys, ["values"], {"n_planes": F.max("n").cast("int")})
+    return means.select(*keys, "n_planes", F.col("values").alias("means"))
 
 
 def head_planes(frames: DataFrame, pages: int = UNIFORM_PAGES) -> DataFrame:
@@ -67,8 +60,7 @@ def head_planes(frames: DataFrame, pages: int = UNIFORM_PAGES) -> DataFrame:
 
 def channel_percentile(frames: DataFrame, percent: float = DEFAULT_PERCENTILE, pages: int = UNIFORM_PAGES) -> DataFrame:
     """Exact, linearly interpolated percentile of each (file, channel) mean image."""
-    head = frames.filter(F.col("page") < pages)
-    sm = sorted_means(head_planes(frames, pages).select("path", "c", "pixels"), ["path", "c"], head)
+    sm = sorted_means(head_planes(frames, pages), ["path", "c"])
     return sm.select("path", "c", interpolated_percentile("sorted_means", F.lit(percent)).alias("q"))
 
 
@@ -85,7 +77,7 @@ def background_drift(frames: DataFrame, percent: float = DEFAULT_PERCENTILE, pag
     head = channel_percentile(frames, percent, pages).withColumnRenamed("q", "head_q")
     ends = broadcast_checked(file_summary(frames).select("path", "n_pages"))
     tail_rows = frames.join(ends, "path").filter(F.col("page") >= F.col("n_pages") - pages).drop("n_pages")
-    tail = sorted_means(clean_planes(tail_rows).select("path", "c", "pixels"), ["path", "c"], tail_rows).select(
+    tail = sorted_means(clean_planes(tail_rows), ["path", "c"]).select(
         "path", "c", interpolated_percentile("sorted_means", F.lit(percent)).alias("tail_q")
     )
     both = head.join(tail, ["path", "c"], "full")
@@ -117,8 +109,7 @@ def uniform_levels(
     wanted = recordings.select("path").distinct()
     paths = F.broadcast(wanted) if checked else broadcast_checked(wanted)
     wanted_frames = frames.join(paths, "path", "left_semi")
-    head = head_planes(wanted_frames, pages).select("path", "c", "pixels")
-    sm = sorted_means(head, ["path", "c"], wanted_frames.filter(F.col("page") < pages))
+    sm = sorted_means(head_planes(wanted_frames, pages), ["path", "c"])
     joined = recordings.join(sm, "path")
     q = interpolated_percentile("sorted_means", F.col("bg_percentile"))
     return joined.withColumn("q", q).drop("sorted_means").withColumn("level", quantize_level("q"))
@@ -169,51 +160,47 @@ def check_blank_shapes(frames: DataFrame) -> DataFrame:
 
 
 def blank_file_means(frames: DataFrame, files: DataFrame, pages: int = BLANK_PAGES) -> DataFrame:
-    """Per usable blank file and channel: per-pixel means ``source, path, c, pos, m``."""
+    """Per usable blank file and channel: the mean image in tiles, ``source, path, c, tile, values``."""
     usable = broadcast_checked(files.filter("usable").select("path", "source"))
-    blank_frames = frames.join(usable.select("path"), "path", "left_semi")
-    planes = head_planes(blank_frames, pages)
-    pos = mean_positions(planes.select("path", "c", "pixels"), ["path", "c"], blank_frames.filter(F.col("page") < pages))
-    return pos.join(usable, "path")
+    planes = head_planes(frames.join(usable.select("path"), "path", "left_semi"), pages)
+    return fold_planes(planes, ["path", "c"], "mean").drop("n").join(usable, "path")
 
 
-def fold_file_means(means: DataFrame, keys: list[str], method: str = "fold") -> DataFrame:
-    """Combine per-file means per ``keys`` and position, in path order.
+def fold_file_means(means: DataFrame, keys: list[str], methods=("fold", "mean")) -> DataFrame:
+    """Combine the mean images of several files per ``keys`` and tile, in path order.
 
-    ``fold`` is the pairwise running mean ``acc = (acc + m_i) / 2`` (means of
-    100, 200, 400 give 275); ``mean`` weighs the files equally (233).  The
-    fold runs over a position's few file values, so it stays exact in order.
+    ``means`` holds ``path, tile, values``.  ``fold`` is the pairwise running mean
+    ``acc = (acc + m_i) / 2`` (means of 100, 200, 400 give 275); ``mean`` weighs
+    the files equally (233).  Returns one ``array<int>`` per method, rounded half
+    to even, and ``n_files``; a position counts the files that have it.
     """
-    return fold_file_means_by(means, keys, [method]).withColumnRenamed(f"v_{method}", "v")
-
-
-def fold_file_means_by(means: DataFrame, keys: list[str], methods) -> DataFrame:
-    """:func:`fold_file_means` for several methods in one pass: a ``v_<method>`` column each."""
-    entries = F.array_sort(F.collect_list(F.struct("path", "m")))
-    grouped = means.groupBy(*keys, "pos").agg(entries.alias("_e"))
-    head = F.col("_e")[0]["m"]
-    tail = F.slice("_e", 2, F.size("_e"))
-    folded = []
-    for method in methods:
-        if method == "fold":
-            value = F.aggregate(tail, head, lambda acc, e: (acc + e["m"]) / 2)
-        elif method == "mean":
-            value = F.aggregate("_e", F.lit(0.0), lambda acc, e: acc + e["m"]) / F.size("_e")
-        else:
-            raise ValueError(f"unknown method {method!r}")
-        folded.append(F.rint(value).cast("int").alias(f"v_{method}"))
-    return grouped.select(*keys, "pos", *folded, F.size("_e").alias("n_files"))
+    methods = list(methods)
+    unknown = set(methods) - {"fold", "mean"}
+    if unknown:
+        raise ValueError(f"unknown methods {sorted(unknown)}")
+
+    def combine(files: Iterator[tuple]) -> tuple:
+        running, total, counts = np.empty(0), np.empty(0), np.empty(0)
+        for _, means_of_file in files:
+            more = max(len(means_of_file) - len(counts), 0)
+            running, total, counts = (np.append(a, np.zeros(more)) for a in (running, total, counts))
+            at = slice(len(means_of_file))
+            running[at] = np.where(counts[at] > 0, (running[at] + means_of_file) / 2, means_of_file)
+            total[at] += means_of_file
+            counts[at] += 1
+        results = {"fold": running, "mean": total / counts}
+        return *(np.rint(results[m]).astype(np.int32) for m in methods), int(counts.max(initial=0))
+
+    result = ", ".join(f"{m} array<int>" for m in methods) + ", n_files int"
+    return fold_in_order(means.select(*keys, "tile", "path", "values"), [*keys, "tile"], ["path"], result, combine)
 
 
 def combine_blanks(frames: DataFrame, methods=("fold", "mean"), pages: int = BLANK_PAGES) -> DataFrame:
     """Fixed-pattern background per blank folder and channel, one row per method."""
-    files = blank_files(frames)
-    means = blank_file_means(frames, files, pages)
     methods = list(methods)
-    folded = fold_file_means_by(means, ["source", "c"], methods)
-    names = [f"v_{m}" for m in methods]
-    planes = positions_to_array(folded, ["source", "c"], names, names, {"n_files": F.max("n_files")})
-    per_method = F.array(*[F.struct(F.lit(m).alias("method"), F.col(f"v_{m}").alias("pixels")) for m in methods])
+    folded = fold_file_means(blank_file_means(frames, blank_files(frames), pages), ["source", "c"], methods)
+    planes = planes_of_tiles(folded, ["source", "c"], methods, {"n_files": F.max("n_files")})
+    per_method = F.array(*[F.struct(F.lit(m).alias("method"), F.col(m).alias("pixels")) for m in methods])
     return planes.select("source", "c", "n_files", F.explode(per_method).alias("_m")).select(
         "source", "c", "_m.method", "n_files", "_m.pixels"
     )
@@ -223,11 +210,10 @@ def calibrate_blank_sets(frames: DataFrame, pages: int = BLANK_PAGES, folders: D
     """Per blank folder and channel: the folded, rounded raw-resolution plane."""
     files = blank_files(frames, folders)
     extent = files.select("source", F.col("first_n_x").alias("n_x"), F.col("first_n_y").alias("n_y")).distinct()
-    means = blank_file_means(frames, files, pages)
-    folded = fold_file_means(means, ["source", "c"], "fold")
-    planes = positions_to_array(folded, ["source", "c"], "v", "pixels", {"n_files": F.max("n_files")})
+    folded = fold_file_means(blank_file_means(frames, files, pages), ["source", "c"], ["fold"])
+    planes = planes_of_tiles(folded, ["source", "c"], ["fold"], {"n_files": F.max("n_files")})
     return planes.join(extent, "source").select(
-        "source", "c", "n_x", "n_y", "n_files", "pixels"
+        "source", "c", "n_x", "n_y", "n_files", F.col("fold").alias("pixels")
     )
 
 

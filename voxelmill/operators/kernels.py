@@ -24,7 +24,8 @@ NO_CLIP_LO = -(1 << 62)
 NO_CLIP_HI = 1 << 62
 
 
-def _list_parts(arr: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+def list_parts(arr: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each list starts and ends, and the values of all lists."""
     offsets = arr.offsets.to_numpy(zero_copy_only=False).astype(np.int64)
     values = arr.values.to_numpy(zero_copy_only=False)
     return offsets, values
@@ -55,7 +56,7 @@ def transform_batch(batch: pa.RecordBatch, keep: list[str]) -> pa.RecordBatch:
     """
     n = batch.num_rows
     cols = {name: batch.column(name).to_numpy(zero_copy_only=False).astype(np.int64) for name in KERNEL_PARAMS}
-    offsets, values = _list_parts(batch.column("pixels"))
+    offsets, values = list_parts(batch.column("pixels"))
     b = np.maximum(cols["_b"], 1)
     out_nx = np.maximum(cols["_x1"] - cols["_x0"], 0) // b
     out_ny = np.maximum(cols["_y1"] - cols["_y0"], 0) // b
@@ -106,7 +107,7 @@ def partial_pixelwise(batches: Iterator[pa.RecordBatch], keys: list[str], how: s
             key_types = [batch.schema.field(k).type for k in keys]
         if batch.num_rows == 0:
             continue
-        offsets, values = _list_parts(batch.column("pixels"))
+        offsets, values = list_parts(batch.column("pixels"))
         lengths = np.diff(offsets)
         frame = batch.select(keys).to_pandas()
         frame["_len"] = lengths

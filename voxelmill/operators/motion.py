@@ -9,7 +9,6 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from voxelmill.operators.planes import distinct_planes
 from voxelmill.operators.volumes import raw_volume_planes
 
 # Successive volumes compared in one group, so that a long recording spreads over many tasks.
@@ -46,8 +45,7 @@ def slice_motion(frames: DataFrame, latest: DataFrame) -> DataFrame:
     Planes are grouped by stretches of volumes, and the first plane of a
     stretch also closes the stretch before.
     """
-    planes = distinct_planes(raw_volume_planes(frames, latest), key_source=frames).select(
-        "path", "c", "z", "t", "n_x", "n_y", "pixels")
+    planes = raw_volume_planes(frames, latest).select("path", "c", "z", "t", "n_x", "n_y", "pixels")
     group = F.floor(F.col("t") / VOLUMES_PER_GROUP)
     closes = (F.col("t") % VOLUMES_PER_GROUP == 0) & (F.col("t") > 0)
     grouped = planes.withColumn("group", F.explode(F.when(closes, F.array(group, group - 1)).otherwise(F.array(group))))

@@ -1,4 +1,4 @@
-"""Plane-level operators: validity, repeats, extents, pixel kernels, pixelwise folds.
+"""Plane-level operators: validity, repeats, extents and pixel kernels.
 
 A plane is one ``frame_pages`` row: ``pixels`` holds ``n_x * n_y`` values in
 row-major order, so pixel ``(x, y)`` is ``pixels[x * n_y + y]``.
@@ -6,12 +6,13 @@ row-major order, so pixel ``(x, y)`` is ``pixels[x * n_y + y]``.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxelmill.operators import kernels
-from voxelmill.operators.joins import broadcast_row_limit, checkpoint_counted
+from voxelmill.operators.joins import broadcast_checked, broadcast_row_limit, checkpoint_counted
 
 PLANE_KEY = ["path", "page", "c"]
 
@@ -71,6 +72,21 @@ def copy_span_filter(repeated: DataFrame, keys: list[str]) -> Column | None:
     return pred
 
 
+def _same_keys(keys: list[str], prefix: str) -> Column:
+    match = F.lit(True)
+    for i, k in enumerate(keys):
+        match = match & F.col(k).eqNullSafe(F.col(f"{prefix}{i}"))
+    return match
+
+
+def with_position(frames: DataFrame) -> DataFrame | None:
+    """``frames`` with the file and row that each row is stored in (``_file``, ``_row``); None if not read from files."""
+    try:
+        return frames.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    except AnalysisException:
+        return None
+
+
 def distinct_planes(frames: DataFrame, keys: list[str] | None = None, key_source: DataFrame | None = None) -> DataFrame:
     """One row per plane key.
 
@@ -81,13 +97,10 @@ def distinct_planes(frames: DataFrame, keys: list[str] | None = None, key_source
     ``frames``, such as the unfiltered scan):
 
     - no repeated key: ``frames`` is returned as it is;
-    - a bounded set: it is broadcast, planes with a key seen once pass
-      through without a shuffle, and only the copies go through an
-      aggregation (which keeps one copy per map task before its shuffle).
-      When the copies lie in few files, their scan reads only those files'
-      row groups;
-    - too many repeated keys to broadcast: every plane goes through that
-      aggregation.
+    - frames read from files: all copies of a key but the first are known by
+      their file and row, again from key columns alone, and the one scan of
+      the pixels leaves these rows out;
+    - other frames: see :func:`_merge_copies`.
     """
     keys = list(keys or PLANE_KEY)
     if "pixels" not in frames.columns:
@@ -98,12 +111,29 @@ def distinct_planes(frames: DataFrame, keys: list[str] | None = None, key_source
     repeated, n = checkpoint_counted(candidates, limit)
     if n == 0:
         return frames
-    if n > limit:
+    placed, places = with_position(frames), with_position(source.select(*keys))
+    if placed is None or places is None:
+        return _merge_copies(frames, keys, repeated, n <= limit)
+    flags = repeated.select(*[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)])
+    copies = places.join(F.broadcast(flags) if n <= limit else flags, _same_keys(keys, "_rk"), "left_semi")
+    order = F.row_number().over(Window.partitionBy(*keys).orderBy("_file", "_row"))
+    surplus = broadcast_checked(copies.withColumn("_copy", order).filter(F.col("_copy") > 1).select("_file", "_row"))
+    return placed.join(surplus, ["_file", "_row"], "left_anti").select(*frames.columns)
+
+
+def _merge_copies(frames: DataFrame, keys: list[str], repeated: DataFrame, few: bool) -> DataFrame:
+    """One row per plane key, for frames whose rows have no place in a file.
+
+    With ``few`` repeated keys, they are broadcast: planes with a key seen once
+    pass through without a shuffle, and only the copies go through an
+    aggregation (which keeps one copy per map task before its shuffle).  Where
+    the copies lie in few recordings, their scan reads only those.  Otherwise
+    every plane goes through that aggregation.
+    """
+    if not few:
         return frames.dropDuplicates(keys)
     flags = repeated.select(*[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)], F.lit(True).alias("_repeated"))
-    match = F.lit(True)
-    for i, k in enumerate(keys):
-        match = match & F.col(k).eqNullSafe(F.col(f"_rk{i}"))
+    match = _same_keys(keys, "_rk")
     once = frames.join(F.broadcast(flags), match, "left").filter(F.col("_repeated").isNull())
     pushed = copy_span_filter(repeated, keys)
     copy_rows = frames if pushed is None else frames.filter(pushed)
@@ -189,80 +219,6 @@ def transform_planes(
     return staged.mapInArrow(run, T.StructType(fields))
 
 
-def _fold_by(df: DataFrame, key_names: list[str], how: str) -> DataFrame:
-    """Per-task fold of the planes, then a shuffle keyed by ``(key_names, pos)``."""
-    staged = df.select(*key_names, "pixels")
-    fields = [staged.schema[k] for k in key_names] + [
-        T.StructField("n", T.LongType()),
-        T.StructField("acc", T.ArrayType(T.LongType())),
-    ]
-
-    def run(batches):
-        return kernels.partial_pixelwise(batches, key_names, how)
-
-    partial = staged.mapInArrow(run, T.StructType(fields))
-    exploded = partial.select(*key_names, "n", F.posexplode("acc").alias("pos", "v"))
-    fold = F.sum("v") if how == "sum" else F.max("v")
-    return exploded.groupBy(*key_names, "pos").agg(fold.alias("value"), F.sum("n").alias("n"))
-
-
-def pixelwise(df: DataFrame, keys: list[str], how: str = "sum", key_source: DataFrame | None = None) -> DataFrame:
-    """Elementwise fold of the planes of each ``keys`` group, one row per pixel position.
-
-    Returns ``keys, pos, value, n`` where ``value`` is the sum (or maximum) of
-    ``pixels[pos]`` over the group's planes that have position ``pos`` and
-    ``n`` counts them.  Each task first folds its own planes (NumPy), then
-    the shuffle is keyed by ``(group, pos)``: a hot group is spread over all
-    reducers by position instead of landing on one.
-
-    The shuffle carries one row per position and task, so its rows are kept
-    narrow when ``key_source`` is given: a table holding at least every
-    group of ``df`` in its key columns, read without pixels (such as the
-    raw frames' keys).  Its groups are numbered in a small, size-checked
-    table that is broadcast, the fold runs on that number, and the keys are
-    joined back after the shuffle.  Without ``key_source``, or when the
-    groups are too many to broadcast, the fold runs on the keys themselves
-    (numbering from ``df`` would read its pixels a second time).
-    """
-    if how not in ("sum", "max"):
-        raise ValueError(f"unknown fold {how!r}")
-    key_names = list(keys)
-    if key_source is None:
-        return _fold_by(df, key_names, how)
-    groups = key_source.select(*key_names).distinct()
-    limit = broadcast_row_limit(groups)
-    numbered, n = checkpoint_counted(groups.withColumn("_gid", F.monotonically_increasing_id()), limit)
-    if n > limit:
-        return _fold_by(df, key_names, how)
-    ids = F.broadcast(numbered.select(*[F.col(k).alias(f"_gk{i}") for i, k in enumerate(key_names)], "_gid"))
-    match = F.lit(True)
-    for i, k in enumerate(key_names):
-        match = match & F.col(k).eqNullSafe(F.col(f"_gk{i}"))
-    folded = _fold_by(df.join(ids, match).select("_gid", "pixels"), ["_gid"], how)
-    return folded.join(F.broadcast(numbered), "_gid").select(*key_names, "pos", "value", "n")
-
-
-def positions_to_array(
-    df: DataFrame, keys: list[str], value: str | list[str], alias: str | list[str], extra: dict[str, Column] | None = None
-) -> DataFrame:
-    """Regroup ``(keys, pos, value...)`` rows into arrays per group, in position order.
-
-    ``value`` and ``alias`` may name several columns, gathered together.
-    ``extra`` adds aggregates computed in the same pass (such as a count),
-    so the positions are grouped once.  A group holds one plane's worth of
-    values, bounded by the plane size.
-    """
-    values = [value] if isinstance(value, str) else list(value)
-    aliases = [alias] if isinstance(alias, str) else list(alias)
-    ordered = F.array_sort(F.collect_list(F.struct("pos", *values)))
-    def field(name):
-        return lambda e: e[name]
-
-    arrays = [F.transform(ordered, field(v)).alias(a) for v, a in zip(values, aliases)]
-    more = [c.alias(name) for name, c in (extra or {}).items()]
-    return df.groupBy(*keys).agg(*arrays, *more)
-
-
 def clip_pixels(pixels, lo, hi) -> Column:
     """Clamp every value to ``[lo, hi]``, both ends included."""
     return F.transform(_col(pixels), lambda v: F.least(F.greatest(v, _col(lo)), _col(hi)))

@@ -21,10 +21,10 @@ from voxelmill.operators.background import (
     calibrate_blank_sets,
     expand_level,
     latest_stored,
-    mean_positions,
     raw_recording_levels,
     uniform_levels,
 )
+from voxelmill.operators.folds import fold_planes
 from voxelmill.operators.joins import broadcast_checked
 from voxelmill.operators.planes import clean_planes, file_summary, transform_planes
 from voxelmill.plans.requests import runnable, with_path
@@ -99,8 +99,8 @@ def approx_channel_percentile(frames: DataFrame, percent: float = DEFAULT_PERCEN
     ``percentile_approx`` is a mergeable sketch: its rank error is at most
     ``1/accuracy`` of the values, and it never needs a sorted copy.
     """
-    pos = mean_positions(clean_planes(frames).select("path", "c", "pixels"), ["path", "c"], frames)
-    return pos.groupBy("path", "c").agg(F.percentile_approx("m", percent / 100.0, accuracy).alias("q"))
+    means = fold_planes(clean_planes(frames), ["path", "c"], "mean").select("path", "c", F.explode("values").alias("m"))
+    return means.groupBy("path", "c").agg(F.percentile_approx("m", percent / 100.0, accuracy).alias("q"))
 
 
 def bin_and_subtract(frames: DataFrame, binsize: int = 3, bitdepth: int = 12) -> DataFrame:
