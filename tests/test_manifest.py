@@ -53,3 +53,10 @@ def test_manifest_driven_routing_skips_missing_primaries_with_their_children(spa
     assert {(r.id, r.role) for r in manifest.missing_children(files, rows).collect()} == {
         ("2031-07-04-50", "primary"), ("2031-07-04-54", "child")}
     assert [r.recording for r in manifest.unlisted_files(files, rows).collect()] == ["2031-07-04-59"]
+
+
+def test_a_primary_with_an_empty_section_beside_a_full_one_has_children(spark):
+    text = '"2031-07-04-60":\n{\n}\n"2031-07-04-60":\n{\nhead = "2031-07-04-61"\n}\n"2031-07-04-62":\n"2031-07-04-62":'
+    rows = manifest.read_manifest(lines_of(spark, text)).collect()
+    assert sorted((r.line_no, r.parent, r.child) for r in rows) == [
+        (6, "2031-07-04-60", "2031-07-04-61"), (8, "2031-07-04-62", None)]

@@ -2,7 +2,13 @@
 
 import datetime as dt
 
-from voxelmill.plans.backgrounds import upsert_background_store
+import pytest
+from pyspark.sql import functions as F
+
+from voxelmill import jobs
+from voxelmill.plans.backgrounds import resolve_background
+from voxelmill.sources.background_store import merge_backgrounds, read_background, read_store, write_background
+from voxelmill.sources.tables import Tables
 
 STORED = "source string, c int, binsize int, params string, n_x int, n_y int, pixels array<int>, written_at timestamp"
 NEW = "source string, c int, binsize int, params string, n_x int, n_y int, pixels array<int>"
@@ -39,7 +45,7 @@ def test_upsert_replaces_matching_keys_and_keeps_the_latest_of_the_rest(spark):
     )
     got = {
         (r.source, r.c, r.binsize, r.params): (r.n_x, r.n_y, list(r.pixels), r.written_at)
-        for r in upsert_background_store(stored, new, RUN).collect()
+        for r in merge_backgrounds(stored, new.withColumn("written_at", F.lit(RUN))).collect()
     }
     assert got == {
         ("/s/a", 0, 3, "uniform"): (1, 2, [4, 4], RUN),
@@ -59,5 +65,32 @@ def test_upsert_with_no_new_entries_keeps_one_row_per_key(spark):
         STORED,
     )
     new = spark.createDataFrame([], NEW)
-    rows = upsert_background_store(stored, new, RUN).collect()
+    rows = merge_backgrounds(stored, new.withColumn("written_at", F.lit(RUN))).collect()
     assert [(r.source, list(r.pixels), r.written_at) for r in rows] == [("/s/a", [1], T1)]
+
+
+def test_a_failed_write_leaves_the_store_whole(spark, tmp_path):
+    store = str(tmp_path / "store")
+    old = spark.createDataFrame([("a", 0, 3, "p", 1, 1, [1]), ("b", 0, 3, "p", 1, 1, [2])], NEW)
+    write_background(old, store, T1)
+    broken = old.withColumn("n_x", F.when(F.col("source") == "b", F.raise_error(F.lit("made to fail"))).otherwise(F.col("n_x")))
+    with pytest.raises(Exception, match="made to fail"):
+        write_background(broken, store, T2)
+    assert sorted((r.source, r.written_at) for r in read_store(spark, store).collect()) == [("a", T1), ("b", T1)]
+    write_background(old, store, T2)
+    rows = read_background(spark, store).collect()
+    assert sorted((r.source, list(r.pixels), r.written_at) for r in rows) == [("a", [1], T2), ("b", [2], T2)]
+
+
+def test_the_next_run_reuses_what_a_run_made(spark, sf0001):
+    t = Tables(spark, sf0001)
+    before = resolve_background(t.plane_index, t.run_requests, t.stored_backgrounds)
+    result = jobs.keep_run_backgrounds(spark, sf0001).cache()
+    old = {(r.source, r.c, r.binsize, r.params) for r in t.stored_backgrounds.collect()}
+    assert old <= {(r.source, r.c, r.binsize, r.params) for r in result.collect()}
+    store = result.drop("is_new").withColumn("written_at", F.lit(RUN))
+    after = resolve_background(t.plane_index, t.run_requests, store)
+    counts = [{r.choice: r["count"] for r in chosen.groupBy("choice").count().collect()} for chosen in (before, after)]
+    assert counts[0]["estimate"] > 0 and counts[1]["stored"] > counts[0].get("stored", 0)
+    blank = {r.source for r in before.filter("choice = 'blank'").select("source").distinct().collect()}
+    assert {r.source for r in result.filter("is_new and params like 'method=%'").collect()} == blank

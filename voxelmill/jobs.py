@@ -22,7 +22,7 @@ from voxelmill.operators import volumes as vol
 from voxelmill.plans import backgrounds as pbg
 from voxelmill.plans import outputs as out
 from voxelmill.plans import requests as req
-from voxelmill.plans import resolved, runs
+from voxelmill.plans import kept, queue, references, resolved, runs
 from voxelmill.plans import session as ses
 from voxelmill.session import work_dir
 from voxelmill.sources import background_store as bstore
@@ -196,14 +196,19 @@ def check_blank_shapes(spark, tables_dir) -> DataFrame:
 
 
 def calibrate_blank_sets(spark, tables_dir) -> DataFrame:
-    """Fixed-pattern background of every blank folder; a folder without a usable file is an error."""
-    bg.require_usable_blanks(_t(spark, tables_dir).frame_pages)
-    return bg.calibrate_blank_sets(_t(spark, tables_dir).frame_pages)
+    """Fixed-pattern background of every blank folder, also stored; a folder without a usable file is an error."""
+    frames = _t(spark, tables_dir).frame_pages
+    bg.require_usable_blanks(frames)
+    calibrated = bg.calibrate_blank_sets(frames).checkpoint()
+    bstore.write_background(kept.blank_entries(calibrated), work_dir(spark, "background-store"))
+    return calibrated
 
 
 def estimate_uniform_backgrounds(spark, tables_dir) -> DataFrame:
-    """Flat 3 x 3-binned background of every raw recording."""
-    return pbg.estimate_uniform_backgrounds(_t(spark, tables_dir).frame_pages, 3)
+    """Flat 3 x 3-binned background of every raw recording, also stored."""
+    estimated = pbg.estimate_uniform_backgrounds(_t(spark, tables_dir).frame_pages, 3).checkpoint()
+    bstore.write_background(pbg.as_store_entries(estimated), work_dir(spark, "background-store"))
+    return estimated
 
 
 def expand_background(spark, tables_dir) -> DataFrame:
@@ -262,40 +267,46 @@ def _run_time(stored: DataFrame) -> _dt.datetime:
     return run_time
 
 
-def store_uniform_backgrounds(spark, tables_dir) -> DataFrame:
-    """Write a background store (the stored backgrounds plus new uniform estimates) and read it back.
+def _store_with(spark, tables_dir, entries) -> tuple[str, _dt.datetime]:
+    """A store of the backgrounds from earlier runs and the new ``entries``, and the time these got."""
+    stored, store = _t(spark, tables_dir).stored_backgrounds, work_dir(spark, "background-store")
+    run_time = _run_time(stored)
+    bstore.write_background(stored, store)
+    bstore.write_background(entries, store, run_time)
+    return store, run_time
 
-    The store is a Parquet folder under the session's checkpoint root,
-    partitioned by bin size; the result is its current entry per source,
-    channel and bin size.
-    """
-    t = _t(spark, tables_dir)
-    store = work_dir(spark, "background-store")
-    bstore.write_background(t.stored_backgrounds, store)
-    bstore.write_background(pbg.uniform_store_entries(t.frame_pages), store, _run_time(t.stored_backgrounds))
+
+def store_uniform_backgrounds(spark, tables_dir) -> DataFrame:
+    """Store new uniform estimates beside the stored backgrounds; the current entry of each source, channel and bin size."""
+    store, _ = _store_with(spark, tables_dir, pbg.uniform_store_entries(_t(spark, tables_dir).frame_pages))
     return bstore.read_background(spark, store)
 
 
 def upsert_background_store(spark, tables_dir) -> DataFrame:
-    """The background store merged with newly estimated uniform backgrounds."""
+    """The background store merged with newly estimated uniform backgrounds, as written."""
+    store, _ = _store_with(spark, tables_dir, pbg.uniform_store_entries(_t(spark, tables_dir).frame_pages))
+    return bstore.read_store(spark, store).select("source", "c", "binsize", "params", "n_x", "n_y", "pixels")
+
+
+def keep_run_backgrounds(spark, tables_dir) -> DataFrame:
+    """The background store after a run over all requests, with every background that the run made (``is_new``)."""
     t = _t(spark, tables_dir)
-    stored = t.stored_backgrounds
-    run_time = _run_time(stored)
-    return pbg.upsert_background_store(stored, pbg.uniform_store_entries(t.frame_pages), run_time).select(
-        "source", "c", "binsize", "params", "n_x", "n_y", "pixels"
-    )
+    made = kept.run_backgrounds(t.frame_pages, t.plane_index, t.run_requests, t.stored_backgrounds)
+    store, run_time = _store_with(spark, tables_dir, made)
+    return bstore.read_store(spark, store).select(
+        "source", "c", "binsize", "params", "n_x", "n_y", "pixels", (F.col("written_at") == F.lit(run_time)).alias("is_new"))
 
 
 def resolve_background(spark, tables_dir) -> DataFrame:
     """Background choice per request and channel."""
     t = _t(spark, tables_dir)
-    return pbg.resolve_background(t.frame_pages, t.run_requests, t.stored_backgrounds)
+    return pbg.resolve_background(t.plane_index, t.run_requests, t.stored_backgrounds)
 
 
 def check_background_shape(spark, tables_dir) -> DataFrame:
     """Requests whose binned extent differs from their stored background."""
     t = _t(spark, tables_dir)
-    return pbg.check_background_shape(t.frame_pages, t.run_requests, t.stored_backgrounds)
+    return pbg.check_background_shape(t.plane_index, t.run_requests, t.stored_backgrounds)
 
 
 def stale_backgrounds_report(spark, tables_dir) -> DataFrame:
@@ -332,16 +343,35 @@ def preprocess_requests(spark, tables_dir) -> DataFrame:
     return runs.write_requests(t.frame_pages, t.run_requests, root + "/files", root + "/table").select(*VOLUME_COLUMNS)
 
 
+def run_request_queue(spark, tables_dir) -> DataFrame:
+    """Refuse invalid requests, run the latest valid one of each recording, and report every request's outcome."""
+    t = _t(spark, tables_dir)
+    return queue.run_queue(t.frame_pages, t.plane_index, t.run_requests, t.scope_files, work_dir(spark, "queue"))
+
+
+def label_reference_volumes(spark, tables_dir) -> DataFrame:
+    """Mean volume over time of every labelled child recording, per primary, label and channel."""
+    t = _t(spark, tables_dir)
+    return references.reference_volumes(t.frame_pages, manifest.read_manifest(t.session_manifests), t.run_requests)
+
+
+def children_without_volumes_report(spark, tables_dir) -> DataFrame:
+    """Labelled children that gave no reference volume."""
+    t = _t(spark, tables_dir)
+    rows = manifest.read_manifest(t.session_manifests)
+    return references.children_without_volumes(references.reference_volumes(t.frame_pages, rows, t.run_requests), rows)
+
+
 def preprocess_with_resolved_background(spark, tables_dir) -> DataFrame:
     """Corrected volumes of every request, minus the background chosen for each channel."""
     t = _t(spark, tables_dir)
-    return resolved.preprocess_with_resolved_background(t.frame_pages, t.run_requests, t.stored_backgrounds)
+    return resolved.preprocess_with_resolved_background(t.frame_pages, t.run_requests, t.stored_backgrounds, t.plane_index)
 
 
 def unfitting_backgrounds_report(spark, tables_dir) -> DataFrame:
     """Requests and channels left uncorrected because their chosen background does not fit."""
     t = _t(spark, tables_dir)
-    return resolved.unfitting_backgrounds(t.frame_pages, t.run_requests, t.stored_backgrounds)
+    return resolved.unfitting_backgrounds(t.frame_pages, t.run_requests, t.stored_backgrounds, t.plane_index)
 
 
 def slice_motion_report(spark, tables_dir) -> DataFrame:
@@ -359,19 +389,19 @@ def preprocess(spark, tables_dir) -> DataFrame:
 def planned_volume_files(spark, tables_dir) -> DataFrame:
     """Output files each request will write."""
     t = _t(spark, tables_dir)
-    return out.planned_volume_files(t.frame_pages, t.run_requests)
+    return out.planned_volume_files(t.plane_index, t.run_requests)
 
 
 def unwritten_volumes_report(spark, tables_dir) -> DataFrame:
     """Volumes that requests ask for but that cannot be written, with the reason."""
     t = _t(spark, tables_dir)
-    return out.unwritten_volumes(t.frame_pages, t.run_requests)
+    return out.unwritten_volumes(t.frame_pages, t.run_requests, t.plane_index)
 
 
 def output_file_collisions(spark, tables_dir) -> DataFrame:
     """Output files more than one request would write."""
     t = _t(spark, tables_dir)
-    return out.output_file_collisions(t.frame_pages, t.run_requests)
+    return out.output_file_collisions(t.plane_index, t.run_requests)
 
 
 def resume_preprocessing(spark, tables_dir) -> DataFrame:
@@ -379,7 +409,8 @@ def resume_preprocessing(spark, tables_dir) -> DataFrame:
     t = _t(spark, tables_dir)
     root = work_dir(spark, "resumed")
     t.volume_writes.write.parquet(root + "/log")
-    return runs.resume(t.frame_pages, t.run_requests, t.volume_writes, root + "/files", root + "/table", root + "/log")
+    return runs.resume(
+        t.frame_pages, t.plane_index, t.run_requests, t.volume_writes, root + "/files", root + "/table", root + "/log")
 
 
 def write_log_status(spark, tables_dir) -> DataFrame:
@@ -400,7 +431,7 @@ def recording_prefix(spark, tables_dir) -> DataFrame:
 def partial_volume_report(spark, tables_dir) -> DataFrame:
     """Whole volumes, leftover pages and incomplete volumes per request."""
     t = _t(spark, tables_dir)
-    return out.partial_volume_report(t.frame_pages, t.run_requests)
+    return out.partial_volume_report(t.plane_index, t.run_requests)
 
 
 def volume_intensity_summary(spark, tables_dir) -> DataFrame:

@@ -19,7 +19,7 @@ from voxelmill.functions.levels import interpolated_percentile, quantize_level
 from voxelmill.functions.paths import folder, is_blank_file
 from voxelmill.operators.folds import fold_in_order, fold_planes, planes_of_tiles
 from voxelmill.operators.joins import broadcast_checked
-from voxelmill.operators.planes import clean_planes, file_summary, valid_planes
+from voxelmill.operators.planes import clean_planes, file_summary, page_ranges, valid_planes
 
 # Pages used for the uniform estimate and for blank calibration.
 UNIFORM_PAGES = 400
@@ -53,9 +53,16 @@ def mean_frame(frames: DataFrame) -> DataFrame:
     return means.select(*keys, "n_planes", F.col("values").alias("means"))
 
 
-def head_planes(frames: DataFrame, pages: int = UNIFORM_PAGES) -> DataFrame:
-    """Distinct valid planes among the first ``pages`` pages (the filter reaches the scan)."""
-    return clean_planes(frames.filter(F.col("page") < pages))
+def head_planes(frames: DataFrame, pages: int = UNIFORM_PAGES, paths: DataFrame | None = None) -> DataFrame:
+    """Distinct valid planes among the first ``pages`` pages (the filter reaches the scan).
+
+    With ``paths`` (``path``, small enough to broadcast or checkpointed), only
+    these files are read.
+    """
+    if paths is None:
+        return clean_planes(frames.filter(F.col("page") < pages))
+    ranges = page_ranges(paths.select("path", F.lit(0).alias("page_lo"), F.lit(pages).alias("page_hi")))
+    return clean_planes(frames.filter(ranges & (F.col("page") < pages))).join(paths, "path", "left_semi")
 
 
 def channel_percentile(frames: DataFrame, percent: float = DEFAULT_PERCENTILE, pages: int = UNIFORM_PAGES) -> DataFrame:
@@ -76,8 +83,8 @@ def background_drift(frames: DataFrame, percent: float = DEFAULT_PERCENTILE, pag
     """
     head = channel_percentile(frames, percent, pages).withColumnRenamed("q", "head_q")
     ends = broadcast_checked(file_summary(frames).select("path", "n_pages"))
-    tail_rows = frames.join(ends, "path").filter(F.col("page") >= F.col("n_pages") - pages).drop("n_pages")
-    tail = sorted_means(clean_planes(tail_rows), ["path", "c"]).select(
+    tail_planes = clean_planes(frames).join(ends, "path").filter(F.col("page") >= F.col("n_pages") - pages)
+    tail = sorted_means(tail_planes, ["path", "c"]).select(
         "path", "c", interpolated_percentile("sorted_means", F.lit(percent)).alias("tail_q")
     )
     both = head.join(tail, ["path", "c"], "full")
@@ -108,8 +115,7 @@ def uniform_levels(
     """
     wanted = recordings.select("path").distinct()
     paths = F.broadcast(wanted) if checked else broadcast_checked(wanted)
-    wanted_frames = frames.join(paths, "path", "left_semi")
-    sm = sorted_means(head_planes(wanted_frames, pages), ["path", "c"])
+    sm = sorted_means(head_planes(frames, pages, paths), ["path", "c"])
     joined = recordings.join(sm, "path")
     q = interpolated_percentile("sorted_means", F.col("bg_percentile"))
     return joined.withColumn("q", q).drop("sorted_means").withColumn("level", quantize_level("q"))
@@ -162,7 +168,7 @@ def check_blank_shapes(frames: DataFrame) -> DataFrame:
 def blank_file_means(frames: DataFrame, files: DataFrame, pages: int = BLANK_PAGES) -> DataFrame:
     """Per usable blank file and channel: the mean image in tiles, ``source, path, c, tile, values``."""
     usable = broadcast_checked(files.filter("usable").select("path", "source"))
-    planes = head_planes(frames.join(usable.select("path"), "path", "left_semi"), pages)
+    planes = head_planes(frames, pages, usable.select("path"))
     return fold_planes(planes, ["path", "c"], "mean").drop("n").join(usable, "path")
 
 

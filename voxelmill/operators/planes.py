@@ -19,6 +19,9 @@ PLANE_KEY = ["path", "page", "c"]
 # Largest number of files whose names are pushed into a Parquet scan as a filter.
 MAX_PUSHED_PATHS = 512
 
+# Most page ranges pushed into one scan.
+MAX_RANGES = 32
+
 
 def _col(c) -> Column:
     if isinstance(c, Column):
@@ -35,7 +38,26 @@ def is_valid_plane(pixels="pixels", n_x="n_x", n_y="n_y") -> Column:
 
 
 def valid_planes(frames: DataFrame) -> DataFrame:
-    return frames.filter(is_valid_plane())
+    """The usable planes of a frames table, or of a plane index, which knows them without pixels."""
+    return frames.filter(is_valid_plane() if "pixels" in frames.columns else F.col("valid"))
+
+
+def page_ranges(settings: DataFrame, max_ranges: int = MAX_RANGES) -> Column:
+    """A predicate for the frames scan that covers the pages of every request.
+
+    ``settings`` holds ``path``, ``page_lo`` and ``page_hi``.  Parquet compares
+    the ranges with row-group statistics, so files and pages that nobody asked
+    for are skipped at the source.  Neighbouring files share a range when there
+    are more than ``max_ranges``, so the predicate stays short however many
+    requests there are; the join with the settings applies the exact bounds.
+    """
+    files = settings.filter("page_lo < page_hi").groupBy("path").agg(F.min("page_lo").alias("lo"), F.max("page_hi").alias("hi"))
+    ranges = files.repartitionByRange(max_ranges, "path").groupBy(F.spark_partition_id().alias("range")).agg(
+        F.min("path").alias("first"), F.max("path").alias("last"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
+    wanted = F.lit(False)
+    for r in ranges.collect():
+        wanted = wanted | (F.col("path").between(r["first"], r["last"]) & (F.col("page") >= r["lo"]) & (F.col("page") < r["hi"]))
+    return wanted
 
 
 def repeated_keys(frames: DataFrame, keys: list[str]) -> DataFrame:

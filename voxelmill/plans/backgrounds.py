@@ -170,7 +170,7 @@ def _request_extents(frames: DataFrame, requests: DataFrame) -> DataFrame:
 def check_background_shape(frames: DataFrame, requests: DataFrame, stored: DataFrame) -> DataFrame:
     """Requests whose binned frame extent differs from the stored background they would use."""
     r = _request_extents(frames, requests)
-    bg = latest_stored_any(stored, ["source", "c", "binsize"]).select(
+    bg = latest_stored_any(stored.drop("pixels"), ["source", "c", "binsize"]).select(
         F.col("source").alias("recording"), "c", "binsize", F.col("n_x").alias("bg_n_x"), F.col("n_y").alias("bg_n_y")
     )
     j = r.join(bg, ["recording", "binsize"])
@@ -192,7 +192,7 @@ def resolve_background(frames: DataFrame, requests: DataFrame, stored: DataFrame
     calibrated = blank_channels(frames, folders=folders).select(
         F.col("source").alias("folder"), "c", F.lit(True).alias("has_blank")
     )
-    bg = latest_stored_any(stored, ["source", "c", "binsize"]).select(
+    bg = latest_stored_any(stored.drop("pixels"), ["source", "c", "binsize"]).select(
         F.col("source").alias("recording"), "c", "binsize", F.col("n_x").alias("bg_n_x"),
         F.col("n_y").alias("bg_n_y"), F.col("params").alias("bg_params"),
     )
@@ -214,7 +214,7 @@ def resolve_background(frames: DataFrame, requests: DataFrame, stored: DataFrame
 
 def stale_backgrounds(stored: DataFrame, requests: DataFrame, frames: DataFrame) -> DataFrame:
     """Latest stored backgrounds of recordings that no request of the file could reuse."""
-    cand = latest_stored_any(stored, ["source", "c", "binsize"])
+    cand = latest_stored_any(stored.drop("pixels"), ["source", "c", "binsize"])
     paths = frames.select("path").distinct().withColumn("source", recording_id("path"))
     cand = cand.join(paths.select("source").distinct(), "source", "left_semi")
     r = _request_extents(frames, requests).select(
@@ -241,26 +241,13 @@ def fixed_pattern_background(frames: DataFrame, requests: DataFrame) -> DataFram
     )
 
 
-def upsert_background_store(stored: DataFrame, new_entries: DataFrame, written_at) -> DataFrame:
-    """Merge new entries into the store; one row per (source, c, binsize, params).
-
-    A new entry replaces the stored ones with the same key; other keys keep
-    their latest stored row (ties: greatest pixels).
-    """
-    keys = ["source", "c", "binsize", "params"]
-    new = new_entries.select(*keys, "n_x", "n_y", "pixels").withColumn("written_at", F.lit(written_at).cast("timestamp"))
-    old = stored.select(*keys, "n_x", "n_y", "pixels", F.col("written_at").cast("timestamp").alias("written_at"))
-    old = old.join(new.select(*keys), keys, "left_anti")
-    best = F.max_by(F.struct("n_x", "n_y", "pixels", "written_at"), F.struct("written_at", "pixels"))
-    kept = old.groupBy(*keys).agg(best.alias("_b")).select(
-        *keys, "_b.n_x", "_b.n_y", "_b.pixels", "_b.written_at"
+def as_store_entries(estimated: DataFrame) -> DataFrame:
+    """What :func:`estimate_uniform_backgrounds` returned, shaped as store entries."""
+    return estimated.withColumn("params", F.lit(UNIFORM_PARAMS)).select(
+        "source", "c", "binsize", "params", "n_x", "n_y", "pixels"
     )
-    return kept.unionByName(new)
 
 
 def uniform_store_entries(frames: DataFrame) -> DataFrame:
     """Newly estimated uniform backgrounds shaped as store entries."""
-    est = estimate_uniform_backgrounds(frames)
-    return est.withColumn("params", F.lit(UNIFORM_PARAMS)).select(
-        "source", "c", "binsize", "params", "n_x", "n_y", "pixels"
-    )
+    return as_store_entries(estimate_uniform_backgrounds(frames))

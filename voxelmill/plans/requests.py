@@ -18,7 +18,7 @@ from voxelmill.functions.paths import recording_id, strip_space
 from voxelmill.functions.slices import slice_range
 from voxelmill.operators.background import uniform_levels
 from voxelmill.operators.joins import broadcast_checked
-from voxelmill.operators.planes import distinct_planes, file_summary, is_valid_plane, transform_planes
+from voxelmill.operators.planes import distinct_planes, file_summary, is_valid_plane, page_ranges, transform_planes
 from voxelmill.operators.volumes import assemble
 
 REQUEST_FIELDS = [
@@ -33,9 +33,6 @@ PLANE_SETTINGS = [
     "binsize", "bitdepth", "x_start", "x_end", "y_start", "y_end",
 ]
 
-# Most page ranges pushed into one scan.
-MAX_RANGES = 32
-
 
 def with_path(requests: DataFrame) -> DataFrame:
     """Add ``path``: the request's input path without surrounding white space."""
@@ -186,24 +183,6 @@ def preprocess_requests(
     return volumes.select(key, "recording", "t", "c", "n_x", "n_y", "n_z", "pixels")
 
 
-def page_ranges(settings: DataFrame, max_ranges: int = MAX_RANGES) -> Column:
-    """A predicate for the frames scan that covers the pages of every request.
-
-    ``settings`` holds ``path``, ``page_lo`` and ``page_hi``.  Parquet compares
-    the ranges with row-group statistics, so files and pages that nobody asked
-    for are skipped at the source.  Neighbouring files share a range when there
-    are more than ``max_ranges``, so the predicate stays short however many
-    requests there are; the join with the settings applies the exact bounds.
-    """
-    files = settings.filter("page_lo < page_hi").groupBy("path").agg(F.min("page_lo").alias("lo"), F.max("page_hi").alias("hi"))
-    ranges = files.repartitionByRange(max_ranges, "path").groupBy(F.spark_partition_id().alias("range")).agg(
-        F.min("path").alias("first"), F.max("path").alias("last"), F.min("lo").alias("lo"), F.max("hi").alias("hi"))
-    wanted = F.lit(False)
-    for r in ranges.collect():
-        wanted = wanted | (F.col("path").between(r["first"], r["last"]) & (F.col("page") >= r["lo"]) & (F.col("page") < r["hi"]))
-    return wanted
-
-
 def read_request_frames(frames: DataFrame, requests: DataFrame) -> DataFrame:
     """The frames of each request's time range (invalid planes kept, repeats once).
 

@@ -82,19 +82,22 @@ def _subtract_first_slice(volumes: DataFrame) -> DataFrame:
     return volumes.mapInArrow(subtract, volumes.schema).withColumn("n_z", F.col("n_z") - 1)
 
 
-def _settings_and_choices(frames: DataFrame, requests: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    settings = broadcast_checked(request_settings(requests, frames).filter("n_zk > 0"))
-    return settings, broadcast_checked(resolve_background(frames, requests, stored))
+def _settings_and_choices(index: DataFrame, requests: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
+    settings = broadcast_checked(request_settings(requests, index).filter("n_zk > 0"))
+    return settings, broadcast_checked(resolve_background(index, requests, stored))
 
 
-def preprocess_with_resolved_background(frames: DataFrame, requests: DataFrame, stored: DataFrame) -> DataFrame:
+def preprocess_with_resolved_background(
+    frames: DataFrame, requests: DataFrame, stored: DataFrame, index: DataFrame | None = None
+) -> DataFrame:
     """Corrected volumes per (request, t, c), minus the background that was chosen for them.
 
     The choice is a blank calibration, a stored background or a new flat
     estimate.  Volumes whose background does not fit are left out and listed
-    by :func:`unfitting_backgrounds`.
+    by :func:`unfitting_backgrounds`.  With the plane ``index`` of the frames, the
+    choice reads no pixels.
     """
-    settings, choices = _settings_and_choices(frames, requests, stored)
+    settings, choices = _settings_and_choices(frames if index is None else index, requests, stored)
     keys = ["request_id", "recording", "t", "c", "bitdepth"]
     pages = select_request_pages(frames.filter(is_valid_plane()), settings, ["request_id", *PLANE_SETTINGS], checked=True)
     planes = crop_and_bin(pages, [*keys, "z", "n_zk"]).withColumn("z", F.col("z") + 1)
@@ -111,9 +114,11 @@ def preprocess_with_resolved_background(frames: DataFrame, requests: DataFrame,
         "request_id", "recording", "t", "c", "n_x", "n_y", "n_z", "pixels", "choice")
 
 
-def unfitting_backgrounds(frames: DataFrame, requests: DataFrame, stored: DataFrame) -> DataFrame:
+def unfitting_backgrounds(
+    frames: DataFrame, requests: DataFrame, stored: DataFrame, index: DataFrame | None = None
+) -> DataFrame:
     """Requests and channels left uncorrected because their chosen background does not fit or cannot be made."""
-    settings, choices = _settings_and_choices(frames, requests, stored)
+    settings, choices = _settings_and_choices(frames if index is None else index, requests, stored)
     fitting = chosen_backgrounds(frames, settings, choices, stored).select("request_id", "c")
     asked = choices.join(settings.filter("t_lo < t_hi").select("request_id"), "request_id", "left_semi")
     return asked.join(fitting, ["request_id", "c"], "left_anti").select("request_id", "c", "choice", strip_trailing_slash("source").alias("source"))

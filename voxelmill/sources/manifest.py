@@ -52,31 +52,25 @@ def read_manifest(lines: DataFrame) -> DataFrame:
     """Manifest rows ``manifest_path, line_no, parent, label, child``.
 
     Each ``LABEL="VALUE"`` line with a non-empty value under a primary gives
-    a row; a primary without any child row gives one row with null label
-    and child at its header line.  Lines before any primary are ignored.
+    a row; a primary without any child, in all its sections, gives one row with
+    null label and child at its first header line.  Lines before any primary are ignored.
     """
     s = assign_sections(lines)
-    sec_start = F.last(F.when(F.col("header").isNotNull(), F.col("line_no")), ignorenulls=True).over(
-        Window.partitionBy("manifest_path").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
-    )
-    s = s.withColumn("section_line", sec_start)
     label = F.regexp_extract("cleaned", CHILD_PATTERN, 1)
     value = F.regexp_extract("cleaned", CHILD_PATTERN, 2)
     is_child = F.col("cleaned").rlike(CHILD_PATTERN) & (value != "") & F.col("section").isNotNull()
     children = s.filter(is_child).select(
         "manifest_path", "line_no", F.col("section").alias("parent"), label.alias("label"), value.alias("child"),
-        "section_line",
-    )
-    headers = s.filter(F.col("header").isNotNull()).select(
-        "manifest_path", "line_no", F.col("header").alias("parent"), F.col("line_no").alias("section_line")
     )
-    childless = headers.join(
-        children.select("manifest_path", "section_line").distinct(), ["manifest_path", "section_line"], "left_anti"
+    primaries = s.filter(F.col("header").isNotNull()).groupBy("manifest_path", F.col("header").alias("parent")).agg(
+        F.min("line_no").alias("line_no"))
+    childless = primaries.join(
+        children.select("manifest_path", "parent").distinct(), ["manifest_path", "parent"], "left_anti"
     ).select(
         "manifest_path", "line_no", "parent", F.lit(None).cast("string").alias("label"),
         F.lit(None).cast("string").alias("child"),
     )
-    return children.drop("section_line").unionByName(childless)
+    return children.unionByName(childless)
 
 
 def list_primaries(lines: DataFrame) -> DataFrame:

@@ -15,8 +15,9 @@ kids AS (
 man AS (
   SELECT manifest_path, line_no, parent, label, child FROM kids
   UNION ALL
-  SELECT manifest_path, line_no, header, NULL, NULL FROM s
-  WHERE header IS NOT NULL AND NOT EXISTS (SELECT 1 FROM kids k WHERE k.manifest_path = s.manifest_path AND k.sec_line = s.line_no)
+  SELECT manifest_path, min(line_no), header, NULL, NULL FROM s
+  WHERE header IS NOT NULL AND NOT EXISTS (SELECT 1 FROM kids k WHERE k.manifest_path = s.manifest_path AND k.parent = s.header)
+  GROUP BY manifest_path, header
 ),
 raw AS (
   SELECT path, regexp_replace(regexp_extract(path, '([^/]*)$', 1), '\.[^.]*$', '') AS recording FROM scope_files

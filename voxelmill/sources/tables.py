@@ -10,6 +10,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from voxelmill.session import checkpoint_root
+from voxelmill.sources.plane_index import plane_index
+
 
 @dataclass(frozen=True)
 class Tables:
@@ -24,6 +27,11 @@ class Tables:
         """One row per (file, page, channel) plane as read from a recording."""
         return self.read("frame_pages")
 
+    @property
+    def plane_index(self) -> DataFrame:
+        """Place, extent and validity of every plane, without pixels; built when the frames are first met."""
+        return plane_index(self.spark, f"{self.root.rstrip('/')}/frame_pages.parquet", checkpoint_root(self.spark))
+
     @property
     def scope_files(self) -> DataFrame:
         """One row per file found under the input folders."""
