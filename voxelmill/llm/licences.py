@@ -141,45 +141,51 @@ def scan_licences(
         .withColumn("m", F.size("wanted")).filter("m > 0")
         .withColumn("anchors", F.slice(by_length["pair"], F.lit(1), (F.col("m") - needed + 1).cast("int")))
     )
-    every_anchor = wanted.agg(F.array_distinct(F.flatten(F.collect_list("anchors"))).alias("every"))
+    # The longer word of each anchor, for a look at a text's words before its bigrams are made.
+    longer_word = F.element_at(F.array_sort(F.transform(
+        F.split("anchor", " "), lambda word: F.struct(F.length(word).alias("n"), word.alias("word")))), -1)["word"]
+    every_anchor = wanted.select(F.explode("anchors").alias("anchor")).agg(
+        F.collect_set("anchor").alias("every"), F.collect_set(longer_word).alias("signs"))
     anchored = (
         docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-        .withColumn("words", normal_words(F.col("text"))).withColumn("pairs", _pairs(F.col("words")))
-        .crossJoin(broadcast_checked(every_anchor)).filter(F.arrays_overlap("pairs", "every")).drop("every")
+        .withColumn("words", normal_words(F.col("text")))
+        .crossJoin(broadcast_checked(every_anchor)).filter(F.arrays_overlap("words", "signs"))
+        .withColumn("pairs", _pairs(F.col("words"))).filter(F.arrays_overlap("pairs", "every")).drop("every", "signs")
         .withColumn("mark", F.xxhash64("text"))
         .join(broadcast_checked(wanted), F.arrays_overlap("pairs", "anchors"))
     )
 
-    def matches(passages: DataFrame) -> DataFrame:
-        """Passages (with ``words`` of their own) that are like their template."""
-        have = F.array_distinct(_pairs(F.col("words")))
-        return (
-            passages.withColumn("have", have).withColumn("shared", F.size(F.array_intersect("have", "wanted")))
-            .withColumn("dice", 2 * F.col("shared") / (F.size("have") + F.col("m"))).filter(F.col("dice") >= min_dice)
-        )
-
     # Windows of a template's length around each of its anchors.
     last = F.size("words") - F.col("length")
     places = F.filter(F.sequence(F.lit(0), F.size("pairs") - 1), lambda at: F.array_contains("anchors", F.get("pairs", at)))
     starts = F.flatten(F.transform(places, lambda at: F.sequence(
         F.least(F.greatest(at - F.col("length") + 2, F.lit(0)), last), F.least(at, last))))
-    windows = matches(
-        anchored.filter(last >= 0)
-        .select("id", "mark", "licence", "wanted", "m", "length", "words", F.explode(F.array_distinct(starts)).alias("start"))
-        .withColumn("words", F.slice("words", F.col("start") + 1, F.col("length"))))
+    windows = F.transform(
+        F.when(last >= 0, F.array_distinct(starts)).otherwise(F.array().cast("array<int>")),
+        lambda start: F.struct(F.slice("words", start + 1, F.col("length")).alias("words"), start.alias("start"), F.lit(None).cast("string").alias("passage")))
 
     paragraphs = F.filter(F.split("text", r"\n\s*\n"), lambda p: F.contains(p, F.lit("\n")))
     parts = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"(?<=[.!?])\s+"), paragraphs))
+    passages = F.transform(parts, lambda part: F.struct(
+        normal_words(part).alias("words"), F.lit(None).cast("int").alias("start"), part.alias("passage")))
+
+    # Too few or too many bigrams rule a template out before any are compared.
+    fewest, most = F.col("m") * min_dice / (2 - min_dice) - 1e-9, F.col("m") * (2 - min_dice) / min_dice + 1e-9
+    candidates = (
+        anchored.select("id", "mark", "licence", "wanted", "m", "text", F.explode(F.concat(windows, passages)).alias("p"))
+        .select("id", "mark", "licence", "wanted", "m", "text", "p.*").filter(F.size("words") - 1 >= fewest)
+        .withColumn("have", F.array_distinct(_pairs(F.col("words")))).filter(F.size("have").between(fewest, most))
+    )
+    matches = (
+        candidates.withColumn("shared", F.size(F.array_intersect("have", "wanted")))
+        .withColumn("dice", 2 * F.col("shared") / (F.size("have") + F.col("m"))).filter(F.col("dice") >= min_dice)
+    )
     before = F.expr("left(text, locate(passage, text) - 1)")
-    passages = matches(
-        anchored.select("id", "mark", "licence", "wanted", "m", "text", F.explode(parts).alias("passage"))
-        .withColumn("words", normal_words(F.col("passage")))
-    ).withColumn("start", F.size(F.array_remove(normal_words(before), "")))
-
-    columns = ["id", "mark", F.struct(
+    start = F.coalesce("start", F.size(F.array_remove(normal_words(before), "")))
+    found = matches.withColumn("start", start).select("id", "mark", F.struct(
         (-F.col("shared")).alias("unshared"), (-F.col("dice")).alias("unlike"), "licence", "start",
-        (F.col("start") + F.size("words")).alias("end"), F.xxhash64("words").alias("passage")).alias("match")]
-    found = windows.select(*columns).unionByName(passages.select(*columns)).groupBy("id", "mark").agg(F.collect_set("match").alias("all"))
+        (F.col("start") + F.size("words")).alias("end"), F.xxhash64("words").alias("passage")).alias("match")
+    ).groupBy("id", "mark").agg(F.collect_set("match").alias("all"))
 
     def outdone(match: Column) -> Column:
         def by(other: Column) -> Column:
