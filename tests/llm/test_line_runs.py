@@ -1,8 +1,9 @@
 import random
 
+import numpy as np
 from pyspark.sql import functions as F
 
-from voxelmill.llm.line_runs import remove_repeated_runs
+from voxelmill.llm.line_runs import hash_lines, remove_repeated_runs, select_fingerprints, window_minima
 
 
 def lines(n, seed, words=6):
@@ -86,3 +87,22 @@ def test_equals_a_full_comparison(make_docs):
 
 def test_empty_table(make_docs):
     assert remove_repeated_runs(make_docs([(1, "x")]).filter(F.lit(False))).count() == 0
+
+
+def test_windows_select_the_first_of_their_smallest_ranks():
+    pick = np.random.default_rng(60)
+    ranks = pick.integers(0, 6, 40).astype(np.uint64)
+    first, last = np.array([(i, j) for i in range(40) for j in range(i, 40)]).T
+    assert window_minima(ranks, first, last).tolist() == [i + ranks[i : j + 1].argmin() for i, j in zip(first, last)]
+    assert window_minima(ranks, first[:0], last[:0]).tolist() == []
+
+
+def test_copies_of_a_run_share_a_fingerprint(make_docs):
+    """Whatever stands around it, a run of 50 words holds a line that both texts select; few lines are selected."""
+    run, own = lines(10, 61, words=5), [lines(200, 62 + i, words=5) for i in range(2)]
+    docs = make_docs([(i, "\n".join(own[i][:90] + run + own[i][90:])) for i in range(2)])
+    hashed = hash_lines(docs.select(F.col("doc_id").alias("id"), F.lit(0).cast("long").alias("mark"), "text"), 50)
+    found = {i: {r.fingerprint: r.line for r in select_fingerprints(hashed, 50).collect() if r.id == i} for i in range(2)}
+    shared = found[0].keys() & found[1].keys()
+    assert shared and all(90 <= found[i][f] < 100 for f in shared for i in range(2))
+    assert len(found[0]) < 80

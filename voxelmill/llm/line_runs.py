@@ -1,10 +1,12 @@
-"""Removing runs of lines that an earlier document already has.
-
-From every line, the text is read on until it has ``min_words`` words, forwards
-and backwards.  These shortest stretches depend on their own lines alone, and
-every run of ``min_words`` words or more is covered by those inside it.  So a
-run came earlier exactly if its stretches did, and comparing the hash of each
-stretch with its earliest place finds them all, whichever documents have them.
+"""Removing runs of lines that an earlier document already has, by winnowing.
+
+From every line, a window reads on until it has ``min_words`` words, and selects
+the line with the smallest hash as a fingerprint.  A run of ``min_words`` words
+or more holds a whole window, so its copies share a fingerprint.  Fingerprints
+are joined by their hash; around those found in several places, the match is
+extended both ways to the shortest stretches of ``min_words`` words.  Every long
+run is covered by the stretches inside it, and each is compared with its
+earliest place, so later copies go whichever documents had them before.
 """
 
 from __future__ import annotations
@@ -18,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from voxelmill.session import work_dir
+
 # An odd number, so that its powers can be divided by modulo 2 ** 64.
 BASE = 0x9E3779B97F4A7C15
 
@@ -34,6 +38,24 @@ def shortest_stretches(words: np.ndarray, min_words: int) -> tuple[np.ndarray, n
     return tuple(np.unique(pairs, axis=0).T)
 
 
+def window_minima(ranks: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The place of the smallest rank from ``first`` to ``last`` of each window, the first place of equal ones.
+
+    ``smallest`` holds the answer for all blocks of 1, 2, 4, ... places in turn;
+    two overlapping blocks make up any window.
+    """
+    def smaller(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return np.where(ranks[right] < ranks[left], right, left)
+
+    doublings = np.log2(last - first + 1).astype(int)
+    found, smallest = np.empty(len(first), int), np.arange(len(ranks))
+    for step in range(doublings.max(initial=-1) + 1):
+        at, block = np.flatnonzero(doublings == step), 1 << step
+        found[at] = smaller(smallest[first[at]], smallest[last[at] + 1 - block])
+        smallest = smaller(smallest[:-block], smallest[block:])
+    return found
+
+
 def stretch_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
     """Hashes of stretches of lines: polynomials of the lines' hashes modulo 2 ** 64, from running sums."""
     def powers(base: int) -> np.ndarray:
@@ -45,35 +67,89 @@ def stretch_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> n
     return (total[last + 1] - total[first]) * powers(pow(BASE, -1, 1 << 64))[first]
 
 
-def line_stretches(docs: DataFrame, min_words: int) -> DataFrame:
-    """Shortest stretches of documents (id, mark, text): ``hash``, ``id``, ``mark``, ``line``, ``last``."""
-    schema = T.StructType([
-        T.StructField("hash", T.LongType()), T.StructField("id", docs.schema["id"].dataType),
-        T.StructField("mark", T.LongType()), T.StructField("line", T.IntegerType()), T.StructField("last", T.IntegerType())])
+def _selected(hashes: np.ndarray, words: np.ndarray, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shortest stretches of a text, and for each the line that the window from its first line selects.
+
+    A backward stretch holds the whole window from its first line, and so its
+    fingerprint.  Lines without words are common and never selected.
+    """
+    first, last = shortest_stretches(words, min_words)
+    ranks = np.where(words > 0, hashes, np.uint64(2**64 - 1))
+    # The shortest stretch from a line comes first among those that start there.
+    starts, window = np.unique(first, return_index=True)
+    minima = window_minima(ranks, starts, last[window])
+    return first, last, minima[np.searchsorted(starts, first)]
+
+
+def hash_lines(docs: DataFrame, min_words: int) -> DataFrame:
+    """Documents (id, mark, text) of ``min_words`` words or more as ``id, mark, hashes, words``.
+
+    ``hashes`` holds 128 bits and ``words`` a 32-bit count for every line.
+    """
+    schema = T.StructType([docs.schema["id"], docs.schema["mark"], *T._parse_datatype_string("hashes binary, words binary")])
 
-    def select(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from xxhash import xxh64_intdigest
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_128_digest
 
         for batch in batches:
-            none = np.zeros(0, np.int64)
-            rows, found, firsts, lasts = [none], [none.view(np.uint64)], [none], [none]
+            kept, hashes, words = [], [], []
             for row, text in enumerate(batch.column(2).to_pylist()):
                 lines = text.split("\n")
-                first, last = shortest_stretches(np.array([len(line.split()) for line in lines]), min_words)
-                if not len(first):
-                    continue
-                hashes = np.array([xxh64_intdigest(line.encode("utf-8", "surrogatepass")) for line in lines], dtype=np.uint64)
-                rows.append(np.full(len(first), row))
-                found.append(stretch_hashes(hashes, first, last))
-                firsts.append(first)
-                lasts.append(last)
+                sizes = np.array([len(line.split()) for line in lines], dtype=np.int32)
+                if sizes.sum() >= min_words:
+                    kept.append(row)
+                    hashes.append(b"".join(xxh3_128_digest(line.encode("utf-8", "surrogatepass")) for line in lines))
+                    words.append(sizes.tobytes())
+            owner = pa.array(kept, pa.int64())
+            yield pa.record_batch(
+                [batch.column(0).take(owner), batch.column(1).take(owner), pa.array(hashes, pa.binary()), pa.array(words, pa.binary())],
+                schema.names)
+
+    return docs.select("id", "mark", "text").mapInArrow(run, schema)
+
+
+def _per_document(lines: DataFrame, result: str, found) -> DataFrame:
+    """``id, mark`` and the columns of ``result``, of which ``found(hashes, words, *others)`` gives arrays per document."""
+    added = T._parse_datatype_string(result)
+    schema = T.StructType([lines.schema["id"], lines.schema["mark"], *added])
+    types = {"bigint": np.int64, "int": np.int32}
+    dtypes = [types[field.dataType.simpleString()] for field in added]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, parts = [np.zeros(0, np.int64)], [[np.zeros(0, dtype)] for dtype in dtypes]
+            for row, (hashes, words, *others) in enumerate(zip(*(column.to_pylist() for column in batch.columns[2:]))):
+                arrays = found(np.frombuffer(hashes, np.uint64).reshape(-1, 2).T, np.frombuffer(words, np.int32), *others)
+                rows.append(np.full(len(arrays[0]), row))
+                for part, values, dtype in zip(parts, arrays, dtypes):
+                    part.append(values.view(dtype) if values.dtype == np.uint64 else values.astype(dtype))
             owner = pa.array(np.concatenate(rows))
             yield pa.record_batch(
-                [pa.array(np.concatenate(found).view(np.int64)), batch.column(0).take(owner), batch.column(1).take(owner),
-                 pa.array(np.concatenate(firsts).astype(np.int32)), pa.array(np.concatenate(lasts).astype(np.int32))],
+                [batch.column(0).take(owner), batch.column(1).take(owner), *(pa.array(np.concatenate(part)) for part in parts)],
                 schema.names)
 
-    return docs.select("id", "mark", "text").mapInArrow(select, schema)
+    return lines.mapInArrow(run, schema)
+
+
+def select_fingerprints(lines: DataFrame, min_words: int) -> DataFrame:
+    """The lines that windows of ``min_words`` words select: ``id, mark, fingerprint, line``."""
+    def found(hashes: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        places = np.unique(_selected(hashes[0], words, min_words)[2])
+        return hashes[0][places], places
+
+    return _per_document(lines.select("id", "mark", "hashes", "words"), "fingerprint long, line int", found)
+
+
+def extend_matches(lines: DataFrame, min_words: int) -> DataFrame:
+    """The shortest stretches around the fingerprints at the lines ``matched``: ``id, mark, hash, check, line, last``."""
+    def found(hashes: np.ndarray, words: np.ndarray, matched: list[int]) -> tuple[np.ndarray, ...]:
+        first, last, fingerprint = _selected(hashes[0], words, min_words)
+        around = np.isin(fingerprint, matched)
+        first, last = first[around], last[around]
+        return stretch_hashes(hashes[0], first, last), stretch_hashes(hashes[1], first, last), first, last
+
+    return _per_document(
+        lines.select("id", "mark", "hashes", "words", "matched"), "hash long, check long, line int, last int", found)
 
 
 @F.pandas_udf(T.StringType())
@@ -102,11 +178,17 @@ def remove_repeated_runs(
     packed = docs.select(
         F.struct("*").alias("row"), F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"),
     ).withColumn("mark", F.xxhash64("text"))
-    stretches = line_stretches(packed.select("id", "mark", "text").filter("id is not null and text is not null"), min_words)
-    place = F.struct("id", "mark", "line")
-    earliest = stretches.groupBy("hash").agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
+    table = work_dir(docs.sparkSession, "lines")
+    hash_lines(packed.select("id", "mark", "text").filter("id is not null and text is not null"), min_words).write.parquet(table)
+    lines = docs.sparkSession.read.parquet(table)
+    fingerprints = select_fingerprints(lines, min_words)
+    shared = fingerprints.groupBy("fingerprint").agg(F.count("*").alias("n")).filter("n > 1").drop("n")
+    matched = fingerprints.join(shared, "fingerprint").groupBy("id", "mark").agg(F.collect_set("line").alias("matched"))
+    stretches = extend_matches(lines.join(matched, ["id", "mark"]), min_words)
+    place, content = F.struct("id", "mark", "line"), ["hash", "check"]
+    earliest = stretches.groupBy(*content).agg(F.min(place).alias("first"), F.count("*").alias("n")).filter("n > 1").drop("n")
     repeated = (
-        stretches.join(earliest, "hash").filter(place > F.col("first"))
+        stretches.join(earliest, content).filter(place > F.col("first"))
         .groupBy("id", "mark").agg(F.collect_list(F.struct("line", "last")).alias("repeated"))
     )
     joined = packed.join(repeated, ["id", "mark"], "left")
