@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from voxelmill.operators import background as bg
 from voxelmill.operators import frames as fr
-from voxelmill.operators import motion
+from voxelmill.operators import activity, motion
 from voxelmill.operators import volumes as vol
 from voxelmill.plans import backgrounds as pbg
 from voxelmill.plans import outputs as out
@@ -380,6 +380,12 @@ def slice_motion_report(spark, tables_dir) -> DataFrame:
     return motion.slice_motion(t.frame_pages, _latest(t))
 
 
+def activity_correlation_map(spark, tables_dir) -> DataFrame:
+    """Each voxel's mean correlation over time with its neighbours, as a guide for segmentation."""
+    t = _t(spark, tables_dir)
+    return activity.correlation_map(req.preprocess_requests(t.frame_pages, t.run_requests))
+
+
 def preprocess(spark, tables_dir) -> DataFrame:
     """Corrected voxels of every recording under its latest request."""
     t = _t(spark, tables_dir)

@@ -50,8 +50,8 @@ def fold_in_order(
     """One row per ``keys`` group: the keys and what ``fold`` makes of the group's other columns.
 
     The rows reach ``fold`` sorted by ``order``, one at a time, with arrays as
-    NumPy arrays.  ``result`` names and types the returned values; a group for
-    which it returns None gives no row.
+    NumPy arrays.  ``result`` names and types the returned values, in whose arrays
+    NaN stands for null; a group for which it returns None gives no row.
     """
     schema = T.StructType([df.schema[k] for k in keys] + T._parse_datatype_string(result).fields)
     arrow = to_arrow_schema(schema)
@@ -61,7 +61,7 @@ def fold_in_order(
         for field, values in zip(arrow, zip(*rows)):
             if pa.types.is_list(field.type) and isinstance(values[0], np.ndarray):
                 ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
-                arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values), field.type.value_type)))
+                arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values), field.type.value_type, from_pandas=True)))
             else:
                 arrays.append(pa.array(values, field.type))
         return pa.record_batch(arrays, arrow.names)
