@@ -14,6 +14,7 @@ import pyarrow.parquet as pq
 from voxelmill.operators.background import mean_frame
 from voxelmill.plans.requests import preprocess_requests
 from voxelmill.streaming import frames as streams
+from voxelmill.streaming.latency import measure_latency
 
 from helpers import rows_of
 
@@ -125,3 +126,37 @@ def test_batch_reads_only_touched_volumes(spark):
     assert pages == list(range(400)) + list(range(490, 520))
     early = spark.createDataFrame([("/d/s/2025-01-01-01.nd2", 12)], "path string, page int")
     assert staged.filter(streams.touched_volumes_filter(early, requests(spark))).count() == 1000
+
+
+def test_volumes_are_complete_at_the_time_of_their_pages(spark):
+    """A page counts from its first plane in any channel, also a damaged one."""
+    at = [T0 + dt.timedelta(seconds=s) for s in range(100)]
+    path = "/d/s/2025-01-01-01.nd2"
+    rows = [(path, page, c, 1, 1, [5], at[50 + page]) for page in range(20) for c in (0, 1)]
+    rows[19 * 2] = (path, 19, 0, 1, 1, None, at[3])
+    rows[18 * 2] = (path, 18, 0, 1, 1, [5], None)
+    rows[4 * 2] = rows[4 * 2 + 1] = (path, 4, 0, 1, 1, [5], None)
+    drop = tempfile.mkdtemp(prefix="voxelmill-test-drop-")
+    write_chunks(drop, rows, [("d-000.parquet", range(25)), ("d-001.parquet", range(20, 40))])
+    stream = streams.frame_stream(spark, drop, files_per_trigger=1)
+    found = streams.stream_volume_completeness(stream, requests(spark), tempfile.mkdtemp(prefix="voxelmill-test-work-"))
+    assert {(r.t, r.c): r.completed_at for r in found.collect()} == {(0, 0): None, (1, 1): at[68]}
+
+
+def test_the_stream_logs_when_pages_came_and_volumes_went(spark):
+    rows = frame_rows()
+    drop = tempfile.mkdtemp(prefix="voxelmill-test-drop-")
+    work = tempfile.mkdtemp(prefix="voxelmill-test-work-")
+    half = len(rows) // 2
+
+    def run(name, idx):
+        write_chunks(drop, rows, [(name, idx)])
+        return measure_latency(streams.frame_stream(spark, drop, files_per_trigger=1), requests(spark), work).collect()
+
+    first = run("e-000.parquet", range(half))
+    # The rest comes after a restart, with copies of earlier rows.
+    last = run("e-001.parquet", [*range(half, len(rows)), *range(0, half, 7)])
+    expected = preprocess_requests(spark.read.parquet(drop), requests(spark)).select("request_id", "t", "c").collect()
+    assert sorted((r.request_id, r.t, r.c) for r in last) == sorted(map(tuple, expected))
+    assert all(r.latency_us >= 0 and r.emitted_at >= r.last_arrival for r in last)
+    assert first and set(first) <= set(last)

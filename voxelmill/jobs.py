@@ -595,3 +595,9 @@ def stream_preprocess_arrivals_latency(spark, tables_dir) -> DataFrame:
     return latency.emission_latency(
         _stream(spark, tables_dir, "page_arrivals"), _stream(spark, tables_dir, "volume_emissions"),
         _t(spark, tables_dir).run_requests, work_dir(spark, "stream-latency"))
+
+
+def stream_measure_latency(spark, tables_dir) -> DataFrame:
+    """Latency of every volume that the correcting stream emits, from the logs of this very run, to size triggers."""
+    return latency.measure_latency(
+        _frame_stream(spark, tables_dir), _t(spark, tables_dir).run_requests, work_dir(spark, "stream-measured"))

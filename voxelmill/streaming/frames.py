@@ -12,12 +12,15 @@ the latest batch that wrote it.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxelmill.operators.background import UNIFORM_PAGES
+from voxelmill.operators.joins import broadcast_checked
 from voxelmill.operators.planes import MAX_PUSHED_PATHS, is_valid_plane
 from voxelmill.plans.requests import latest_requests, preprocess_requests, runnable, with_path
 
@@ -33,6 +36,13 @@ FRAME_SCHEMA = T.StructType(
     ]
 )
 
+# Logs that the correcting stream keeps of itself, below its work folder.
+ARRIVALS, EMISSIONS = "page_arrivals", "volume_emissions"
+LOG_SCHEMAS = {
+    ARRIVALS: "path string, page int, arrived_at timestamp_ntz",
+    EMISSIONS: "request_id long, t int, c int, emitted_at timestamp_ntz",
+}
+
 # Ended recordings are closed in batches of their own, numbered from here.
 FIRST_CLOSING_BATCH = 10**12
 
@@ -138,27 +148,27 @@ def stream_mean_frame(stream: DataFrame, work: str) -> DataFrame:
 # ------------------------------------------------------ volume completeness
 
 
-def completeness_state(frames: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per (path, t, c): distinct valid pages seen, latest acquisition time, and whether any time is missing."""
-    latest = F.broadcast(latest_requests(requests).filter(F.col("n_z") >= 1).select("path", "n_z"))
-    unique = frames.filter(is_valid_plane()).dropDuplicates(["path", "page", "c"])
-    j = unique.join(latest, "path")
-    t = F.floor(F.col("page") / F.col("n_z")).cast("int")
-    return j.groupBy("path", t.alias("t"), "c", "n_z").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max("acquired_at").alias("last_at"),
-        F.max(F.col("acquired_at").isNull().cast("int")).alias("any_null"),
-    )
+def completeness_state(frames: DataFrame) -> DataFrame:
+    """Per (path, page): the channels with a valid plane, and when the page was first acquired.
 
+    Both stay as they are when a row comes again.
+    """
+    channels = F.collect_set(F.when(is_valid_plane(), F.col("c")))
+    return frames.groupBy("path", "page").agg(F.min("acquired_at").alias("acquired_at"), channels.alias("channels"))
 
-def finish_completeness(state: DataFrame) -> DataFrame:
-    done = state.filter(F.col("n") == F.col("n_z"))
-    completed = F.when(F.col("any_null") == 1, F.lit(None)).otherwise(F.col("last_at"))
-    return done.select("path", "t", "c", completed.alias("completed_at"))
+
+def finish_completeness(state: DataFrame, requests: DataFrame) -> DataFrame:
+    """Volumes whose pages all have a valid plane; without the time of every page, ``completed_at`` is null."""
+    latest = broadcast_checked(latest_requests(requests).filter("n_z >= 1").select("path", "n_z"))
+    t = F.floor(F.col("page") / F.col("n_z")).cast("int")
+    planes = state.join(latest, "path").select("path", t.alias("t"), F.explode("channels").alias("c"), "n_z", "acquired_at")
+    volumes = planes.groupBy("path", "t", "c", "n_z").agg(
+        F.count("*").alias("n"), F.count("acquired_at").alias("n_times"), F.max("acquired_at").alias("last"))
+    return volumes.filter("n = n_z").select("path", "t", "c", F.when(F.col("n_times") == F.col("n"), F.col("last")).alias("completed_at"))
 
 
 def stream_volume_completeness(stream: DataFrame, requests: DataFrame, work: str) -> DataFrame:
-    return finish_completeness(run_to_latest_rows(completeness_state(stream, requests), work, ["path", "t", "c", "n_z"]))
+    return finish_completeness(run_to_latest_rows(completeness_state(stream), work, ["path", "page"]), requests)
 
 
 # ------------------------------------------------- arrival-driven correction
@@ -193,6 +203,12 @@ def touched_volumes_filter(batch: DataFrame, requests: DataFrame, head_pages: in
     return pred
 
 
+def _log(rows: DataFrame, time_column: str, log: str, batch_id: int, at: datetime) -> None:
+    """Write a batch's part of a log, all rows with the time ``at``; a replayed batch replaces its own part."""
+    time = F.lit(at.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
+    rows.withColumn(time_column, time).write.mode("overwrite").parquet(f"{log}/batch_id={batch_id}")
+
+
 def _ready_levels(planes: DataFrame, pages: int = UNIFORM_PAGES) -> DataFrame:
     """(path, c) whose first ``pages`` pages have all arrived; one with a bad plane will not get better."""
     head = planes.filter(F.col("page") < pages)
@@ -212,7 +228,8 @@ def stream_preprocess_arrivals(
     exist.  ``ended`` (``path``) names such recordings; ``input_complete``
     says that all have.  Others wait for a later run on the same ``work``
     folder, which resumes from the checkpoint.  Each batch only revisits
-    files it touched.
+    files it touched.  When pages were received and volumes emitted is logged
+    under ``work``, in the folders and columns of ``LOG_SCHEMAS``.
     """
     spark = stream.sparkSession
     staging, emitted = f"{work}/planes", f"{work}/volumes"
@@ -224,13 +241,18 @@ def stream_preprocess_arrivals(
         before = _emitted_by_others(spark, emitted, batch_id)
         if before is not None:
             vols = vols.join(before.select("request_id", "t", "c"), ["request_id", "t", "c"], "left_anti")
-        vols.write.mode("overwrite").parquet(f"{emitted}/batch_id={batch_id}")
+        written = f"{emitted}/batch_id={batch_id}"
+        vols.write.mode("overwrite").parquet(written)
+        done = datetime.now(UTC)
+        _log(spark.read.parquet(written).select("request_id", "t", "c"), "emitted_at", f"{work}/{EMISSIONS}", batch_id, done)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
+        received = datetime.now(UTC)
         # Stage the batch once and work from the staged copy, so the stream
         # (source scan and deduplication) is not recomputed.
         batch.write.mode("overwrite").parquet(f"{staging}/batch_id={batch_id}")
         fresh = spark.read.parquet(f"{staging}/batch_id={batch_id}")
+        _log(fresh.select("path", "page").distinct(), "arrived_at", f"{work}/{ARRIVALS}", batch_id, received)
         arrived = spark.read.parquet(staging).filter(F.col("batch_id") <= batch_id).drop("batch_id")
         pred = touched_volumes_filter(fresh, requests)
         if pred is None:

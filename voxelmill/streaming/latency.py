@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from voxelmill.functions.slices import slice_range
 from voxelmill.operators.joins import broadcast_checked
 from voxelmill.plans.requests import with_path
-from voxelmill.streaming.frames import run_to_latest_rows
+from voxelmill.streaming.frames import ARRIVALS, EMISSIONS, LOG_SCHEMAS, frame_stream, run_to_latest_rows, stream_preprocess_arrivals
 
 
 def volume_arrivals(arrivals: DataFrame, requests: DataFrame) -> DataFrame:
@@ -46,3 +46,14 @@ def emission_latency(arrivals: DataFrame, emissions: DataFrame, requests: DataFr
     latency = F.unix_micros(F.col("emitted_at").cast("timestamp")) - F.unix_micros(F.col("last_arrival").cast("timestamp"))
     return volumes.join(volume_arrivals(pages, requests), ["request_id", "t"], "left").select(
         "request_id", "t", "c", "last_arrival", "emitted_at", latency.alias("latency_us"))
+
+
+def measure_latency(stream: DataFrame, requests: DataFrame, work: str) -> DataFrame:
+    """Run the correcting stream to the end of its input and report every volume's latency from the logs it kept.
+
+    A later run on the same ``work`` folder continues the stream and its logs.
+    """
+    stream_preprocess_arrivals(stream, requests, work)
+    arrivals, emissions = (
+        frame_stream(stream.sparkSession, f"{work}/{log}", files_per_trigger=1000, schema=LOG_SCHEMAS[log]) for log in (ARRIVALS, EMISSIONS))
+    return emission_latency(arrivals, emissions, requests, f"{work}/latency")
