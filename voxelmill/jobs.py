@@ -419,6 +419,15 @@ def resume_preprocessing(spark, tables_dir) -> DataFrame:
         t.frame_pages, t.plane_index, t.run_requests, t.volume_writes, root + "/files", root + "/table", root + "/log")
 
 
+def refresh_output_tree(spark, tables_dir) -> DataFrame:
+    """What every output file needs after resubmissions, stopped runs and replaced recordings; outdated ones are written."""
+    t = _t(spark, tables_dir)
+    root = work_dir(spark, "refreshed")
+    t.volume_writes.write.parquet(root + "/log")
+    return runs.refresh(
+        t.frame_pages, t.run_requests, t.scope_files, t.volume_writes, root + "/files", root + "/table", root + "/log")
+
+
 def write_log_status(spark, tables_dir) -> DataFrame:
     """Latest outcome of every logged output file."""
     return out.write_log_status(_t(spark, tables_dir).volume_writes)
