@@ -34,3 +34,8 @@ def test_one_scan_of_the_pixels_with_repeats(spark, sf0001):
     for job in ("bin_xy", "clip_to_bitdepth", "cast_pixels", "head_pages", "crop_xy", "max_projection", "describe_recordings", "mean_frame"):
         plan = getattr(jobs, job)(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
         assert sum("FileScan" in line and "pixels:array" in line for line in plan.split("\n")) == 1, job
+
+
+def test_the_report_never_broadcasts_the_index(spark, sf0001):
+    plan = jobs.partial_volume_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "BuildLeft" not in plan
