@@ -58,6 +58,17 @@ def frame_stream(spark: SparkSession, folder: str, glob: str = "*.parquet", file
     )
 
 
+def table_stream(spark: SparkSession, table: str, schema: T.StructType, bytes_per_trigger: int = 512 << 20) -> DataFrame:
+    """The rows of the Parquet ``table``, which may be one file or a folder of files, as a stream.
+
+    Spark streams from folders only, except where the path is a pattern; the
+    braces make it one that matches the table alone.  Micro-batches are bounded
+    by bytes, so a table in many small files does not take many batches.
+    """
+    folder, name = table.rstrip("/").rsplit("/", 1)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_trigger).parquet(f"{folder}/{{{name}}}")
+
+
 def _run(stream: DataFrame, on_batch, checkpoint: str, mode: str) -> None:
     query = (
         stream.writeStream.outputMode(mode)
