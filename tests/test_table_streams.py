@@ -6,6 +6,8 @@ The frames and requests are made up for the test.
 import pytest
 
 from voxelmill import jobs
+from voxelmill.plans.requests import preprocess_requests
+from voxelmill.sources.tables import Tables
 
 from helpers import rows_of
 from test_streaming import frame_rows, requests, write_chunks
@@ -24,3 +26,11 @@ def tables(spark, tmp_path_factory):
 def test_mean_frame_of_a_folder(spark, tables):
     expected = jobs.mean_frame(spark, tables).select("path", "c", "n_planes", "means")
     assert rows_of(jobs.stream_mean_frame(spark, tables).collect()) == rows_of(expected.collect())
+
+
+def test_measured_latency_of_a_folder(spark, tables):
+    t = Tables(spark, tables)
+    expected = preprocess_requests(t.frame_pages, t.run_requests).select("request_id", "t", "c")
+    found = jobs.stream_measure_latency(spark, tables).collect()
+    assert sorted((r.request_id, r.t, r.c) for r in found) == sorted(map(tuple, expected.collect()))
+    assert all(r.latency_us >= 0 for r in found)
