@@ -34,3 +34,9 @@ def test_measured_latency_of_a_folder(spark, tables):
     found = jobs.stream_measure_latency(spark, tables).collect()
     assert sorted((r.request_id, r.t, r.c) for r in found) == sorted(map(tuple, expected.collect()))
     assert all(r.latency_us >= 0 for r in found)
+
+
+def test_corrected_volumes_of_a_folder(spark, tables):
+    t = Tables(spark, tables)
+    found = rows_of(jobs.stream_preprocess_arrivals(spark, tables).collect())
+    assert found and found == rows_of(preprocess_requests(t.frame_pages, t.run_requests).collect())

@@ -205,12 +205,11 @@ def touched_volumes_filter(batch: DataFrame, requests: DataFrame, head_pages: in
     rows = spans.limit(max_files + 1).collect()
     if len(rows) > max_files:
         return None
-    pred = F.lit(False)
-    for row in rows:
-        cond = F.col("path") == row.path
-        if row.first is not None and row.first >= head_pages:
-            cond = cond & ((F.col("page") < head_pages) | F.col("page").between(int(row.lo), int(row.hi)))
-        pred = pred | cond
+    later = [row for row in rows if row.first is not None and row.first >= head_pages]
+    pred = F.col("path").isin([row.path for row in rows if row not in later])
+    for row in later:
+        in_span = (F.col("page") < head_pages) | F.col("page").between(int(row.lo), int(row.hi))
+        pred = pred | ((F.col("path") == row.path) & in_span)
     return pred
 
 
