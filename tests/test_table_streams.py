@@ -3,14 +3,17 @@
 The frames and requests are made up for the test.
 """
 
+import datetime as dt
+
 import pytest
 
 from voxelmill import jobs
 from voxelmill.plans.requests import preprocess_requests
 from voxelmill.sources.tables import Tables
+from voxelmill.streaming import frames as streams
 
 from helpers import rows_of
-from test_streaming import frame_rows, requests, write_chunks
+from test_streaming import T0, frame_rows, requests, write_chunks
 
 
 @pytest.fixture(scope="module")
@@ -40,3 +43,12 @@ def test_corrected_volumes_of_a_folder(spark, tables):
     t = Tables(spark, tables)
     found = rows_of(jobs.stream_preprocess_arrivals(spark, tables).collect())
     assert found and found == rows_of(preprocess_requests(t.frame_pages, t.run_requests).collect())
+
+
+def test_logged_latency_of_folders(spark, tables):
+    arrivals = [("/d/s/2025-01-01-02.nd2", page, T0 + dt.timedelta(seconds=page)) for page in range(20)]
+    spark.createDataFrame(arrivals, streams.LOG_SCHEMAS["page_arrivals"]).repartition(2).write.parquet(f"{tables}/page_arrivals.parquet")
+    emissions = [(2, t, 1, T0 + dt.timedelta(seconds=60)) for t in (2, 3)]
+    spark.createDataFrame(emissions, streams.LOG_SCHEMAS["volume_emissions"]).repartition(2).write.parquet(f"{tables}/volume_emissions.parquet")
+    found = jobs.stream_preprocess_arrivals_latency(spark, tables).select("request_id", "t", "c", "latency_us").collect()
+    assert sorted(map(tuple, found)) == [(2, 2, 1, 46_000_000), (2, 3, 1, 41_000_000)]
