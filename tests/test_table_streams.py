@@ -31,12 +31,11 @@ def test_mean_frame_of_a_folder(spark, tables):
     assert rows_of(jobs.stream_mean_frame(spark, tables).collect()) == rows_of(expected.collect())
 
 
-def test_measured_latency_of_a_folder(spark, tables):
+def test_completed_volumes_of_a_folder(spark, tables):
     t = Tables(spark, tables)
-    expected = preprocess_requests(t.frame_pages, t.run_requests).select("request_id", "t", "c")
-    found = jobs.stream_measure_latency(spark, tables).collect()
-    assert sorted((r.request_id, r.t, r.c) for r in found) == sorted(map(tuple, expected.collect()))
-    assert all(r.latency_us >= 0 for r in found)
+    expected = streams.finish_completeness(streams.completeness_state(t.frame_pages), t.run_requests)
+    found = rows_of(jobs.stream_volume_completeness(spark, tables).collect())
+    assert found and found == rows_of(expected.collect())
 
 
 def test_corrected_volumes_of_a_folder(spark, tables):
@@ -45,6 +44,14 @@ def test_corrected_volumes_of_a_folder(spark, tables):
     assert found and found == rows_of(preprocess_requests(t.frame_pages, t.run_requests).collect())
 
 
+def test_measured_latency_of_a_folder(spark, tables):
+    t = Tables(spark, tables)
+    expected = preprocess_requests(t.frame_pages, t.run_requests).select("request_id", "t", "c")
+    found = jobs.stream_measure_latency(spark, tables).collect()
+    assert sorted((r.request_id, r.t, r.c) for r in found) == sorted(map(tuple, expected.collect()))
+    assert all(r.latency_us >= 0 for r in found)
+
+
 def test_logged_latency_of_folders(spark, tables):
     arrivals = [("/d/s/2025-01-01-02.nd2", page, T0 + dt.timedelta(seconds=page)) for page in range(20)]
     spark.createDataFrame(arrivals, streams.LOG_SCHEMAS["page_arrivals"]).repartition(2).write.parquet(f"{tables}/page_arrivals.parquet")
