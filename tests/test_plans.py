@@ -44,3 +44,11 @@ def test_broadcast_bound_counts_bytes(spark):
     assert broadcast_row_limit(narrow) == 1_000_000
     assert broadcast_row_limit(wide) == BROADCAST_BYTE_LIMIT // estimated_row_bytes(wide.schema) < 20_000
     assert estimated_row_bytes(T.StructType([T.StructField("a", T.IntegerType())])) == 16
+
+
+def test_exploded_voxels_share_the_work_of_their_plane(spark):
+    frames = spark.createDataFrame([("/d/a.nd2", 0, 1, 2, 3, [1, 2, 3, 4, 5, 6])], "path string, page int, c int, n_x int, n_y int, pixels array<int>")
+    voxels = fr.explode_voxels(frames)
+    assert sorted(map(tuple, voxels.collect())) == [("/d/a.nd2", "a", 0, 1, i // 3, i % 3, i + 1) for i in range(6)]
+    per_voxel = voxels._jdf.queryExecution().optimizedPlan().toString().split("Generate")[0]
+    assert "regexp" not in per_voxel

@@ -81,18 +81,11 @@ def head_pages(frames: DataFrame, n: int = 400) -> DataFrame:
 
 
 def explode_voxels(frames: DataFrame) -> DataFrame:
-    """One row per pixel of every distinct valid plane."""
-    planes = clean_planes(frames)
-    e = planes.select("path", "page", "c", "n_y", F.posexplode("pixels").alias("i", "v"))
+    """One row per pixel of every distinct valid plane; what a plane's pixels share is worked out once per plane."""
+    planes = clean_planes(frames).select("path", recording_id("path").alias("recording"), "page", "c", "n_y", "pixels")
+    e = planes.select("path", "recording", "page", "c", "n_y", F.posexplode("pixels").alias("i", "v"))
     return e.select(
-        "path",
-        recording_id("path").alias("recording"),
-        "page",
-        "c",
-        F.floor(F.col("i") / F.col("n_y")).cast("int").alias("x"),
-        (F.col("i") % F.col("n_y")).cast("int").alias("y"),
-        "v",
-    )
+        "path", "recording", "page", "c", F.expr("cast(i div n_y as int)").alias("x"), (F.col("i") % F.col("n_y")).alias("y"), "v")
 
 
 def bin_xy(frames: DataFrame, binsize: int = 3) -> DataFrame:
