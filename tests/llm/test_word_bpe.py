@@ -2,10 +2,12 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
 from voxelmill.llm.tokens import tokenizer_folder
-from voxelmill.llm.word_bpe import VOCABULARY_FILE, PairMerger, WordEncoder, decode_documents, encode_documents
+from voxelmill.llm.word_bpe import (
+    GROUP_CHARS, VOCABULARY_FILE, PairMerger, WordEncoder, _slices, decode_documents, encode_documents)
 
 
 def library():
@@ -65,3 +67,10 @@ def test_merging_rounds_against_one_merge_at_a_time():
 
 def test_empty_table(make_docs):
     assert decode_documents(encode_documents(make_docs([(1, "x")]).limit(0))).count() == 0
+
+
+def test_a_large_batch_is_taken_in_parts():
+    texts = [None, "", *["made up " * 20_000] * 40]
+    parts = list(_slices(iter([pa.array(texts), pa.array([], pa.string())])))
+    assert [text for part in parts for text in part] == texts
+    assert max(sum(len(text or "") for text in part) for part in parts) <= 2 * GROUP_CHARS

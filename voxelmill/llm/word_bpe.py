@@ -15,7 +15,7 @@ import re
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -176,6 +176,14 @@ class WordEncoder:
         return found
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[list]:
+    """The values of Arrow batches, about ``GROUP_CHARS`` bytes at a time, so that no whole batch becomes Python objects."""
+    for batch in batches:
+        rows = max(1, len(batch) * GROUP_CHARS // max(1, batch.nbytes))
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows).to_pylist()
+
+
 def _vocabulary(path: str | None) -> str:
     return path or os.path.join(tokenizer_folder(), VOCABULARY_FILE)
 
@@ -184,26 +192,26 @@ def encode_column(vocabulary: str | None = None):
     """A function from a text column to its packed token ids (little-endian unsigned 32-bit numbers)."""
     path = _vocabulary(vocabulary)
 
-    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = WordEncoder(path)
-        for texts in batches:
-            yield pd.Series(encoder.encode(texts.tolist()), dtype=object)
+        for texts in _slices(batches):
+            yield pa.array(encoder.encode(texts), pa.binary())
 
-    encode.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(encode, "binary")
+    encode.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(encode, "binary")
 
 
 def decode_column(vocabulary: str | None = None):
     """A function from packed token ids back to text."""
     path = _vocabulary(vocabulary)
 
-    def decode_all(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def decode_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         strings = token_strings(path)
-        for packed in batches:
-            yield pd.Series([None if ids is None else decode(ids, strings) for ids in packed], dtype=object)
+        for packed in _slices(batches):
+            yield pa.array([None if ids is None else decode(ids, strings) for ids in packed], pa.string())
 
-    decode_all.__annotations__ = {"batches": Iterator[pd.Series], "return": Iterator[pd.Series]}
-    return F.pandas_udf(decode_all, "string")
+    decode_all.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(decode_all, "string")
 
 
 def encode_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", vocabulary: str | None = None) -> DataFrame:
