@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from voxelmill.llm.collocations import mine_collocations
+from voxelmill.llm.collocations import _spellings, mine_collocations
 
 
 def collocations_by_definition(docs, threshold, top, percent):
@@ -52,3 +52,9 @@ def test_collocations_against_the_definition(make_docs, odd_texts, shards, top):
 
 def test_empty_table(make_docs):
     assert mine_collocations(make_docs([(1, "x")]).limit(0)).count() == 0
+
+
+def test_a_word_of_many_tasks_is_joined_once(make_docs):
+    texts = make_docs([(i, "sun moon", "en", "s") for i in range(40)]).repartition(8).select("text", "lang")
+    word = _spellings(texts, texts.sparkSession.createDataFrame([(0,)], "word long"))._jdf.queryExecution().optimizedPlan().toString()
+    assert word.index("Join") < word.index("Aggregate")

@@ -182,7 +182,7 @@ def frequent_phrases(texts: DataFrame, threshold: int, shards: int = 2) -> DataF
 
 
 def _spellings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Language and spelling of the words whose hashes ``wanted`` holds: ``word``, ``lang``, ``spelling``."""
+    """Language and spelling of the words whose hashes ``wanted`` holds, each once: ``word``, ``lang``, ``spelling``."""
     alone = wanted.select(F.col("word").alias(WORDS[0]), *[F.lit(0).cast("long").alias(w) for w in WORDS[1:]])
     places = texts.sparkSession.sparkContext.broadcast(np.packbits(_places(alone)))
 
@@ -201,7 +201,8 @@ def _spellings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 ["word", "lang", "spelling"])
 
     found = texts.select("text", "lang").mapInArrow(spell, "word long, lang string, spelling string")
-    return found.join(wanted, "word", "left_semi").distinct()
+    # Every task spells the words it meets, so the same word comes from many of them.
+    return found.repartition("word").distinct().join(wanted, "word")
 
 
 def score_by_weakest_cut(phrases: DataFrame) -> DataFrame:
