@@ -4,7 +4,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from voxelmill.llm.collocations import _spellings, mine_collocations
+from voxelmill.llm.collocations import _search_spellings, _spellings, frequent_phrases, mine_collocations
 
 
 def collocations_by_definition(docs, threshold, top, percent):
@@ -58,3 +58,14 @@ def test_a_word_of_many_tasks_is_joined_once(make_docs):
     texts = make_docs([(i, "sun moon", "en", "s") for i in range(40)]).repartition(8).select("text", "lang")
     word = _spellings(texts, texts.sparkSession.createDataFrame([(0,)], "word long"))._jdf.queryExecution().optimizedPlan().toString()
     assert word.index("Join") < word.index("Aggregate")
+
+
+def test_common_words_are_spelled_by_few_tasks(make_docs):
+    pick = random.Random(3)
+    rows = [(i, " ".join(f"w{pick.randrange(500)}" for _ in range(20)), "en", "s") for i in range(2000)] + [(2000, "once", "en", "s")]
+    texts = make_docs(rows).repartition(20).selectExpr("text", "lang", "0 AS shard").localCheckpoint()
+    words = frequent_phrases(texts, 1, 1).filter("size(phrase) = 1").selectExpr("phrase[0] AS word")
+    found = _search_spellings(texts, words).collect()
+    assert {r.spelling for r in found} == {f"w{i}" for i in range(500)} | {"once"}
+    # Each of the 20 tasks meets nearly all of the 501 words.
+    assert len(found) < 2500

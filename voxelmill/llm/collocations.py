@@ -34,6 +34,8 @@ GROUP_BYTES = 1 << 18
 GROUP_WORDS = 1 << 19
 # A task ranks phrases of one language on its own before the best are ranked together.
 RANKING_PARTS = 32
+# Shares of the texts that are searched for the spelling of words before all texts are.
+FIRST_LOOKS = (1 / 64, 1 / 8)
 
 BREAKS = b".,;:!?\n\x0b\x0c\r"
 WORD = r"[^\x20\x09.,;:!?\x0A-\x0D]+"
@@ -47,6 +49,7 @@ _TO_SPACES = bytes(32 if space else letter for letter, space in enumerate(_IS_SP
 
 WORDS = [f"w{i}" for i in range(1, LONGEST + 1)]
 COUNTS = ", ".join(f"{w} long" for w in WORDS) + ", start int, n long"
+SPELLINGS = "word long, lang string, spelling string"
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -129,23 +132,30 @@ def _count_active(texts: DataFrame, step: int, shards: int, reached: Broadcast)
 
 
 def _places(phrases: DataFrame) -> np.ndarray:
-    """Which places the phrases take, as one bit each; the size is that of the array of places."""
+    """Which places the phrases take, as packed bits, lowest first."""
+    part_bytes = 1 << 12  # the size of Spark's bitmaps
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        taken = np.zeros(1 << PLACE_BITS, dtype=bool)
         for batch in batches:
             first, *more = (batch.column(w).to_numpy().view(np.uint64) for w in WORDS[:-1])
             found = first
             for words in more:
                 found = np.where(words == 0, found, _longer(found, words))
-            yield pa.record_batch([pa.array(_place(found))], ["place"])
+            taken[_place(found)] = True
+        parts = np.packbits(taken, bitorder="little").reshape(-1, part_bytes)
+        at = np.flatnonzero(parts.any(axis=1))
+        yield pa.record_batch([pa.array(at), pa.array([parts[i].tobytes() for i in at], pa.binary())], ["part", "bits"])
 
-    part = 1 << 15
-    bitmaps = phrases.select(*WORDS[:-1]).mapInArrow(find, "place long").groupBy(F.floor(F.col("place") / part).alias("part")).agg(
-        F.bitmap_construct_agg(F.col("place") % part).alias("bits"))
-    taken = np.zeros((1 << PLACE_BITS) // part * (part // 8), dtype=np.uint8).reshape(-1, part // 8)
+    bitmaps = phrases.select(*WORDS[:-1]).mapInArrow(find, "part long, bits binary").groupBy("part").agg(F.bitmap_or_agg("bits").alias("bits"))
+    taken = np.zeros((1 << PLACE_BITS) // 8, dtype=np.uint8).reshape(-1, part_bytes)
     for row in bitmaps.collect():
         taken[row.part] = np.frombuffer(row.bits, dtype=np.uint8)
-    return np.unpackbits(taken.ravel(), bitorder="little").astype(bool)
+    return taken.ravel()
+
+
+def _unpacked(places: np.ndarray) -> np.ndarray:
+    return np.unpackbits(places, bitorder="little").view(bool)
 
 
 def _remove(spark: SparkSession, folder: str) -> None:
@@ -173,21 +183,22 @@ def frequent_phrases(texts: DataFrame, threshold: int, shards: int = 2) -> DataF
         if step:
             _remove(spark, f"{root}/{step - 1}")
         reached.destroy()
-        new = _places(counts.filter((F.col("n") >= threshold) & (F.col(WORDS[-1]) == 0))) & (since == _NEVER)
+        taken = np.flatnonzero(_unpacked(_places(counts.filter((F.col("n") >= threshold) & (F.col(WORDS[-1]) == 0)))))
+        new = taken[since[taken] == _NEVER]
         step += 1
-        if new.any():
+        if len(new):
             since[new] = step
             end = step + shards
     return counts.filter(F.col("n") >= threshold).select(F.filter(F.array(*WORDS), lambda word: word != 0).alias("phrase"), "n")
 
 
-def _spellings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
-    """Language and spelling of the words whose hashes ``wanted`` holds, each once: ``word``, ``lang``, ``spelling``."""
+def _write_spellings(texts: DataFrame, wanted: DataFrame, folder: str) -> None:
+    """Write the spellings of the words that ``wanted`` holds, and of some others, once from every task that meets them."""
     alone = wanted.select(F.col("word").alias(WORDS[0]), *[F.lit(0).cast("long").alias(w) for w in WORDS[1:]])
-    places = texts.sparkSession.sparkContext.broadcast(np.packbits(_places(alone)))
+    places = texts.sparkSession.sparkContext.broadcast(_places(alone))
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        taken = np.unpackbits(places.value).astype(bool)
+        taken = _unpacked(places.value)
         seen = np.empty(0, dtype=np.uint64)
         for text, text_ends, languages in _groups(batches):
             words, starts, ends, of_text, _ = _words(text, text_ends, languages)
@@ -200,9 +211,28 @@ def _spellings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
                 [pa.array(words[at].view(np.int64)), pa.array([languages[i] for i in of_text[at]], pa.string()), pa.array(spelled, pa.string())],
                 ["word", "lang", "spelling"])
 
-    found = texts.select("text", "lang").mapInArrow(spell, "word long, lang string, spelling string")
-    # Every task spells the words it meets, so the same word comes from many of them.
-    return found.repartition("word").distinct().join(wanted, "word")
+    texts.select("text", "lang").mapInArrow(spell, SPELLINGS).write.parquet(folder)
+    places.destroy()
+
+
+def _search_spellings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Spellings of all words that ``wanted`` holds, most of them from a few tasks only.
+
+    One occurrence is enough to spell a word.  So common words are taken from a
+    few texts, and all texts are searched only for the words still missing then.
+    """
+    spark, root, missing = texts.sparkSession, work_dir(texts.sparkSession, "spellings"), wanted
+    looks = [*[texts.sample(share, seed=i) for i, share in enumerate(FIRST_LOOKS)], texts]
+    for i, some in enumerate(looks):
+        _write_spellings(some, missing, f"{root}/{i}")
+        missing = missing.join(spark.read.schema(SPELLINGS).parquet(f"{root}/{i}"), "word", "left_anti")
+    return spark.read.schema(SPELLINGS).parquet(*[f"{root}/{i}" for i in range(len(looks))])
+
+
+def _spellings(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Language and spelling of the words whose hashes ``wanted`` holds, each once: ``word``, ``lang``, ``spelling``."""
+    # The same word may come from several tasks.
+    return _search_spellings(texts, wanted).repartition("word").distinct().join(wanted, "word")
 
 
 def score_by_weakest_cut(phrases: DataFrame) -> DataFrame:
