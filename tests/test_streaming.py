@@ -116,6 +116,21 @@ def test_running_mean_matches_batch(spark):
     assert rows_of(got.collect()) == rows_of(batch.collect())
 
 
+def test_running_mean_folds_planes_where_they_are_read(spark):
+    """Late copies count once, pixels without a value not at all, and no plane goes through the state of a stream."""
+    path = "/d/s/2025-01-01-01.nd2"
+    rows = [(path, page, 0, 1, 2, pixels, T0) for page, pixels in enumerate([[2, 4], [4, None], [9, None], None, [1, 1, 1]])]
+    rows += [(path, 5, 0, 2, 1, [70, 70], T0), (path, 0, None, 1, 2, [3, 5], T0), (path, 1, 1, 1, 2, [None, 8], T0)]
+    drop = tempfile.mkdtemp(prefix="voxelmill-test-drop-")
+    work = tempfile.mkdtemp(prefix="voxelmill-test-work-")
+    expected = {(0, 3, (5.0, 4.0)), (None, 1, (3.0, 5.0)), (1, 1, (None, 8.0))}
+    for name, idx in (("f-000.parquet", [0, 1, 1, 2, 3, 4, 5, 6, 7]), ("f-001.parquet", [1, 6]), ("f-002.parquet", [0, 0, 5])):
+        write_chunks(drop, rows, [(name, idx)])
+        found = streams.stream_mean_frame(streams.frame_stream(spark, drop), work).collect()
+        assert {(r.c, r.n_planes, tuple(r.means)) for r in found} == expected
+    assert not os.path.exists(f"{work}/checkpoint/state")
+
+
 def test_batch_reads_only_touched_volumes(spark):
     staged = spark.createDataFrame([("/d/s/2025-01-01-01.nd2", p) for p in range(1000)] + [("/d/s/other.nd2", 3)],
                                    "path string, page int")

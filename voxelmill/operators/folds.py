stream_mean_frame: fold planes where they are read

Symptom: stream_mean_frame sent every plane through a shuffle to drop copies, then split it into single pixels, which spilled.
Evidence: On 0.12 GB of frames it wrote 248 MB of shuffle data and spilled 817 MB; the stage that dropped copies took most of the time.
Fix: Each batch first lists its planes without pixels, finds copies in that list (also copies of earlier batches), and then adds up the pixels in the tasks that read them. Only sums are shuffled.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1821 -> 591 s, shuffle 6.08 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 2.86 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 336 -> 134 MB; at 6 GB of input CPU 12866 -> 6008 s, shuffle 28.92 -> 3.53 GB, spill 0.25 -> 0.00 GB, read 6.62 -> 16.03 GB, longest task 267 -> 35 s, peak JVM execution memory of a task 336 -> 537 MB; with hot keys, at 1 GB of input CPU 2216 -> 631 s, shuffle 6.13 -> 0.19 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 2.88 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 336 -> 134 MB.

@@ -92,13 +92,13 @@ def _added(total: np.ndarray, values: np.ndarray, how) -> np.ndarray:
 
 
 def fold_planes(planes: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """Elementwise ``mean`` or ``max`` of the planes of each group, in tiles.
+    """Elementwise ``mean``, ``sum`` or ``max`` of the planes of each group, in tiles.
 
     Returns ``keys, tile, values, n``: tile ``i`` holds the positions from
     ``i * TILE`` on, as ``array<double>``, and ``n`` counts the planes that reach
     into it.  A position's mean is over the planes that have it.
     """
-    if how not in ("mean", "max"):
+    if how not in ("mean", "sum", "max"):
         raise ValueError(f"unknown fold {how!r}")
     staged = planes.select(*keys, "pixels")
     schema = T.StructType([staged.schema[k] for k in keys] + T._parse_datatype_string("n long, acc array<long>").fields)

@@ -102,7 +102,12 @@ def _same_keys(keys: list[str], prefix: str) -> Column:
 
 
 def with_position(frames: DataFrame) -> DataFrame | None:
-    """``frames`` with the file and row that each row is stored in (``_file``, ``_row``); None if not read from files."""
+    """``frames`` with the file and row that each row is stored in (``_file``, ``_row``); None if not read from files.
+
+    Frames that bring these columns keep them.
+    """
+    if {"_file", "_row"} <= set(frames.columns):
+        return frames
     try:
         return frames.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     except AnalysisException:
@@ -133,10 +138,11 @@ def distinct_planes(frames: DataFrame, keys: list[str] | None = None, key_source
     repeated, n = checkpoint_counted(candidates, limit)
     if n == 0:
         return frames
-    placed, places = with_position(frames), with_position(source.select(*keys))
+    placed, places = with_position(frames), with_position(source)
     if placed is None or places is None:
         return _merge_copies(frames, keys, repeated, n <= limit)
     flags = repeated.select(*[F.col(k).alias(f"_rk{i}") for i, k in enumerate(keys)])
+    places = places.select(*keys, "_file", "_row")
     copies = places.join(F.broadcast(flags) if n <= limit else flags, _same_keys(keys, "_rk"), "left_semi")
     order = F.row_number().over(Window.partitionBy(*keys).orderBy("_file", "_row"))
     surplus = broadcast_checked(copies.withColumn("_copy", order).filter(F.col("_copy") > 1).select("_file", "_row"))

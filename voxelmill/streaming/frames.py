@@ -1,9 +1,10 @@
 """Structured Streaming jobs over arriving frame pages.
 
 Frames arrive as Parquet files in a drop folder; each micro-batch reads
-new files.  Repeated planes are removed with streaming deduplication on
-(path, page, c), whose state holds keys only, so a copy that arrives late
-is still dropped.  Results are written by ``foreachBatch`` into one folder
+new files.  The correcting stream removes repeated planes with streaming
+deduplication on (path, page, c), whose state holds keys only, so a copy that
+arrives late is still dropped.  The running mean finds them from a list of keys,
+so that its planes are folded where they are read.  Results are written by ``foreachBatch`` into one folder
 per batch id, overwritten on replay, so a restart from the checkpoint never
 duplicates output.  Aggregating streams run in update mode: a batch writes
 only the groups it changed, and the current state is, per key, the row of
@@ -12,16 +13,20 @@ the latest batch that wrote it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
+import numpy as np
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voxelmill.operators.background import UNIFORM_PAGES
+from voxelmill.operators.folds import fold_in_order, fold_planes, planes_of_tiles
 from voxelmill.operators.joins import broadcast_checked
-from voxelmill.operators.planes import MAX_PUSHED_PATHS, is_valid_plane
+from voxelmill.operators.planes import (
+    MAX_PUSHED_PATHS, PLANE_KEY, distinct_planes, file_summary, is_valid_plane, page_ranges, valid_planes, with_position)
 from voxelmill.plans.requests import latest_requests, preprocess_requests, runnable, with_path
 
 FRAME_SCHEMA = T.StructType(
@@ -113,47 +118,67 @@ def run_to_latest_rows(state: DataFrame, work: str, keys: list[str]) -> DataFram
 
 # ------------------------------------------------------------ running mean
 
+MEAN_KEYS = ["path", "c", "n_x", "n_y"]
 
-def running_mean_state(frames: DataFrame) -> DataFrame:
-    """Streaming aggregate behind the running mean image.
 
-    Per (path, c, n_x, n_y, pos): the pixel sum ``s`` and plane count ``n``
-    over distinct valid planes; position -1 carries the smallest (page, c)
-    of the group, so the file's first extent is known without a second
-    aggregation.
+def running_mean_state(planes: DataFrame) -> DataFrame:
+    """Pixel sums of the planes of each file, channel and extent, in tiles, and the number ``n`` of planes.
+
+    Pixels without a value add nothing.  The rows with ``gaps`` count them, so that the mean leaves them out.
     """
-    unique = frames.dropDuplicates(["path", "page", "c"])
-    entry = "struct<pos:int,v:bigint>"
-    marker = F.array(F.struct(F.lit(-1).alias("pos"), F.lit(None).cast("bigint").alias("v")))
-    values = F.when(
-        is_valid_plane(),
-        F.transform("pixels", lambda v, i: F.struct(i.alias("pos"), v.cast("bigint").alias("v"))),
-    ).otherwise(F.array().cast(f"array<{entry}>"))
-    e = unique.select("path", "c", "n_x", "n_y", "page", F.explode(F.concat(marker, values)).alias("e"))
-    return e.groupBy("path", "c", "n_x", "n_y", F.col("e.pos").alias("pos")).agg(
-        F.sum("e.v").alias("s"),
-        F.count("e.v").alias("n"),
-        F.min(F.when(F.col("e.pos") == -1, F.struct("page", "c"))).alias("first"),
-    )
+    missing = F.exists("pixels", lambda v: v.isNull())
+    filled = F.transform("pixels", lambda v: F.coalesce(v, F.lit(0)))
+    marked = F.transform("pixels", lambda v: v.isNull().cast("int"))
 
+    def part(gaps: bool, pixels: Column) -> Column:
+        return F.struct(F.lit(gaps).alias("gaps"), pixels.alias("pixels"))
 
-def finish_mean_frame(state: DataFrame) -> DataFrame:
-    """Mean image per (path, c) from the aggregate state, planes of the file's first extent only."""
-    firsts = state.filter(F.col("pos") == -1).groupBy("path").agg(
-        F.min_by(F.struct("n_x", "n_y"), "first").alias("ext")
-    )
-    cells = state.filter(F.col("pos") >= 0).join(firsts, "path").filter(
-        (F.col("n_x") == F.col("ext.n_x")) & (F.col("n_y") == F.col("ext.n_y"))
-    )
-    ordered = F.array_sort(F.collect_list(F.struct("pos", (F.col("s") / F.col("n")).alias("m"))))
-    return cells.groupBy("path", "c").agg(
-        F.max("n").cast("int").alias("n_planes"), F.transform(ordered, lambda x: x["m"]).alias("means")
-    )
+    parts = F.when(missing, F.array(part(False, filled), part(True, marked))).otherwise(F.array(part(False, F.col("pixels"))))
+    return fold_planes(planes.select(*MEAN_KEYS, F.inline(parts)), [*MEAN_KEYS, "gaps"], "sum")
+
+
+def finish_mean_frame(sums: DataFrame, planes: DataFrame) -> DataFrame:
+    """Mean image per (path, c) from the sums of all batches, planes of the file's first extent only."""
+    extent = broadcast_checked(file_summary(planes).select("path", "file_n_x", "file_n_y"))
+    same = (F.col("n_x") == F.col("file_n_x")) & (F.col("n_y") == F.col("file_n_y"))
+
+    def mean(rows: Iterator[tuple]) -> tuple:
+        total, counts = 0, 0
+        for gaps, values, n in rows:
+            total, counts = (total, counts - values) if gaps else (total + values, counts + n)
+        counts = np.broadcast_to(counts, total.shape)
+        return np.divide(total, counts, out=np.full(total.shape, np.nan), where=counts > 0), int(counts.max())
+
+    tiles = sums.join(extent, "path").filter(same).select("path", "c", "tile", "gaps", "values", "n")
+    means = fold_in_order(tiles, ["path", "c", "tile"], [], "means array<double>, n int", mean)
+    return planes_of_tiles(means, ["path", "c"], ["means"], {"n_planes": F.max("n")}).select("path", "c", "n_planes", "means")
 
 
 def stream_mean_frame(stream: DataFrame, work: str) -> DataFrame:
-    """Run the running-mean stream to the end of its input and return the final mean images."""
-    return finish_mean_frame(run_to_latest_rows(running_mean_state(stream), work, ["path", "c", "n_x", "n_y", "pos"]))
+    """Run the running-mean stream to the end of its input and return the final mean images.
+
+    A batch adds the sums of its planes, folded where they are read.  Copies of
+    planes, also of earlier batches, are found from a list of all planes without
+    their pixels; the copy that arrived first counts.
+    """
+    spark = stream.sparkSession
+    listed, sums = f"{work}/planes", f"{work}/sums"
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        # Places sort by batch, so that a plane's first copy stays the same.
+        placed = batch.withColumn("_file", F.concat(F.lit(f"{batch_id:020d} "), "_file"))
+        written = f"{listed}/batch_id={batch_id}"
+        placed.select(*PLANE_KEY, "n_x", "n_y", "_file", "_row").write.mode("overwrite").parquet(written)
+        known = spark.read.parquet(written)
+        if batch_id:
+            pages = known.groupBy("path").agg(F.min("page").alias("page_lo"), (F.max("page") + 1).alias("page_hi"))
+            earlier = spark.read.parquet(listed).filter(F.col("batch_id") < batch_id).drop("batch_id")
+            known = known.unionByName(earlier.filter(page_ranges(pages) | F.col("page").isNull()))
+        new = distinct_planes(valid_planes(placed), key_source=known)
+        running_mean_state(new).write.mode("overwrite").parquet(f"{sums}/batch_id={batch_id}")
+
+    _run(with_position(stream), on_batch, f"{work}/checkpoint", "append")
+    return finish_mean_frame(spark.read.parquet(sums), spark.read.parquet(listed))
 
 
 # ------------------------------------------------------ volume completeness
