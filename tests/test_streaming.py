@@ -12,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from voxelmill.operators.background import mean_frame
-from voxelmill.plans.requests import preprocess_requests
+from voxelmill.plans.requests import preprocess_requests, request_settings, unfinished_requests
 from voxelmill.streaming import frames as streams
 from voxelmill.streaming.latency import measure_latency
 
@@ -105,6 +105,35 @@ def test_ended_and_damaged_recordings_are_emitted_once(spark):
     assert emitted == closed | {(1, t, c) for t in range(42) for c in (0, 1)} - {(1, 3, 0)}
 
 
+def test_only_missing_volumes_are_corrected(spark):
+    # One plane of volume 30 has lost its pixels, so that volume is never whole.
+    rows = [(*r[:5], None, r[6]) if r[:3] == ("/d/s/2025-01-01-01.nd2", 305, 0) else r for r in frame_rows()]
+    frames = spark.createDataFrame(rows, streams.FRAME_SCHEMA)
+    volumes = {(r.request_id, r.t, r.c): r for r in preprocess_requests(frames, requests(spark)).collect()}
+    missing = [(1, 5, 0), (1, 7, 1)]
+    done = spark.createDataFrame([v for v in volumes if v not in missing], "request_id long, t int, c int")
+    left = unfinished_requests(frames, request_settings(requests(spark), frames), done).collect()
+    assert [(r.request_id, r.page_lo, r.page_hi) for r in left] == [(1, 50, 80)]
+    found = preprocess_requests(frames, requests(spark), done=done).collect()
+    assert rows_of(found) == rows_of([volumes[v] for v in missing])
+
+
+def test_planes_staged_without_a_note_of_validity_are_corrected(spark):
+    drop = tempfile.mkdtemp(prefix="voxelmill-test-drop-")
+    work = tempfile.mkdtemp(prefix="voxelmill-test-work-")
+    rows = [r for r in frame_rows() if r[0].endswith("-02.nd2") and r[5]]
+
+    def run(complete):
+        out = streams.stream_preprocess_arrivals(streams.frame_stream(spark, drop), requests(spark), work, input_complete=complete)
+        return {(r.t, r.c) for r in out.collect()}
+
+    write_chunks(drop, rows, [("g-000.parquet", range(len(rows)))])
+    assert run(False) == set()
+    staged = spark.read.parquet(f"{work}/planes/batch_id=0").drop("valid").toPandas()
+    spark.createDataFrame(staged, streams.FRAME_SCHEMA).write.mode("overwrite").parquet(f"{work}/planes/batch_id=0")
+    assert run(True) == {(t, 1) for t in range(2, 9)}
+
+
 def test_running_mean_matches_batch(spark):
     rows = frame_rows()
     drop = tempfile.mkdtemp(prefix="voxelmill-test-drop-")

@@ -92,10 +92,10 @@ def _batch_writer(out: str):
     return write
 
 
-def _read_if_present(spark: SparkSession, path: str) -> DataFrame | None:
+def _read_if_present(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
     """The Parquet table at ``path``, or None when nothing was written there (any file system)."""
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as err:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
@@ -263,19 +263,22 @@ def stream_preprocess_arrivals(
     exist.  ``ended`` (``path``) names such recordings; ``input_complete``
     says that all have.  Others wait for a later run on the same ``work``
     folder, which resumes from the checkpoint.  Each batch only revisits
-    files it touched.  When pages were received and volumes emitted is logged
+    files it touched, and volumes emitted before are not corrected again.  When pages were received and volumes emitted is logged
     under ``work``, in the folders and columns of ``LOG_SCHEMAS``.
     """
     spark = stream.sparkSession
     staging, emitted = f"{work}/planes", f"{work}/volumes"
     unique = stream.dropDuplicates(["path", "page", "c"])
+    staged_schema = T.StructType([*stream.schema.fields, T.StructField("valid", T.BooleanType())])
+
+    def staged_planes() -> DataFrame | None:
+        # Planes staged without a note count as valid until their pixels are read.
+        planes = _read_if_present(spark, staging, staged_schema)
+        return None if planes is None else planes.withColumn("valid", F.coalesce("valid", F.lit(True)))
 
     def emit(planes: DataFrame, batch_id: int, final: bool) -> None:
-        ready = None if final else _ready_levels(planes)
-        vols = preprocess_requests(planes, requests, ready_levels=ready)
-        before = _emitted_by_others(spark, emitted, batch_id)
-        if before is not None:
-            vols = vols.join(before.select("request_id", "t", "c"), ["request_id", "t", "c"], "left_anti")
+        ready = None if final else broadcast_checked(_ready_levels(planes).select("path", "c"))
+        vols = preprocess_requests(planes, requests, ready_levels=ready, done=_emitted_by_others(spark, emitted, batch_id))
         written = f"{emitted}/batch_id={batch_id}"
         vols.write.mode("overwrite").parquet(written)
         done = datetime.now(UTC)
@@ -285,10 +288,11 @@ def stream_preprocess_arrivals(
         received = datetime.now(UTC)
         # Stage the batch once and work from the staged copy, so the stream
         # (source scan and deduplication) is not recomputed.
-        batch.write.mode("overwrite").parquet(f"{staging}/batch_id={batch_id}")
+        noted = batch.withColumn("valid", F.coalesce(is_valid_plane(), F.lit(False)))
+        noted.write.mode("overwrite").parquet(f"{staging}/batch_id={batch_id}")
         fresh = spark.read.parquet(f"{staging}/batch_id={batch_id}")
         _log(fresh.select("path", "page").distinct(), "arrived_at", f"{work}/{ARRIVALS}", batch_id, received)
-        arrived = spark.read.parquet(staging).filter(F.col("batch_id") <= batch_id).drop("batch_id")
+        arrived = staged_planes().filter(F.col("batch_id") <= batch_id).drop("batch_id")
         pred = touched_volumes_filter(fresh, requests)
         if pred is None:
             arrived = arrived.join(F.broadcast(fresh.select("path").distinct()), "path", "left_semi")
@@ -297,7 +301,7 @@ def stream_preprocess_arrivals(
         emit(arrived, batch_id, final=False)
 
     _run(unique, on_batch, f"{work}/checkpoint", "append")
-    staged = _read_if_present(spark, staging)
+    staged = staged_planes()
     if staged is not None and (input_complete or ended is not None):
         if not input_complete:
             staged = staged.join(ended.select("path").distinct(), "path", "left_semi")
