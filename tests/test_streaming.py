@@ -160,6 +160,18 @@ def test_running_mean_folds_planes_where_they_are_read(spark):
     assert not os.path.exists(f"{work}/checkpoint/state")
 
 
+def test_touched_pages_come_from_the_log_of_arrivals(spark, monkeypatch):
+    drop = tempfile.mkdtemp(prefix="voxelmill-test-drop-")
+    rows = frame_rows()[:40]
+    write_chunks(drop, rows, [("h-000.parquet", range(len(rows)))])
+    asked, find = [], streams.touched_volumes_filter
+    monkeypatch.setattr(streams, "touched_volumes_filter", lambda pages, r: asked.append(pages.count()) or find(pages, r))
+    work = tempfile.mkdtemp(prefix="voxelmill-test-work-")
+    streams.stream_preprocess_arrivals(streams.frame_stream(spark, drop), requests(spark), work, input_complete=False)
+    # Two channels of 20 pages.
+    assert asked == [20]
+
+
 def test_batch_reads_only_touched_volumes(spark):
     staged = spark.createDataFrame([("/d/s/2025-01-01-01.nd2", p) for p in range(1000)] + [("/d/s/other.nd2", 3)],
                                    "path string, page int")

@@ -263,8 +263,9 @@ def stream_preprocess_arrivals(
     exist.  ``ended`` (``path``) names such recordings; ``input_complete``
     says that all have.  Others wait for a later run on the same ``work``
     folder, which resumes from the checkpoint.  Each batch only revisits
-    files it touched, and volumes emitted before are not corrected again.  When pages were received and volumes emitted is logged
-    under ``work``, in the folders and columns of ``LOG_SCHEMAS``.
+    files it touched, and volumes emitted before are not corrected again.
+    When pages were received and volumes emitted is logged under ``work``, in
+    the folders and columns of ``LOG_SCHEMAS``.
     """
     spark = stream.sparkSession
     staging, emitted = f"{work}/planes", f"{work}/volumes"
@@ -292,10 +293,12 @@ def stream_preprocess_arrivals(
         noted.write.mode("overwrite").parquet(f"{staging}/batch_id={batch_id}")
         fresh = spark.read.parquet(f"{staging}/batch_id={batch_id}")
         _log(fresh.select("path", "page").distinct(), "arrived_at", f"{work}/{ARRIVALS}", batch_id, received)
+        # The log has one row per page, the staged planes one per page and channel.
+        pages = spark.read.parquet(f"{work}/{ARRIVALS}/batch_id={batch_id}")
         arrived = staged_planes().filter(F.col("batch_id") <= batch_id).drop("batch_id")
-        pred = touched_volumes_filter(fresh, requests)
+        pred = touched_volumes_filter(pages, requests)
         if pred is None:
-            arrived = arrived.join(F.broadcast(fresh.select("path").distinct()), "path", "left_semi")
+            arrived = arrived.join(F.broadcast(pages.select("path").distinct()), "path", "left_semi")
         else:
             arrived = arrived.filter(pred)
         emit(arrived, batch_id, final=False)
